@@ -95,12 +95,47 @@ def mergeable_aggregate(df: DataFrame, key: str, value: str, agg: MergeableAggre
     return part.groupBy(key).applyInPandas(final, f"{key} {key_type}, {out_col} {agg.result_type}")
 
 
+def grouped_apply(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                  schema: str, partitions: int | None = None) -> DataFrame:
+    """``fn`` over all rows of each group of ``keys``, streamed through sorted partitions.
+
+    Rows are exchanged by ``keys`` and sorted inside each partition, so a group's
+    rows arrive together; Arrow batches flow through ``mapInPandas`` and only the
+    group that runs past the end of a batch is held back.  Memory is bounded by the
+    largest group, and there is no per-group task or round trip.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys)
+
+    def apply_all(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        outs = [fn(grp) for _, grp in pdf.groupby(keys, sort=False, dropna=False)]
+        if outs:
+            yield pd.concat(outs, ignore_index=True)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for b in batches:
+            if pending is not None and len(pending):
+                b = pd.concat([pending, b], ignore_index=True)
+            last = b.iloc[-1]
+            same = pd.Series(True, index=b.index)
+            for k in keys:
+                same &= (b[k] == last[k]) | (b[k].isna() & pd.isna(last[k]))
+            done, pending = b[~same], b[same]
+            if len(done):
+                yield from apply_all(done)
+        if pending is not None and len(pending):
+            yield from apply_all(pending)
+
+    return ordered.mapInPandas(run, schema)
+
+
 def window_apply(df: DataFrame, key: str, time_col: str, duration: str,
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``fn`` over all rows of one key and tumbling window; rows carry ``window_start``, ``window_end``."""
     w = F.window(time_col, duration)
     framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
-    return framed.groupBy(key, "window_start").applyInPandas(fn, schema)
+    return grouped_apply(framed, [key, "window_start"], fn, schema)
 
 
 TRUNCATED_MEAN = MergeableAggregate(

@@ -87,10 +87,10 @@ def udaf_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    vals = pdf["value"].dropna()
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "window_start": [pdf["window_start"].iloc[0]],
-                         "window_end": [pdf["window_end"].iloc[0]], "count": [len(pdf)],
-                         "min_value": [int(vals.min()) if len(vals) else None]})
+    first = pdf.iloc[:1][["key", "window_start", "window_end"]].reset_index(drop=True)
+    first["count"] = len(pdf)
+    first["min_value"] = pdf["value"].min()
+    return first
 
 
 def udf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,29 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     stopped streaming job finds its checkpoint and output to resume from.
     """
     return f"{checkpoint_root(spark)}/floe/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``floe`` importable on executors by adding it as a zipped Python file.
+
+    Jobs that run Python on executors (pandas functions, state processors) pickle
+    references to this package; on a cluster where it is not installed on every
+    node this distributes it with the job.  Only once per Spark context.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_floe_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="floe-pkg-"), "floe.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    sc._floe_shipped = True
