@@ -181,3 +181,26 @@ def topic_json_to_dated_parquet(spark: SparkSession, data_dir: str, run_id: str
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
     back = spark.read.schema("id string, time bigint, dt string").parquet(f"{folder}/out")
     return back.select("id", "time", "dt")
+
+
+WATERMARK_BOUNDED_SQL = """
+SELECT seq, event_ms,
+       max(event_ms) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 10000 AS watermark
+FROM readings WHERE event_ms IS NOT NULL
+"""
+
+LATE_STATUS_COUNTS_SQL = """
+WITH r AS (
+  SELECT key, event_ms,
+         max(event_ms) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm,
+         event_ms - event_ms % 1000 + 1000 AS e
+  FROM readings WHERE key IS NOT NULL AND event_ms IS NOT NULL
+), s AS (
+  SELECT key, CASE WHEN wm IS NULL OR wm < e - 1 THEN 'on_time'
+                   WHEN wm < e + 2999 THEN 'late_update' ELSE 'too_late' END AS status FROM r
+)
+SELECT key, count(*) FILTER (WHERE status = 'on_time') AS on_time,
+       count(*) FILTER (WHERE status = 'late_update') AS late_update,
+       count(*) FILTER (WHERE status = 'too_late') AS too_late
+FROM s GROUP BY key
+"""

@@ -71,3 +71,47 @@ def bulk_iterate_rounds(spark: SparkSession, data_dir: str, rounds: int = 100) -
     start = r.groupBy("key").agg(F.coalesce(F.sum(F.col("value").cast("bigint")), F.lit(0)).alias("start"))
     seeded = start.withColumn("result", F.col("start")).withColumn("rounds", F.lit(rounds))
     return bulk_iterate(seeded, compound_step, rounds).select("key", "start", "rounds", "result")
+
+
+GROUP_CONCAT_VALUES_SQL = """
+SELECT key, string_agg(CAST(value AS VARCHAR), '#' ORDER BY seq) AS joined, count(*) AS n
+FROM readings WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+
+GROUP_FIRST_CONCAT_SQL = """
+SELECT value, arg_min(key, seq) AS first_key,
+       string_agg(CAST(value AS VARCHAR), '#') AS joined, count(*) AS n
+FROM readings WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY value
+"""
+
+GROUP_ARGMAX_SQL = """
+SELECT seq, key, event_ms, value, arrived FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY value DESC, seq) AS rn
+  FROM readings WHERE key IS NOT NULL AND value IS NOT NULL) WHERE rn = 1
+"""
+
+GROUP_ARGMAX_BY_DAY_SQL = """
+SELECT day, seq, key, event_ms, value, arrived FROM (
+  SELECT *, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day,
+         row_number() OVER (PARTITION BY CAST(make_timestamp(event_ms * 1000) AS DATE)
+                            ORDER BY value DESC, seq) AS rn
+  FROM readings WHERE event_ms IS NOT NULL AND value IS NOT NULL) WHERE rn = 1
+"""
+
+EDIT_TOP_PER_USER_SQL = """
+SELECT "user", edit_id, edit_ts, title, byte_diff, edits FROM (
+  SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY byte_diff DESC, edit_id) AS rn,
+         count(*) OVER (PARTITION BY "user") AS edits
+  FROM edit_events WHERE "user" IS NOT NULL) WHERE rn = 1
+"""
+
+BULK_ITERATE_ROUNDS_SQL = """
+WITH RECURSIVE start AS (
+  SELECT key, CAST(coalesce(sum(value), 0) AS BIGINT) AS x0 FROM readings WHERE key IS NOT NULL GROUP BY key
+), it(key, x0, i, x) AS (
+  SELECT key, x0, 0, x0 FROM start
+  UNION ALL
+  SELECT key, x0, i + 1, x + CAST(trunc(x / 100) AS BIGINT) FROM it WHERE i < 100
+)
+SELECT key, x0 AS start, 100 AS rounds, x AS result FROM it WHERE i = 100
+"""

@@ -102,3 +102,35 @@ def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_table(spark, data_dir, "text_lines")
     return t.select("line_id", F.posexplode(split_whitespace("line")).alias("p", "token")) \
         .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "token")
+
+
+INTEGER_ARITHMETIC_SQL = """
+SELECT seq, value, CAST(value AS BIGINT) * value AS square, CAST(value % 7 AS INTEGER) AS rem,
+       CAST(trunc(value / 7) AS INTEGER) AS quo, value / 7.0 AS ratio
+FROM readings
+"""
+
+DOUBLED_TEXT_SQL = """
+SELECT seq, CAST(value AS VARCHAR) || CAST(value AS VARCHAR) AS text FROM readings WHERE value IS NOT NULL
+"""
+
+FORMAT_MILLIS_SQL = """
+SELECT seq, event_ms, strftime(make_timestamp(event_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') AS text FROM readings
+"""
+
+SPLIT_BY_PARITY_SQL = """
+SELECT seq, key, value, CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS tag
+FROM readings WHERE value IS NOT NULL
+"""
+
+NESTED_COUNTRY_CODE_SQL = """
+SELECT id, coalesce("user".address.country.code, 'defaultcode') AS code,
+       "user".address.country.code IS NOT NULL AS has_path
+FROM nested_users
+"""
+
+CONNECT_TWO_STREAMS_SQL = """
+SELECT 'readings' AS origin, key AS name, CAST(value AS BIGINT) AS amount FROM readings
+UNION ALL
+SELECT 'edits' AS origin, "user" AS name, CAST(byte_diff AS BIGINT) AS amount FROM edit_events
+"""

@@ -52,3 +52,34 @@ def checkpointed_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = running_counts(collapse_copies(r, ["seq"]), "seq", {"key_count": ["key"], "total_count": []},
                          buckets=plan_buckets(r, "seq"))
     return out.select("key", "seq", "key_count", "total_count")
+
+
+RUNNING_MAX_SQL = """
+SELECT key, seq, value,
+       greatest(0, max(value) OVER (PARTITION BY key ORDER BY seq
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS running_max
+FROM readings WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
+STATE_LOOKUP_SQL = """
+SELECT key, max(value) AS max_value FROM readings
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key HAVING max(value) > 0
+"""
+
+RUNNING_COUNT_PER_KEY_SQL = """
+SELECT key, seq, row_number() OVER (PARTITION BY key ORDER BY seq) AS key_count
+FROM readings WHERE key IS NOT NULL
+"""
+
+RUNNING_COUNT_GLOBAL_SQL = """
+SELECT seq, row_number() OVER (ORDER BY seq) AS total_count FROM readings
+"""
+
+CHECKPOINTED_COUNTS_SQL = """
+WITH r AS (
+  SELECT key, seq, row_number() OVER (PARTITION BY seq) AS copy FROM readings WHERE key IS NOT NULL
+)
+SELECT key, seq, row_number() OVER (PARTITION BY key ORDER BY seq, copy) AS key_count,
+       row_number() OVER (ORDER BY seq, copy) AS total_count
+FROM r
+"""

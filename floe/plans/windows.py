@@ -151,3 +151,50 @@ def count_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     collapsed = collapse_copies(r, ["seq"])
     return count_window_aggregate(collapsed, "key", "seq", "value", 3) \
         .select("key", "run", "total", "first_seq", "last_seq")
+
+
+WINDOW_SUMS_SQL = """
+SELECT key, make_timestamp(b) AS window_start, make_timestamp(b + 2000000) AS window_end,
+       CAST(coalesce(sum(value), 0) AS BIGINT) AS total, count(*) AS n
+FROM (SELECT *, epoch_us(arrived) - epoch_us(arrived) % 2000000 AS b FROM readings WHERE key IS NOT NULL)
+GROUP BY key, b
+"""
+
+WINDOW_TRUNCATED_MEAN_SQL = """
+SELECT key, make_timestamp(b) AS window_start, make_timestamp(b + 2000000) AS window_end,
+       CAST(CAST(trunc(CAST(sum(value) AS HUGEINT) / count(*)) AS BIGINT) AS DOUBLE) AS mean
+FROM (SELECT *, epoch_us(arrived) - epoch_us(arrived) % 2000000 AS b FROM readings
+      WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY key, b
+"""
+
+VALUE_WINDOW_STATS_SQL = """
+SELECT key, make_timestamp(b) AS window_start, make_timestamp(b + 2000000) AS window_end,
+       count(*) AS count, min(value) AS min_value,
+       'stime:' || CAST(b // 1000 AS VARCHAR) || ' etime:' || CAST((b + 2000000) // 1000 AS VARCHAR)
+         || 'key:' || key || ' count:' || CAST(count(*) AS VARCHAR)
+         || ' min:' || coalesce(CAST(min(value) AS VARCHAR), '') AS line
+FROM (SELECT *, epoch_us(arrived) - epoch_us(arrived) % 2000000 AS b FROM readings WHERE key IS NOT NULL)
+GROUP BY key, b
+"""
+
+EDIT_BYTES_PER_USER_SQL = """
+SELECT "user", make_timestamp(b) AS window_start, make_timestamp(b + 5000000) AS window_end,
+       CAST(sum(byte_diff) AS BIGINT) AS bytes, count(*) AS edits
+FROM (SELECT *, epoch_us(arrived) - epoch_us(arrived) % 5000000 AS b FROM edit_events WHERE "user" IS NOT NULL)
+GROUP BY "user", b
+"""
+
+PROCESSING_TIME_WINDOWS_SQL = """
+SELECT edit_id, make_timestamp(epoch_us(arrived)) AS arrived,
+       make_timestamp(epoch_us(arrived) - epoch_us(arrived) % 5000000) AS window_start,
+       make_timestamp(epoch_us(arrived) - epoch_us(arrived) % 5000000 + 5000000) AS window_end
+FROM edit_events
+"""
+
+COUNT_WINDOW_SUMS_SQL = """
+SELECT key, run, CAST(sum(value) AS BIGINT) AS total, min(seq) AS first_seq, max(seq) AS last_seq FROM (
+  SELECT key, seq, value, (row_number() OVER (PARTITION BY key ORDER BY seq) - 1) // 3 + 1 AS run
+  FROM readings WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY key, run HAVING count(*) = 3
+"""
