@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from floe.operators.ordered import collapse_copies, plan_buckets, running_counts
 from floe.operators.state import running_max, running_max_ttl
-from floe.sources.tables import read_table
+from floe.session import run_folder
+from floe.sources.tables import SCHEMAS, read_table
+from floe.streaming import keyed
+from floe.streaming.carry import counted_batches, counted_output
+from floe.streaming.feeds import read_feed, stage_ordered_feed
+from floe.streaming.runner import run_append
 
 
 def running_max_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +88,85 @@ SELECT key, seq, row_number() OVER (PARTITION BY key ORDER BY seq, copy) AS key_
        row_number() OVER (ORDER BY seq, copy) AS total_count
 FROM r
 """
+
+
+def _staged_readings(spark: SparkSession, data_dir: str, folder: str, batches: int,
+                     where: str | None = None, first_chunk: int = 0) -> None:
+    r = read_table(spark, data_dir, "readings")
+    if where:
+        r = r.where(where)
+    stage_ordered_feed(r, f"{folder}/feed", "seq", batches, first_chunk)
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feed(spark, f"{folder}/feed", SCHEMAS["readings"])
+
+
+def running_max_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                       batches: int = 4) -> DataFrame:
+    """Streaming running maximum per key from 0, kept as readable, resumable per-key state."""
+    folder = run_folder(spark, "running_max_stream", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL").select("key", "seq", "value")
+    path = run_append(keyed.running_max_stream(rows), folder)
+    return spark.read.schema(keyed.RUNNING_MAX_SCHEMA).parquet(path)
+
+
+def state_lookup(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
+    """The running-maximum job's per-key state, read from its checkpoint after it has seen every reading."""
+    folder = run_folder(spark, "running_max_stream", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL").select("key", "seq", "value")
+    run_append(keyed.running_max_stream(rows), folder)
+    state = keyed.read_value_state(spark, f"{folder}/_checkpoint", keyed.MAX_STATE)
+    return state.select(F.col("key.key").alias("key"), F.col("value.max_value").alias("max_value"))
+
+
+def running_count_per_key_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                                 batches: int = 4) -> DataFrame:
+    """Streaming position of each reading within its key, with the count kept in keyed state."""
+    folder = run_folder(spark, "running_count_per_key", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    rows = _feed(spark, folder).where("key IS NOT NULL").select("key", "seq")
+    path = run_append(keyed.key_count_stream(rows), folder)
+    return spark.read.schema(keyed.KEY_COUNT_SCHEMA).parquet(path)
+
+
+def count_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                             batches: int = 4) -> DataFrame:
+    """Streaming sums of complete runs of three readings per key; open runs stay in state."""
+    folder = run_folder(spark, "count_window_sums", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL").select("key", "seq", "value")
+    path = run_append(keyed.count_window_stream(rows, 3), folder)
+    return spark.read.schema(keyed.COUNT_WINDOW_SCHEMA).parquet(path)
+
+
+def checkpointed_counts(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                        batches: int = 4) -> DataFrame:
+    """Streaming key and stream-wide positions of keyed readings, with NumLines counted, resumable."""
+    folder = run_folder(spark, "checkpointed_counts", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    counted_batches(_feed(spark, folder).select("seq", "key"), folder)
+    return counted_output(spark, folder)
+
+
+# Readings that arrived before this instant form the first run of ``resume_after_stop``.
+RESUME_SPLIT = "2024-03-08 00:00:00"
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                      batches: int = 2) -> DataFrame:
+    """The counting job run on the first half, stopped, then resumed from its checkpoint on the rest.
+
+    The first run drains the readings that arrived before ``RESUME_SPLIT`` and stops;
+    the rest then arrive in the same feed, and a second run with the same checkpoint
+    continues from the saved offsets and carried counts.
+    """
+    folder = run_folder(spark, "resume_after_stop", run_id)
+    split = f"TIMESTAMP '{RESUME_SPLIT}'"
+    _staged_readings(spark, data_dir, folder, batches, where=f"arrived < {split}")
+    counted_batches(_feed(spark, folder).select("seq", "key"), folder)
+    _staged_readings(spark, data_dir, folder, batches, where=f"arrived >= {split}", first_chunk=1_000)
+    counted_batches(_feed(spark, folder).select("seq", "key"), folder)
+    return counted_output(spark, folder)
