@@ -57,24 +57,19 @@ def group_first_concat(df: DataFrame, group_col: str, first_col: str, order: str
         .select(group_col, first_out, out_col, count_col)
 
 
-def group_argmax(df: DataFrame, keys: list, value: str, tie: str, columns: list[str],
+def group_argmax(df: DataFrame, keys: list[str], value: str, tie: str, columns: list[str],
                  count_col: str | None = None) -> DataFrame:
-    """Per group, the whole row with the greatest ``value``; the least ``tie`` wins ties.
+    """Per group of ``keys``, the row (``columns``) with the greatest ``value``; the least ``tie`` wins ties.
 
     ``max_by`` over a ``(value, -tie)`` ordering struct is a partial aggregate.
     """
     row = F.struct(*[F.col(c) for c in columns])
     rank = F.struct(F.col(value), -F.col(tie))
-    aggs = [F.max_by(row, rank).alias("_row")]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
+    aggs = [F.max_by(row, rank).alias("_row")] + ([F.count(F.lit(1)).alias(count_col)] if count_col else [])
     out = df.groupBy(*keys).agg(*aggs)
-    key_names = [k if isinstance(k, str) else None for k in keys]
-    cols = [c for c in key_names if c and c not in columns] + [f"_row.{c}" for c in columns]
-    if count_col:
-        cols.append(count_col)
-    return out.select(*[F.col(c) for c in cols] + [F.col(k) for k in out.columns
-                                                     if k not in ("_row", count_col) and k not in key_names])
+    extra_keys = [k for k in keys if k not in columns]
+    return out.select(*extra_keys, *[F.col(f"_row.{c}").alias(c) for c in columns],
+                      *([count_col] if count_col else []))
 
 
 def sum_having(df: DataFrame, key: str, amount: str, target: int, out_col: str = "frequency") -> DataFrame:
