@@ -130,12 +130,13 @@ def prefix_aggregate(df: DataFrame, order_col: str, value: Column | str, how: st
 def collapse_copies(df: DataFrame, id_cols: list[str], copies_col: str = "copies") -> DataFrame:
     """One row per value of ``id_cols`` with the number of identical copies.
 
-    Copies are identical rows, so any copy stands for the group.  The aggregate is
-    partial before its exchange, so each map task sends one row per group.
+    Copies are identical rows, so grouping on every column is the same as grouping
+    on ``id_cols``; it keeps the aggregate buffer to one count, which Spark runs as a
+    hash aggregate with a partial step before its exchange, so each map task sends
+    one row per group however hot the group is.
     """
-    others = [c for c in df.columns if c not in id_cols]
-    return df.groupBy(*id_cols).agg(*[F.any_value(c).alias(c) for c in others],
-                                    F.count(F.lit(1)).alias(copies_col))
+    cols = list(id_cols) + [c for c in df.columns if c not in id_cols]
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col))
 
 
 def expand_copies(df: DataFrame, copies_col: str = "copies", index_col: str = "copy_idx",
