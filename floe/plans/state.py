@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floe.operators.ordered import collapse_copies, plan_buckets, running_counts
 from floe.operators.state import running_max, running_max_ttl
@@ -170,3 +171,32 @@ def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = N
     _staged_readings(spark, data_dir, folder, batches, where=f"arrived >= {split}", first_chunk=1_000)
     counted_batches(_feed(spark, folder).select("seq", "key"), folder)
     return counted_output(spark, folder)
+
+
+RUNNING_SUM_STATE = T.StructType([T.StructField("total", T.LongType())])
+
+
+def running_sum_step(state, row):
+    """A user step: add the row's value to the key's total and emit the total so far."""
+    total = (state[0] if state else 0) + (0 if row["value"] is None or row["value"] != row["value"]
+                                          else int(row["value"]))
+    return (total,), (row["key"], int(row["seq"]), total)
+
+
+def udf_keyed_state(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
+    """Per reading, the running total of its key's values, from a user function with its own keyed state."""
+    folder = run_folder(spark, "udf_keyed_state", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    rows = _feed(spark, folder).where("key IS NOT NULL").select("key", "seq", "value")
+    schema = "key string, seq bigint, running_total bigint"
+    path = run_append(keyed.user_keyed_stream(rows, "key", running_sum_step, RUNNING_SUM_STATE, schema), folder)
+    return spark.read.schema(schema).parquet(path)
+
+
+UDF_KEYED_STATE_SQL = """
+WITH r AS (SELECT key, seq, value, row_number() OVER (PARTITION BY seq) AS copy FROM readings WHERE key IS NOT NULL)
+SELECT key, seq, CAST(coalesce(sum(value) OVER (PARTITION BY key ORDER BY seq, copy
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS BIGINT)
+       AS running_total
+FROM r
+"""

@@ -136,3 +136,41 @@ def read_value_state(spark: SparkSession, checkpoint: str, state_name: str) -> D
     Reads the last committed batch of the checkpoint; the job is not touched.
     """
     return spark.read.format("statestore").option("stateVarName", state_name).load(checkpoint)
+
+
+class UserKeyedProcessor(StatefulProcessor):
+    """Applies a user function row by row with the key's own state.
+
+    ``fn(state, row) -> (new_state, output_tuple)`` where ``state`` is a tuple
+    matching ``state_schema`` (``None`` before the key's first row) and ``row`` a
+    dict of the input columns; rows of a key are applied in ``seq`` order.
+    """
+
+    def __init__(self, fn, state_schema: T.StructType, output_columns: list[str], seq: str = "seq"):
+        self.fn, self.state_schema, self.output_columns, self.seq = fn, state_schema, output_columns, seq
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("user_state", self.state_schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, self.seq)
+        current = tuple(self.state.get()) if self.state.exists() else None
+        out = []
+        for row in pdf.to_dict("records"):
+            current, emitted = self.fn(current, row)
+            out.append(emitted)
+        if current is not None:
+            self.state.update(tuple(current))
+        yield pd.DataFrame(out, columns=self.output_columns)
+
+    def close(self) -> None:
+        pass
+
+
+def user_keyed_stream(rows: DataFrame, key: str, fn, state_schema: T.StructType, output_schema: str,
+                      seq: str = "seq") -> DataFrame:
+    """``fn`` applied per row with per-key state (see ``UserKeyedProcessor``), on a stream or table."""
+    columns = [f.strip().split(" ")[0] for f in output_schema.split(",")]
+    return rows.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=UserKeyedProcessor(fn, state_schema, columns, seq), outputStructType=output_schema,
+        outputMode="Append", timeMode="None")
