@@ -53,16 +53,19 @@ def running_watermark(df: DataFrame, seq_col: str, time_col: str, delay_ms: int,
 
 def classify_lateness(df: DataFrame, seq_col: str, time_col: str, window_ms: int, delay_ms: int,
                       lateness_ms: int, copies_col: str = "copies", buckets: Buckets | None = None,
-                      tiebreak: tuple | list = ()) -> DataFrame:
+                      tiebreak: tuple | list = (), carry_max: int | None = None) -> DataFrame:
     """Add window bounds, the watermark met and the status of each copy.
 
     New columns: ``window_start_ms``, ``window_end_ms``, ``wm`` and ``status`` for
     the first copy, ``wm_rest`` and ``status_rest`` for the others (the same as the
-    first unless a copy's own time moves the watermark).
+    first unless a copy's own time moves the watermark).  ``carry_max`` is the
+    greatest time of rows before ``df`` (earlier micro-batches of a stream).
     """
     t = F.col(time_col)
     out = prefix_aggregate(df, seq_col, time_col, "max", "_floe_before", inclusive=False,
                            buckets=buckets, tiebreak=tiebreak)
+    if carry_max is not None:
+        out = out.withColumn("_floe_before", F.greatest(F.col("_floe_before"), F.lit(carry_max)))
     start = floor_to(t, window_ms)
     end = start + window_ms
     wm = F.col("_floe_before") - F.lit(delay_ms)

@@ -204,3 +204,34 @@ SELECT key, count(*) FILTER (WHERE status = 'on_time') AS on_time,
        count(*) FILTER (WHERE status = 'too_late') AS too_late
 FROM s GROUP BY key
 """
+
+
+def late_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                            batches: int = 4) -> DataFrame:
+    """The firing log computed on a stream of readings, batch by batch, with the too-late side output.
+
+    Writes ``firings`` and ``too_late`` below the run folder; returns the firings
+    with window bounds as timestamps.
+    """
+    from floe.sources.tables import SCHEMAS
+    from floe.streaming.feeds import read_feed, stage_ordered_feed
+    from floe.streaming.lateness import drained_firings, late_window_firings
+
+    folder = run_folder(spark, "late_window_sums", run_id)
+    stage_ordered_feed(read_table(spark, data_dir, "readings"), f"{folder}/feed", "seq", batches)
+    stream = read_feed(spark, f"{folder}/feed", SCHEMAS["readings"]).select("seq", "key", "event_ms", "value")
+    late_window_firings(stream, folder)
+    out = drained_firings(spark, folder)
+    return out.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
+                      F.timestamp_millis("window_end_ms").alias("window_end"), F.col("firing").cast("int"),
+                      F.col("total").cast("bigint"), F.col("trigger_seq").cast("bigint"))
+
+
+def too_late_rows_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                         batches: int = 4) -> DataFrame:
+    """The too-late side output of the streaming firing job."""
+    from floe.streaming.lateness import side_output
+
+    folder = run_folder(spark, "late_window_sums", run_id)
+    late_window_sums_stream(spark, data_dir, run_id=folder.rsplit("/", 1)[1], batches=batches)
+    return side_output(spark, folder)

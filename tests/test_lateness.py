@@ -66,3 +66,12 @@ def test_odd_tables_match_sequential_loop(spark, odd, name):
     d, tables = odd
     job, ref = ODD_CASES[name]
     assert_same(frame(job(spark, d)), ref(*tables))
+
+
+def test_streamed_firings_and_side_output_match_loop(spark, odd):
+    d, (R, K, M) = odd
+    got = lateness.late_window_sums_stream(spark, d, batches=4).select(
+        "key", F.unix_millis("window_start").alias("window_start_ms"),
+        F.unix_millis("window_end").alias("window_end_ms"), "firing", "total", "trigger_seq")
+    assert_same(frame(got), brute.late_window_sums(R))
+    assert_same(frame(lateness.too_late_rows_stream(spark, d, batches=3)), brute.too_late_rows(R))
