@@ -32,3 +32,14 @@ def tag_parity(df: DataFrame, value: str, tag_col: str = "tag") -> DataFrame:
 def split_select(df: DataFrame, tag: str, tag_col: str = "tag") -> DataFrame:
     """The branch of rows tagged ``tag``."""
     return df.where(F.col(tag_col) == tag)
+
+
+def view_roundtrip(df: DataFrame, name: str, schema) -> DataFrame:
+    """Register ``df`` as the view ``name``, scan it back by name and conform it to ``schema``.
+
+    ``DataFrame.to`` reorders columns by name and casts them safely, failing on a
+    column that is missing or cannot be cast, so the typed records come back as
+    declared.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name).to(schema)

@@ -90,3 +90,17 @@ def test_union_feeds_law(spark, data_root):
     assert rows.union_feeds(spark, d).count() == n
     placed = rows.custom_partition_union(spark, d)
     assert placed.where(F.col("part_id") != F.pmod(F.ascii("key"), F.lit(4))).count() == 0
+
+
+def test_view_roundtrip_and_text_sources(spark):
+    from pyspark.sql import types as T
+    from floe.operators.transforms import view_roundtrip
+    from floe.sources.text import from_rows, read_text_lines
+    rows = from_rows(spark, [("Hello", 1), ("Ciao", 1), ("Hello", 1)], "word string, frequency int")
+    target = T.StructType([T.StructField("frequency", T.LongType()), T.StructField("word", T.StringType())])
+    back = view_roundtrip(rows, "wc", target)
+    assert back.schema == target and back.count() == 3
+    path = run_folder(spark, "test_text_source") + "/t"
+    # Made-up CSV-shaped lines, read as plain text with the header kept.
+    write_text_replacing(spark.createDataFrame([("name,age,addr",), ("Eric,15,Wuhan",)], "line string"), "line", path)
+    assert sorted(r[0] for r in read_text_lines(spark, path).collect()) == ["Eric,15,Wuhan", "name,age,addr"]
