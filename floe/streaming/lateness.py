@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floe.functions.arithmetic import floor_to
 from floe.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, classify_lateness, copies_with_status, \
     expand_with_status, first_trigger_seq
 from floe.operators.ordered import collapse_copies, plan_buckets, prefix_aggregate
@@ -33,6 +34,7 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
     """(firings, too-late rows, windows after, greatest time after) of one micro-batch."""
     rows = batch.where("key IS NOT NULL AND event_ms IS NOT NULL").select("seq", "key", "event_ms", "value")
     buckets = plan_buckets(rows, "seq")
+    batch_max = rows.agg(F.max("event_ms")).first()[0]
     collapsed = collapse_copies(rows, ["seq"])
     c = classify_lateness(collapsed, "seq", "event_ms", window_ms, delay_ms, lateness_ms, buckets=buckets,
                           carry_max=prev_max).persist()
@@ -52,7 +54,8 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
     merged = merged.persist()
 
     pending = merged.where("n_on > 0 AND NOT on_fired")
-    triggers = first_trigger_seq(collapsed, pending, "seq", "event_ms", window_ms, delay_ms)
+    end_buckets = plan_buckets(rows.select(floor_to(F.col("event_ms") + 1 - delay_ms, window_ms).alias("e")), "e")
+    triggers = first_trigger_seq(collapsed, pending, "seq", "event_ms", window_ms, delay_ms, end_buckets)
     fired_now = pending.join(triggers, "window_end_ms").where("trigger_seq IS NOT NULL")
     on_firings = fired_now.select(*keys, F.lit(1).cast("bigint").alias("firing"),
                                   F.col("on_total").alias("total"), "trigger_seq")
@@ -78,7 +81,6 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
     side = expand_with_status(c.where((F.col("status") == TOO_LATE) | (F.col("status_rest") == TOO_LATE))) \
         .where(F.col("status") == TOO_LATE).select("seq", "key", "event_ms", "value", "wm")
 
-    batch_max = rows.agg(F.max("event_ms")).first()[0]
     new_max = batch_max if prev_max is None else (prev_max if batch_max is None else max(prev_max, batch_max))
     fired_keys = fired_now.select(*keys[:2], F.lit(True).alias("_now"))
     after = merged.join(fired_keys, keys[:2], "left").select(

@@ -1,7 +1,6 @@
 """Column functions on small rows built here, including odd ones."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from floe.functions.arithmetic import java_quot, java_rem, square64, truncated_mean
 from floe.functions.formatting import format_millis, window_report
