@@ -235,3 +235,16 @@ def too_late_rows_stream(spark: SparkSession, data_dir: str, run_id: str | None
     folder = run_folder(spark, "late_window_sums", run_id)
     late_window_sums_stream(spark, data_dir, run_id=folder.rsplit("/", 1)[1], batches=batches)
     return side_output(spark, folder)
+
+
+def window_passthrough_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                              batches: int = 4, window_ms: int = 60_000) -> DataFrame:
+    """Readings held in 60 s event-time windows on a stream and released unchanged when each closes."""
+    from floe.sources.tables import SCHEMAS
+    from floe.streaming.feeds import read_feed, stage_ordered_feed
+    from floe.streaming.lateness import released_rows, window_passthrough_stream as run
+
+    folder = run_folder(spark, "window_passthrough", run_id)
+    stage_ordered_feed(read_table(spark, data_dir, "readings"), f"{folder}/feed", "seq", batches)
+    run(read_feed(spark, f"{folder}/feed", SCHEMAS["readings"]), folder, window_ms)
+    return released_rows(spark, folder)

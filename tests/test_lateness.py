@@ -68,6 +68,11 @@ def test_odd_tables_match_sequential_loop(spark, odd, name):
     assert_same(frame(job(spark, d)), ref(*tables))
 
 
+def test_streamed_passthrough_matches_loop(spark, odd):
+    d, (R, K, M) = odd
+    assert_same(frame(lateness.window_passthrough_stream(spark, d, batches=4)), brute.window_passthrough(R))
+
+
 def test_streamed_firings_and_side_output_match_loop(spark, odd):
     d, (R, K, M) = odd
     got = lateness.late_window_sums_stream(spark, d, batches=4).select(
