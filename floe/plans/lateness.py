@@ -15,7 +15,7 @@ from floe.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, classify_lat
     expand_with_status, first_trigger_seq, running_watermark
 from floe.functions.arithmetic import floor_to
 from floe.operators.ordered import Buckets, collapse_copies, expand_copies, plan_buckets, prefix_aggregate
-from floe.session import run_folder
+from floe.session import job, run_folder
 from floe.sinks.files import write_dated_parquet
 from floe.sources.tables import read_table
 
@@ -27,6 +27,7 @@ WINDOW_MS = 1_000
 FOLDER_ZONE = "Asia/Shanghai"
 
 
+@job
 def watermark_bounded(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
     """Per reading, the greatest event time so far (this row included) minus the bound."""
     r = read_table(spark, data_dir, "readings").where("event_ms IS NOT NULL").select("seq", "event_ms")
@@ -36,12 +37,14 @@ def watermark_bounded(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_
     return expand_copies(marked).select("seq", "event_ms", "watermark")
 
 
+@job
 def readings_for_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that take part in event-time windows: a key and an event time."""
     return read_table(spark, data_dir, "readings").where("key IS NOT NULL AND event_ms IS NOT NULL") \
         .select("seq", "key", "event_ms", "value")
 
 
+@job
 def classified_readings(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS,
                         lateness_ms: int = LATENESS_MS, window_ms: int = WINDOW_MS) -> DataFrame:
     """Collapsed readings with the window, watermark and status of each copy."""
@@ -50,6 +53,7 @@ def classified_readings(spark: SparkSession, data_dir: str, delay_ms: int = DELA
                              buckets=plan_buckets(r, "seq"))
 
 
+@job
 def late_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, how many readings were on time, late updates or too late."""
     c = classified_readings(spark, data_dir)
@@ -57,6 +61,7 @@ def late_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                   for s in (ON_TIME, LATE_UPDATE, TOO_LATE)])
 
 
+@job
 def too_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output: readings beyond their window's allowed lateness, with the watermark met."""
     c = classified_readings(spark, data_dir)
@@ -65,6 +70,7 @@ def too_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("seq", "key", "event_ms", "value", "wm")
 
 
+@job
 def late_window_sums(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS,
                      lateness_ms: int = LATENESS_MS, window_ms: int = WINDOW_MS) -> DataFrame:
     """Window firings: one with the on-time total, then one per late update with the running total."""
@@ -107,6 +113,7 @@ def late_window_sums(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_M
                       F.col("total").cast("bigint"), F.col("trigger_seq").cast("bigint"))
 
 
+@job
 def window_passthrough(spark: SparkSession, data_dir: str, window_ms: int = 60_000) -> DataFrame:
     """Readings released unchanged from 60 s event-time windows; rows behind the watermark are dropped."""
     r = readings_for_lateness(spark, data_dir)
@@ -116,6 +123,7 @@ def window_passthrough(spark: SparkSession, data_dir: str, window_ms: int = 60_0
     return expand_with_status(c).where(F.col("status") == ON_TIME).select("seq", "key", "event_ms", "value")
 
 
+@job
 def watermark_window_report(spark: SparkSession, data_dir: str, window_ms: int = 3_000,
                             delay_ms: int = DELAY_MS) -> DataFrame:
     """Parsed key,millis lines in 3 s event-time windows behind a 10 s watermark, with the text report."""
@@ -132,12 +140,14 @@ def watermark_window_report(spark: SparkSession, data_dir: str, window_ms: int =
                                                   "window_end_ms"))
 
 
+@job
 def time_record_buckets(spark: SparkSession, data_dir: str) -> Buckets:
     """Ranges over producer time (microseconds), the ordering axis of topic records."""
     m = read_table(spark, data_dir, "time_messages").select(F.unix_micros("timestamp").alias("ts_us"))
     return plan_buckets(m, "ts_us")
 
 
+@job
 def decoded_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """time_messages with one row per (topic, partition, offset), decoded."""
     m = read_table(spark, data_dir, "time_messages")
@@ -148,6 +158,7 @@ def decoded_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
                       d["bad"].alias("bad"), F.unix_micros("timestamp").alias("ts_us"))
 
 
+@job
 def watermark_punctuated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-delay watermark after every readable time message, in (timestamp, partition, offset) order."""
     d = decoded_time_records(spark, data_dir).where("NOT bad")
@@ -156,6 +167,7 @@ def watermark_punctuated(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("partition", "offset", "time", "watermark")
 
 
+@job
 def topic_json_to_dated_rows(spark: SparkSession, data_dir: str, window_ms: int = 60_000,
                              zone: str = FOLDER_ZONE) -> tuple[DataFrame, DataFrame]:
     """(kept rows with their date folder, quarantined records) of the JSON-to-Parquet ingestion."""
@@ -169,6 +181,7 @@ def topic_json_to_dated_rows(spark: SparkSession, data_dir: str, window_ms: int
     return kept.select("id", "time", dt.alias("dt")), quarantined
 
 
+@job
 def topic_json_to_dated_parquet(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """JSON id/time messages held in 60 s windows behind a zero-delay watermark; on-time rows as dated Parquet.
 
@@ -206,6 +219,7 @@ FROM s GROUP BY key
 """
 
 
+@job
 def late_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                             batches: int = 4) -> DataFrame:
     """The firing log computed on a stream of readings, batch by batch, with the too-late side output.
@@ -227,6 +241,7 @@ def late_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | No
                       F.col("total").cast("bigint"), F.col("trigger_seq").cast("bigint"))
 
 
+@job
 def too_late_rows_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                          batches: int = 4) -> DataFrame:
     """The too-late side output of the streaming firing job."""
@@ -237,6 +252,7 @@ def too_late_rows_stream(spark: SparkSession, data_dir: str, run_id: str | None
     return side_output(spark, folder)
 
 
+@job
 def window_passthrough_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                               batches: int = 4, window_ms: int = 60_000) -> DataFrame:
     """Readings held in 60 s event-time windows on a stream and released unchanged when each closes."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from floe.functions.text import split_space
 from floe.operators.partitioning import by_key, random_spread, resize, round_robin
+from floe.session import job
 from floe.sources.tables import read_table
 
 READING_COLUMNS = ["seq", "key", "event_ms", "value", "arrived"]
@@ -16,26 +17,31 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings").select(*READING_COLUMNS)
 
 
+@job
 def partition_by_key(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Readings hash-partitioned so every key's rows share one of ``n`` partitions."""
     return by_key(_readings(spark, data_dir), n, "key")
 
 
+@job
 def partition_random(spark: SparkSession, data_dir: str, n: int = 8, seed: int = 42) -> DataFrame:
     """Readings spread at random over ``n`` partitions, reproducibly for a seed."""
     return random_spread(_readings(spark, data_dir), n, seed)
 
 
+@job
 def partition_round_robin(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Readings rebalanced over ``n`` partitions whose sizes differ by at most one row."""
     return round_robin(_readings(spark, data_dir), n)
 
 
+@job
 def partition_resize(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Readings in ``n`` partitions: merged without a shuffle when shrinking."""
     return resize(_readings(spark, data_dir), n)
 
 
+@job
 def sort_within_partitions(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Word counts placed by word into ``n`` partitions and sorted inside each, with no global sort.
 

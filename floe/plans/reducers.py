@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from floe.functions.arithmetic import java_quot
 from floe.operators.aggregates import group_argmax, group_concat, group_first_concat, observe_count
 from floe.operators.iterate import bulk_iterate
-from floe.session import run_folder
+from floe.session import job, run_folder
 from floe.sources.tables import read_table
 
 READING_COLUMNS = ["seq", "key", "event_ms", "value", "arrived"]
 
 
+@job
 def group_concat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, every reading value joined with '#' in arrival (seq) order, and how many."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL")
     return group_concat(r.select("key", "seq", "value"), "key", "value", "seq")
 
 
+@job
 def group_first_concat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings grouped by value: the first key seen and the value repeated once per row."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL")
     return group_first_concat(r.select("value", "key", "seq"), "value", "key", "seq")
 
 
+@job
 def group_argmax_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the whole reading with the greatest value; the least seq wins ties."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL")
@@ -34,6 +37,7 @@ def group_argmax_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS])
 
 
+@job
 def group_argmax_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of event time (a computed key), the whole reading with the greatest value."""
     r = read_table(spark, data_dir, "readings").where("event_ms IS NOT NULL AND value IS NOT NULL")
@@ -43,6 +47,7 @@ def group_argmax_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("day", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS])
 
 
+@job
 def edit_top_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per editor, the edit with the largest byte change (least edit_id on ties) and the edit count."""
     cols = ["edit_id", "edit_ts", "user", "title", "byte_diff"]
@@ -51,6 +56,7 @@ def edit_top_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("user", "edit_id", "edit_ts", "title", "byte_diff", "edits")
 
 
+@job
 def observed_row_count(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Pass every reading through to a Parquet folder while counting them as the metric NumLines."""
     r = read_table(spark, data_dir, "readings")
@@ -65,6 +71,7 @@ def compound_step(df: DataFrame) -> DataFrame:
     return df.withColumn("result", F.col("result") + java_quot(F.col("result"), 100))
 
 
+@job
 def bulk_iterate_rounds(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Each key's total of values compounded by ``compound_step`` ``rounds`` times."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL")

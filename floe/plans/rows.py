@@ -12,11 +12,13 @@ from floe.functions.paths import path_or_default, path_present
 from floe.functions.text import split_space, split_whitespace
 from floe.operators.partitioning import by_rule, first_char_rule
 from floe.operators.transforms import connect, split_select, tag_parity, union_all
+from floe.session import job
 from floe.sources.tables import read_table
 
 DEFAULT_CODE = "defaultcode"
 
 
+@job
 def integer_arithmetic(spark: SparkSession, data_dir: str, divisor: int = 7) -> DataFrame:
     """Square (64-bit), Java-sign remainder, truncating quotient and floating quotient of each value."""
     r = read_table(spark, data_dir, "readings")
@@ -25,30 +27,35 @@ def integer_arithmetic(spark: SparkSession, data_dir: str, divisor: int = 7) ->
                     java_quot(v, divisor).cast("int").alias("quo"), ratio(v, divisor).alias("ratio"))
 
 
+@job
 def doubled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading with a value, its decimal text written twice."""
     r = read_table(spark, data_dir, "readings").where("value IS NOT NULL")
     return r.select("seq", doubled_digits("value").alias("text"))
 
 
+@job
 def format_event_millis(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Event times as 'yyyy-MM-dd HH:mm:ss.SSS' text in ``zone``."""
     r = read_table(spark, data_dir, "readings")
     return r.select("seq", "event_ms", format_millis("event_ms", zone).alias("text"))
 
 
+@job
 def split_by_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings tagged even or odd by value; the tag routes each row to one branch."""
     r = read_table(spark, data_dir, "readings").where("value IS NOT NULL").select("seq", "key", "value")
     return tag_parity(r, "value")
 
 
+@job
 def parity_branches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The even and odd branches as separate DataFrames, for separate sinks."""
     tagged = split_by_parity(spark, data_dir)
     return {tag: split_select(tagged, tag) for tag in ("even", "odd")}
 
 
+@job
 def nested_country_code(spark: SparkSession, data_dir: str, default: str = DEFAULT_CODE) -> DataFrame:
     """user.address.country.code of each record, or a default code when any level is missing."""
     u = read_table(spark, data_dir, "nested_users")
@@ -56,22 +63,26 @@ def nested_country_code(spark: SparkSession, data_dir: str, default: str = DEFAU
     return u.select("id", path_or_default(path, default).alias("code"), path_present(path).alias("has_path"))
 
 
+@job
 def readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "readings")
     return r.select(F.lit("readings").alias("origin"), "seq", "key", F.col("event_ms").alias("ms"))
 
 
+@job
 def key_lines_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     k = read_table(spark, data_dir, "key_lines")
     p = parse_key_millis("line")
     return k.select(F.lit("key_lines").alias("origin"), "seq", p["key"].alias("key"), p["ms"].alias("ms"))
 
 
+@job
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both keyed time feeds merged, every row and duplicate kept."""
     return union_all(readings_feed(spark, data_dir), key_lines_feed(spark, data_dir))
 
 
+@job
 def connect_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and page edits mapped to one (origin, name, amount) type and merged."""
     r = read_table(spark, data_dir, "readings")
@@ -83,6 +94,7 @@ def connect_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.col("byte_diff").cast("bigint").alias("amount")))
 
 
+@job
 def custom_partition_union(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Union of both feeds, each row placed in partition (first character code mod n)."""
     feeds = union_all(readings_feed(spark, data_dir), key_lines_feed(spark, data_dir)).where("key IS NOT NULL")
@@ -90,6 +102,7 @@ def custom_partition_union(spark: SparkSession, data_dir: str, n: int = 4) -> Da
     return placed
 
 
+@job
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text line split on the single space character: (line_id, pos, token)."""
     t = read_table(spark, data_dir, "text_lines")
@@ -97,6 +110,7 @@ def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "token")
 
 
+@job
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text line split on each single ASCII whitespace character: (line_id, pos, token)."""
     t = read_table(spark, data_dir, "text_lines")

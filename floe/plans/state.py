@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from floe.operators.ordered import collapse_copies, plan_buckets, running_counts
 from floe.operators.state import running_max, running_max_ttl
-from floe.session import run_folder
+from floe.session import job, run_folder
 from floe.sources.tables import SCHEMAS, read_table
 from floe.streaming import keyed
 from floe.streaming.carry import counted_batches, counted_output
@@ -16,6 +16,7 @@ from floe.streaming.feeds import read_feed, stage_ordered_feed
 from floe.streaming.runner import run_append
 
 
+@job
 def running_max_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading with key and value, the greatest value its key has seen so far, from 0."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL") \
@@ -25,18 +26,21 @@ def running_max_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("key", "seq", "value", "running_max")
 
 
+@job
 def state_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running-maximum state per key once every reading is in: keys whose maximum rose above 0."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL")
     return r.groupBy("key").agg(F.max("value").alias("max_value")).where("max_value > 0")
 
 
+@job
 def running_max_ttl_batch(spark: SparkSession, data_dir: str, ttl_seconds: int = 10) -> DataFrame:
     """Running per-key maximum from 0 whose state expires ``ttl_seconds`` of arrival time after its last write."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL")
     return running_max_ttl(r, "key", "seq", "value", "arrived", ttl_seconds)
 
 
+@job
 def running_count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's 1-based position among its key's rows in seq order."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL").select("seq", "key")
@@ -45,6 +49,7 @@ def running_count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("key", "seq", "key_count")
 
 
+@job
 def running_count_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's 1-based position in the whole stream, at any parallelism."""
     r = read_table(spark, data_dir, "readings").select("seq")
@@ -52,6 +57,7 @@ def running_count_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "total_count")
 
 
+@job
 def checkpointed_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed reading's position within its key and among all keyed readings."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL").select("seq", "key")
@@ -103,6 +109,7 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, f"{folder}/feed", SCHEMAS["readings"])
 
 
+@job
 def running_max_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                        batches: int = 4) -> DataFrame:
     """Streaming running maximum per key from 0, kept as readable, resumable per-key state."""
@@ -113,6 +120,7 @@ def running_max_stream(spark: SparkSession, data_dir: str, run_id: str | None =
     return spark.read.schema(keyed.RUNNING_MAX_SCHEMA).parquet(path)
 
 
+@job
 def state_lookup(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
     """The running-maximum job's per-key state, read from its checkpoint after it has seen every reading."""
     folder = run_folder(spark, "running_max_stream", run_id)
@@ -123,6 +131,7 @@ def state_lookup(spark: SparkSession, data_dir: str, run_id: str | None = None,
     return state.select(F.col("key.key").alias("key"), F.col("value.max_value").alias("max_value"))
 
 
+@job
 def running_count_per_key_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                                  batches: int = 4) -> DataFrame:
     """Streaming position of each reading within its key, with the count kept in keyed state."""
@@ -133,6 +142,7 @@ def running_count_per_key_stream(spark: SparkSession, data_dir: str, run_id: str
     return spark.read.schema(keyed.KEY_COUNT_SCHEMA).parquet(path)
 
 
+@job
 def count_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                              batches: int = 4) -> DataFrame:
     """Streaming sums of complete runs of three readings per key; open runs stay in state."""
@@ -143,6 +153,7 @@ def count_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | N
     return spark.read.schema(keyed.COUNT_WINDOW_SCHEMA).parquet(path)
 
 
+@job
 def checkpointed_counts(spark: SparkSession, data_dir: str, run_id: str | None = None,
                         batches: int = 4) -> DataFrame:
     """Streaming key and stream-wide positions of keyed readings, with NumLines counted, resumable."""
@@ -156,6 +167,7 @@ def checkpointed_counts(spark: SparkSession, data_dir: str, run_id: str | None =
 RESUME_SPLIT = "2024-03-08 00:00:00"
 
 
+@job
 def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None,
                       batches: int = 2) -> DataFrame:
     """The counting job run on the first half, stopped, then resumed from its checkpoint on the rest.
@@ -183,6 +195,7 @@ def running_sum_step(state, row):
     return (total,), (row["key"], int(row["seq"]), total)
 
 
+@job
 def udf_keyed_state(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
     """Per reading, the running total of its key's values, from a user function with its own keyed state."""
     folder = run_folder(spark, "udf_keyed_state", run_id)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from floe.operators.udfs import TRUNCATED_MEAN, flat_map, map_partitions, mergeable_aggregate, \
     scalar_with_setup, window_apply
+from floe.session import job
 from floe.sources.tables import read_table
 
 # Upper bounds of the value bands of ``value_band``: below -1000, to 0, to 100, to 1000, above.
@@ -37,6 +38,7 @@ def _band_apply(state, values: pd.Series) -> pd.Series:
 value_band = scalar_with_setup(_band_setup, _band_apply, T.StringType())
 
 
+@job
 def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the band of its value, from a vectorized user function with set-up per task."""
     r = read_table(spark, data_dir, "readings")
@@ -61,6 +63,7 @@ WordsWithLength = flat_map(_words_with_length, T.StructType([
     T.StructField("length", T.IntegerType())]))
 
 
+@job
 def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text line's tokens with position and length, emitted by a user table function."""
     t = read_table(spark, data_dir, "text_lines")
@@ -74,12 +77,14 @@ def _normalize_batch(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+@job
 def map_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with trimmed keys and squared values, computed per partition by a user function."""
     r = read_table(spark, data_dir, "readings").select("seq", "key", "value")
     return map_partitions(r, _normalize_batch, "seq bigint, key string, value bigint, value_squared bigint")
 
 
+@job
 def udaf_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the truncated mean of values through a create/add/merge/result user aggregate."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL")
@@ -93,6 +98,7 @@ def _window_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     return first
 
 
+@job
 def udf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 2 s arrival window, row count and least value from a user function over the window's rows."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL").select("key", "value", "arrived")

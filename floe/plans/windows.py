@@ -16,6 +16,7 @@ from floe.functions.text import split_whitespace
 from floe.operators.ordered import collapse_copies
 from floe.operators.windows import assign_tumbling, count_window_aggregate, ms_window_bounds, \
     time_window_aggregate
+from floe.session import job
 from floe.sources.tables import read_table, stream_table
 from floe.streaming.runner import stream_to_table
 
@@ -44,6 +45,7 @@ def hourly_key_summary_of(readings: DataFrame, size_ms: int = 3_600_000) -> Data
                  F.min("value").alias("min_value"), F.max("value").alias("max_value")))
 
 
+@job
 def hourly_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and one-hour event-time window: rows, earliest and latest time, value sum, least and greatest."""
     return hourly_key_summary_of(read_table(spark, data_dir, "readings"))
@@ -56,6 +58,7 @@ def window_sums_of(readings: DataFrame, duration: str = "2 seconds") -> DataFram
                                   F.count(F.lit(1)).alias("n")])
 
 
+@job
 def window_sums(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per key and 2 s processing-time window, the 64-bit sum of values and the row count."""
     src = stream_table(spark, data_dir, "readings").withWatermark("arrived", ARRIVAL_SLACK)
@@ -70,6 +73,7 @@ def window_truncated_mean_of(readings: DataFrame, duration: str = "2 seconds") -
     return agg.select("key", "window_start", "window_end", truncated_mean("_sum", "_count").alias("mean"))
 
 
+@job
 def window_truncated_mean(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per key and 2 s processing-time window, the mean from a mergeable (sum, count), truncated."""
     src = stream_table(spark, data_dir, "readings").withWatermark("arrived", ARRIVAL_SLACK)
@@ -86,6 +90,7 @@ def value_window_stats_of(readings: DataFrame, duration: str = "2 seconds") -> D
     return agg.withColumn("line", line)
 
 
+@job
 def value_window_stats(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per key and 2 s processing-time window: bounds, rows, least value and the stats text line."""
     src = stream_table(spark, data_dir, "readings").withWatermark("arrived", ARRIVAL_SLACK)
@@ -100,6 +105,7 @@ def edit_bytes_per_user_of(edits: DataFrame, duration: str = "5 seconds", seed:
                                   .alias("bytes"), F.count(F.lit(1)).alias("edits")])
 
 
+@job
 def edit_bytes_per_user(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Net signed byte change per editor in 5 s arrival-time windows, folded from a zero seed."""
     src = stream_table(spark, data_dir, "edit_events").withWatermark("arrived", ARRIVAL_SLACK)
@@ -111,6 +117,7 @@ def processing_time_windows_of(edits: DataFrame, duration: str = "5 seconds") ->
     return assign_tumbling(edits.select("edit_id", "arrived"), "arrived", duration)
 
 
+@job
 def processing_time_windows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Each edit with the 5 s tumbling window of its arrival time."""
     src = stream_table(spark, data_dir, "edit_events")
@@ -123,6 +130,7 @@ def word_windows_of(lines: DataFrame, duration: str, slide: str | None = None) -
                                  slide=slide)
 
 
+@job
 def sliding_word_counts(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Word counts in 2 h arrival-time windows starting every hour."""
     src = stream_table(spark, data_dir, "text_lines").withWatermark("arrived", ARRIVAL_SLACK)
@@ -137,6 +145,7 @@ def stream_word_count_windows_of(lines: DataFrame) -> DataFrame:
                          word_colon_count("word", "count").alias("line"))
 
 
+@job
 def stream_word_count_windows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Word counts per 1 s arrival-time window, each formatted as 'word : count'."""
     src = stream_table(spark, data_dir, "text_lines").withWatermark("arrived", ARRIVAL_SLACK)
@@ -144,6 +153,7 @@ def stream_word_count_windows(spark: SparkSession, data_dir: str, run_id: str |
                            keys=["word", "window_start"])
 
 
+@job
 def count_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of each complete run of three consecutive readings per key, in seq order."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL AND value IS NOT NULL") \

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects: UTC session time, adaptive execution
 # (partition coalescing and skew-join splitting), and the RocksDB state store for
@@ -43,21 +46,32 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, sink folders and lineage cuts all live below it, so that
-    they survive the loss of any executor.  The folder must be on storage every node
-    can reach; the library never falls back to a machine-local folder.
+    Streaming checkpoints, sink folders and lineage cuts all live below it, so that they
+    survive the loss of any executor.  On a cluster it must be set, to storage that every
+    node can reach.  Only a local master, whose executors share the machine, gets a new
+    temporary folder where it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that every node can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floe-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark ``run(spark, data_dir, ...)`` as a complete job: it applies the settings that the
+    library relies on and makes the package importable on executors first."""
+    @functools.wraps(run)
+    def prepared(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        apply_job_conf(spark)
+        ship_package(spark)
+        return run(spark, *args, **kwargs)
+
+    return prepared
+
+
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` below the checkpoint root.
 
@@ -75,7 +89,6 @@ def ship_package(spark: SparkSession) -> None:
     node this distributes it with the job.  Only once per Spark context.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
