@@ -26,7 +26,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 ROWS = 6
-PIVOTS = 4
+PIVOTS = 2
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -89,9 +89,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
 
 
 def _pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs of a pivot and a member of another class, from buckets that hold several classes."""
+    """Pairs of a pivot and a member of another class, from buckets that hold several classes.
+
+    All buckets order texts alike, so a group of near copies has the same few pivots in
+    every band, and its pairs are not multiplied by the number of bands.
+    """
     def pivot(i: int) -> Column:
-        return F.min(F.struct(F.xxhash64("key", "band", F.lit(seed * PIVOTS + i)), "key", "label"))
+        return F.min(F.struct(F.xxhash64("key", F.lit(seed * PIVOTS + i)), "key", "label"))
 
     pivots = (members.groupBy("band").agg(F.array(*[pivot(i) for i in range(PIVOTS)]).alias("pivots"),
                                           (F.min("label") != F.max("label")).alias("mixed"))
