@@ -44,8 +44,11 @@ def utf8_text(binary) -> Column:
 
 def _json_object(text: Column) -> tuple[Column, Column]:
     """(variant, is_object) for a text that must be exactly one JSON object."""
-    v = F.try_parse_json(text)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows the first value; inside brackets it cannot.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
     return v, is_obj
 
 

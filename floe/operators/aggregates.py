@@ -52,8 +52,8 @@ def group_first_concat(df: DataFrame, group_col: str, first_col: str, order: str
     """
     agg = df.groupBy(group_col).agg(F.min_by(first_col, order).alias(first_out),
                                     F.count(F.lit(1)).alias(count_col))
-    return agg.withColumn(out_col, F.array_join(
-        F.array_repeat(F.col(group_col).cast("string"), F.col(count_col).cast("int")), sep)) \
+    value = F.col(group_col).cast("string")
+    return agg.withColumn(out_col, F.concat(F.repeat(F.concat(value, F.lit(sep)), (F.col(count_col) - 1).cast("int")), value)) \
         .select(group_col, first_out, out_col, count_col)
 
 

@@ -29,10 +29,10 @@ def by_rule(df: DataFrame, n: int, rule: Column) -> DataFrame:
 def random_spread(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Random placement, the same on every rerun with the same seed.
 
-    The draw is seeded per input split, so a retried task draws the same numbers
-    for the same rows; the target is used as the partition id directly.
+    A row's partition follows from a hash of its values and the seed, so neither a
+    retried task nor another cut of the input files moves it.  Equal rows share one.
     """
-    target = F.floor(F.rand(seed) * n).cast("int")
+    target = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(n)).cast("int")
     return by_rule(df, n, target)
 
 

@@ -45,14 +45,9 @@ def flat_map(fn: Callable[..., Iterator[tuple]], return_type: T.StructType):
     return F.udtf(_FlatMap, returnType=return_type)
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """``fn`` applied to each Arrow batch of every partition."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield fn(b)
-
-    return df.mapInPandas(run, schema)
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``fn`` called once for every partition, with an iterator over all of its rows in batches."""
+    return df.mapInPandas(fn, schema)
 
 
 @dataclass

@@ -36,7 +36,7 @@ def partition_round_robin(spark: SparkSession, data_dir: str, n: int = 8) -> Dat
 
 
 @job
-def partition_resize(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+def partition_resize(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Readings in ``n`` partitions: merged without a shuffle when shrinking."""
     return resize(_readings(spark, data_dir), n)
 

@@ -81,7 +81,7 @@ def _normalize_batch(pdf: pd.DataFrame) -> pd.DataFrame:
 def map_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with trimmed keys and squared values, computed per partition by a user function."""
     r = read_table(spark, data_dir, "readings").select("seq", "key", "value")
-    return map_partitions(r, _normalize_batch, "seq bigint, key string, value bigint, value_squared bigint")
+    return map_partitions(r, lambda batches: map(_normalize_batch, batches), "seq bigint, key string, value bigint, value_squared bigint")
 
 
 @job

@@ -2,7 +2,9 @@
 
 Jobs named for processing time read their input as a stream and let the arrival
 column stand for processing time, so results are reproducible; each has a batch
-form (the ``*_of`` functions) that takes any DataFrame, batch or streaming.
+form (the ``*_of`` functions) that takes any DataFrame, batch or streaming.  The streams
+set no watermark: a row counts however late it is read, at the price of one row of
+state for each window.
 """
 
 from __future__ import annotations
@@ -20,10 +22,6 @@ from floe.session import job
 from floe.sources.tables import read_table, stream_table
 from floe.streaming.runner import stream_to_table
 
-# How far behind the newest arrival a processing-time window may still change;
-# arrival never falls with seq, so this only bounds how long window state is kept.
-ARRIVAL_SLACK = "1 minute"
-
 HOURLY_KEY_SUMMARY_SQL = """
 SELECT key,
        event_ms - (event_ms % 3600000 + 3600000) % 3600000 AS window_start_ms,
@@ -61,7 +59,7 @@ def window_sums_of(readings: DataFrame, duration: str = "2 seconds") -> DataFram
 @job
 def window_sums(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per key and 2 s processing-time window, the 64-bit sum of values and the row count."""
-    src = stream_table(spark, data_dir, "readings").withWatermark("arrived", ARRIVAL_SLACK)
+    src = stream_table(spark, data_dir, "readings")
     return stream_to_table(spark, window_sums_of(src), "window_sums", run_id, keys=["key", "window_start"])
 
 
@@ -76,7 +74,7 @@ def window_truncated_mean_of(readings: DataFrame, duration: str = "2 seconds") -
 @job
 def window_truncated_mean(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per key and 2 s processing-time window, the mean from a mergeable (sum, count), truncated."""
-    src = stream_table(spark, data_dir, "readings").withWatermark("arrived", ARRIVAL_SLACK)
+    src = stream_table(spark, data_dir, "readings")
     return stream_to_table(spark, window_truncated_mean_of(src), "window_truncated_mean", run_id,
                            keys=["key", "window_start"])
 
@@ -93,7 +91,7 @@ def value_window_stats_of(readings: DataFrame, duration: str = "2 seconds") -> D
 @job
 def value_window_stats(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per key and 2 s processing-time window: bounds, rows, least value and the stats text line."""
-    src = stream_table(spark, data_dir, "readings").withWatermark("arrived", ARRIVAL_SLACK)
+    src = stream_table(spark, data_dir, "readings")
     return stream_to_table(spark, value_window_stats_of(src), "value_window_stats", run_id,
                            keys=["key", "window_start"])
 
@@ -108,7 +106,7 @@ def edit_bytes_per_user_of(edits: DataFrame, duration: str = "5 seconds", seed:
 @job
 def edit_bytes_per_user(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Net signed byte change per editor in 5 s arrival-time windows, folded from a zero seed."""
-    src = stream_table(spark, data_dir, "edit_events").withWatermark("arrived", ARRIVAL_SLACK)
+    src = stream_table(spark, data_dir, "edit_events")
     return stream_to_table(spark, edit_bytes_per_user_of(src), "edit_bytes_per_user", run_id,
                            keys=["user", "window_start"])
 
@@ -133,7 +131,7 @@ def word_windows_of(lines: DataFrame, duration: str, slide: str | None = None) -
 @job
 def sliding_word_counts(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Word counts in 2 h arrival-time windows starting every hour."""
-    src = stream_table(spark, data_dir, "text_lines").withWatermark("arrived", ARRIVAL_SLACK)
+    src = stream_table(spark, data_dir, "text_lines")
     out = stream_to_table(spark, word_windows_of(src, "2 hours", "1 hour"), "sliding_word_counts", run_id,
                           keys=["word", "window_start"])
     return out.select("window_start", "window_end", "word", "count")
@@ -148,7 +146,7 @@ def stream_word_count_windows_of(lines: DataFrame) -> DataFrame:
 @job
 def stream_word_count_windows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Word counts per 1 s arrival-time window, each formatted as 'word : count'."""
-    src = stream_table(spark, data_dir, "text_lines").withWatermark("arrived", ARRIVAL_SLACK)
+    src = stream_table(spark, data_dir, "text_lines")
     return stream_to_table(spark, stream_word_count_windows_of(src), "stream_word_count_windows", run_id,
                            keys=["word", "window_start"])
 

@@ -86,12 +86,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as an unbounded source: every file in the folder that matches it.
-
-    Only the table's own file is picked up (``pathGlobFilter``), so tables that share
-    a folder do not leak into each other's streams.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The same table as an unbounded source, be it one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    # The file source takes a plain path for a folder; a pattern matches a single file as well.
+    return reader.parquet(table_path(data_dir, name).removesuffix("t") + "[t]")

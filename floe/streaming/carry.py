@@ -24,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def counted_batches(stream: DataFrame, folder: str, timeout_s: int = 600, trigger_seconds: int | None = None):
+def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None, trigger_seconds: int | None = None):
     """Run ``stream`` (seq, key) and write per-row key and stream-wide counts per batch.
 
     Rows with a null key are counted as read (``NumLines``) and left out.  Output:

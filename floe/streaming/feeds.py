@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from floe.operators.ordered import BUCKET_COL, plan_buckets, with_bucket
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def stage_ordered_feed(df: DataFrame, folder: str, order_col: str, batches: int, first_chunk: int = 0) -> list[str]:
     """Write ``df`` as ``batches`` Parquet sub-feeds by ranges of ``order_col``, in order.
 
     Returns the chunk folders in order.  Each range is written by its own job, so
     file times follow the sequence; ``first_chunk`` numbers chunks appended to a
-    feed that a job has already read.
+    feed that a job has already read.  A chunk that an earlier run finished stays as it
+    is, so a job that resumes does not read its rows again.
     """
     n = df.count()
     buckets = plan_buckets(df, order_col, rows_per_bucket=max(1, -(-n // max(1, batches))))
@@ -28,9 +34,11 @@ def stage_ordered_feed(df: DataFrame, folder: str, order_col: str, batches: int,
     paths = []
     for b in range(buckets.count):
         path = f"{folder}/chunk={first_chunk + b:06d}"
+        paths.append(path)
+        if _finished(df.sparkSession, path):
+            continue
         tagged.where(F.col(BUCKET_COL) == b).drop(BUCKET_COL).coalesce(1) \
             .write.mode("overwrite").parquet(path)
-        paths.append(path)
     return paths
 
 

@@ -96,7 +96,7 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
 
 
 def late_window_firings(stream: DataFrame, folder: str, delay_ms: int = 10_000, lateness_ms: int = 3_000,
-                        window_ms: int = 1_000, timeout_s: int = 600):
+                        window_ms: int = 1_000, timeout_s: int | None = None):
     """Run the firing job over ``stream`` (seq, key, event_ms, value) into ``folder``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -153,7 +153,7 @@ def _last_version(spark: SparkSession, folder: str):
 HELD = "seq bigint, key string, event_ms bigint, value int, window_end_ms bigint"
 
 
-def window_passthrough_stream(stream: DataFrame, folder: str, window_ms: int = 60_000, timeout_s: int = 600):
+def window_passthrough_stream(stream: DataFrame, folder: str, window_ms: int = 60_000, timeout_s: int | None = None):
     """Hold rows in event-time windows and release them unchanged when the watermark closes the window.
 
     Zero-delay watermark; a row whose window the watermark has already reached is

@@ -24,16 +24,14 @@ from pyspark.sql import functions as F
 
 from floe.session import apply_job_conf, run_folder
 
-# Upper bound on one availableNow run, in seconds.
-DEFAULT_TIMEOUT_S = 600
-
 
 class StreamTimeout(RuntimeError):
     pass
 
 
-def _await(query, timeout_s: int) -> None:
-    finished = query.awaitTermination(timeout_s)
+def _await(query, timeout_s: int | None) -> None:
+    """Wait for the end of the stream; without ``timeout_s`` for as long as it takes."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     if not finished:
         query.stop()
         raise StreamTimeout(f"stream {query.name or query.id} did not drain within {timeout_s}s")
@@ -42,7 +40,7 @@ def _await(query, timeout_s: int) -> None:
 
 
 def run_append(stream: DataFrame, folder: str, partition_by: list[str] | None = None,
-               timeout_s: int = DEFAULT_TIMEOUT_S, query_name: str | None = None) -> str:
+               timeout_s: int | None = None, query_name: str | None = None) -> str:
     """Drain ``stream`` (append mode) into Parquet at ``folder/out``; returns that path."""
     apply_job_conf(stream.sparkSession)
     writer = (stream.writeStream.format("parquet").outputMode("append")
@@ -57,7 +55,7 @@ def run_append(stream: DataFrame, folder: str, partition_by: list[str] | None =
 
 
 def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None],
-                output_mode: str = "append", timeout_s: int = DEFAULT_TIMEOUT_S,
+                output_mode: str = "append", timeout_s: int | None = None,
                 query_name: str | None = None):
     """Drain ``stream`` through ``foreachBatch(handle)``; returns the finished query."""
     apply_job_conf(stream.sparkSession)
@@ -70,7 +68,7 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int
     return query
 
 
-def run_changelog(stream: DataFrame, folder: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> str:
+def run_changelog(stream: DataFrame, folder: str, timeout_s: int | None = None) -> str:
     """Drain an update-mode aggregate into ``folder/changes/batch_id=n``; returns that root."""
     root = f"{folder}/changes"
 
@@ -93,7 +91,7 @@ def read_changelog(spark: SparkSession, root: str, keys: list[str], schema) -> D
 
 def stream_to_table(spark: SparkSession, stream: DataFrame, job: str, run_id: str | None = None,
                     keys: list[str] | None = None, partition_by: list[str] | None = None,
-                    timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                    timeout_s: int | None = None) -> DataFrame:
     """Run ``stream`` and return its result as a batch DataFrame.
 
     With ``keys`` the stream is an update-mode aggregate folded by ``keys``;
