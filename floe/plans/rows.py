@@ -11,9 +11,10 @@ from floe.functions.parsing import parse_key_millis
 from floe.functions.paths import path_or_default, path_present
 from floe.functions.text import split_space, split_whitespace
 from floe.operators.partitioning import by_rule, first_char_rule
-from floe.operators.transforms import connect, split_select, tag_parity, union_all
-from floe.session import job
-from floe.sources.tables import read_table
+from floe.operators.transforms import connect, tag_parity, union_all
+from floe.session import job, run_folder
+from floe.sources.tables import read_table, stream_table
+from floe.streaming.runner import stream_to_table
 
 DEFAULT_CODE = "defaultcode"
 
@@ -41,18 +42,19 @@ def format_event_millis(spark: SparkSession, data_dir: str, zone: str = "UTC") -
     return r.select("seq", "event_ms", format_millis("event_ms", zone).alias("text"))
 
 
-@job
-def split_by_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings tagged even or odd by value; the tag routes each row to one branch."""
-    r = read_table(spark, data_dir, "readings").where("value IS NOT NULL").select("seq", "key", "value")
-    return tag_parity(r, "value")
+TAGGED = "seq bigint, key string, value int, tag string"
 
 
 @job
-def parity_branches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The even and odd branches as separate DataFrames, for separate sinks."""
-    tagged = split_by_parity(spark, data_dir)
-    return {tag: split_select(tagged, tag) for tag in ("even", "odd")}
+def split_by_parity(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Readings tagged even or odd by value, each branch written to its own folder; returns both.
+
+    One pass writes both branches, to ``tag=even`` and ``tag=odd`` in the run's folder.
+    """
+    r = read_table(spark, data_dir, "readings").where("value IS NOT NULL").select("seq", "key", "value")
+    path = run_folder(spark, "split_by_parity", run_id)
+    tag_parity(r, "value").write.partitionBy("tag").parquet(path)
+    return spark.read.schema(TAGGED).parquet(path)
 
 
 @job
@@ -63,41 +65,38 @@ def nested_country_code(spark: SparkSession, data_dir: str, default: str = DEFAU
     return u.select("id", path_or_default(path, default).alias("code"), path_present(path).alias("has_path"))
 
 
-@job
-def readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = read_table(spark, data_dir, "readings")
-    return r.select(F.lit("readings").alias("origin"), "seq", "key", F.col("event_ms").alias("ms"))
+def readings_feed(readings: DataFrame) -> DataFrame:
+    return readings.select(F.lit("readings").alias("origin"), "seq", "key", F.col("event_ms").alias("ms"))
 
 
-@job
-def key_lines_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    k = read_table(spark, data_dir, "key_lines")
+def key_lines_feed(key_lines: DataFrame) -> DataFrame:
     p = parse_key_millis("line")
-    return k.select(F.lit("key_lines").alias("origin"), "seq", p["key"].alias("key"), p["ms"].alias("ms"))
+    return key_lines.select(F.lit("key_lines").alias("origin"), "seq", p["key"].alias("key"), p["ms"].alias("ms"))
 
 
 @job
-def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both keyed time feeds merged, every row and duplicate kept."""
-    return union_all(readings_feed(spark, data_dir), key_lines_feed(spark, data_dir))
+def union_feeds(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Both keyed time feeds read as streams and merged, every row and duplicate kept."""
+    both = union_all(readings_feed(stream_table(spark, data_dir, "readings")), key_lines_feed(stream_table(spark, data_dir, "key_lines")))
+    return stream_to_table(spark, both, "union_feeds", run_id)
 
 
 @job
-def connect_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and page edits mapped to one (origin, name, amount) type and merged."""
-    r = read_table(spark, data_dir, "readings")
-    e = read_table(spark, data_dir, "edit_events")
-    return connect(r, e,
+def connect_two_streams(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Streams of readings and page edits mapped to one (origin, name, amount) type and merged."""
+    both = connect(stream_table(spark, data_dir, "readings"), stream_table(spark, data_dir, "edit_events"),
                    lambda a: a.select(F.lit("readings").alias("origin"), F.col("key").alias("name"),
                                       F.col("value").cast("bigint").alias("amount")),
                    lambda b: b.select(F.lit("edits").alias("origin"), F.col("user").alias("name"),
                                       F.col("byte_diff").cast("bigint").alias("amount")))
+    return stream_to_table(spark, both, "connect_two_streams", run_id)
 
 
 @job
 def custom_partition_union(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Union of both feeds, each row placed in partition (first character code mod n)."""
-    feeds = union_all(readings_feed(spark, data_dir), key_lines_feed(spark, data_dir)).where("key IS NOT NULL")
+    feeds = union_all(readings_feed(read_table(spark, data_dir, "readings")),
+                      key_lines_feed(read_table(spark, data_dir, "key_lines"))).where("key IS NOT NULL")
     placed = by_rule(feeds.select("origin", "seq", "key"), n, first_char_rule("key", n))
     return placed
 

@@ -213,3 +213,13 @@ SELECT key, seq, CAST(coalesce(sum(value) OVER (PARTITION BY key ORDER BY seq, c
        AS running_total
 FROM r
 """
+
+
+@job
+def running_count_global_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                                batches: int = 4) -> DataFrame:
+    """Streaming position of each reading in the whole stream, carried across batches and restarts."""
+    folder = run_folder(spark, "running_count_global", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    counted_batches(_feed(spark, folder).select("seq", F.lit("").alias("key")), folder)
+    return counted_output(spark, folder).select("seq", "total_count")

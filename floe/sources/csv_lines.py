@@ -22,6 +22,12 @@ def parse_csv_lines(lines: DataFrame, file_col: str = "file", line_no_col: str =
                        p["name"].alias("name"), p["address"].alias("address"))
 
 
+def unfit_csv_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ``parse_csv_lines`` cannot read, as they are: ``file, line_no, value``."""
+    body = lines.where("line_no != 1 AND value != ''")
+    return body.where(~parse_csv_line("value")["ok"]).select("file", "line_no", "value")
+
+
 def split_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows that fit, quarantined rows)."""
     return parsed.where("ok"), parsed.where("NOT ok")

@@ -6,7 +6,7 @@ distributed prefix scan of ``floe.operators.ordered``, then shifted by the total
 carried from the batches before it.  The carry is a small versioned table: batch
 ``n`` reads version ``n - 1`` and writes version ``n``, and it overwrites its own
 output folder, so a retried batch replaces itself and a restarted job continues
-from the last committed batch.
+from the last committed batch.  A missing version fails the job.
 """
 
 from __future__ import annotations
@@ -18,12 +18,6 @@ from floe.operators.ordered import collapse_copies, running_counts
 from floe.streaming.runner import run_batches
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None, trigger_seconds: int | None = None):
     """Run ``stream`` (seq, key) and write per-row key and stream-wide counts per batch.
 
@@ -37,7 +31,7 @@ def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None
         s = batch.sparkSession
         prev_totals = f"{folder}/carry/totals/v={batch_id - 1}"
         prev_keys = f"{folder}/carry/keys/v={batch_id - 1}"
-        if batch_id > 0 and _exists(s, prev_totals):
+        if batch_id > 0:
             t = s.read.parquet(prev_totals).first()
             read_before, counted_before = int(t["num_lines"]), int(t["counted"])
             keys_before = s.read.parquet(prev_keys)

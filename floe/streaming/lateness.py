@@ -20,7 +20,6 @@ from floe.functions.arithmetic import floor_to
 from floe.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, classify_lateness, copies_with_status, \
     expand_with_status, first_trigger_seq
 from floe.operators.ordered import collapse_copies, plan_buckets, prefix_aggregate
-from floe.streaming.carry import _exists
 from floe.streaming.runner import run_batches
 
 WINDOW_STATE = ("key string, window_start_ms bigint, window_end_ms bigint, n_on bigint, on_total bigint, "
@@ -102,7 +101,7 @@ def late_window_firings(stream: DataFrame, folder: str, delay_ms: int = 10_000,
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prev = f"{folder}/carry/v={batch_id - 1}"
-        if batch_id > 0 and _exists(s, f"{prev}/max"):
+        if batch_id > 0:
             prev_max = s.read.parquet(f"{prev}/max").first()[0]
             windows_before = s.read.schema(WINDOW_STATE).parquet(f"{prev}/windows")
         else:
@@ -165,7 +164,7 @@ def window_passthrough_stream(stream: DataFrame, folder: str, window_ms: int = 6
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prev = f"{folder}/carry/v={batch_id - 1}"
-        if batch_id > 0 and _exists(s, f"{prev}/max"):
+        if batch_id > 0:
             prev_max = s.read.parquet(f"{prev}/max").first()[0]
             held = s.read.schema(HELD).parquet(f"{prev}/held")
         else:

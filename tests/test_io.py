@@ -46,8 +46,8 @@ def test_word_count_to_text_law(spark, data_root):
 
 
 def test_csv_quarantine(spark):
-    lines = spark.createDataFrame([("f", 1, "id,name,address"), ("f", 2, "1,simon,wuhan"), ("f", 3, ""),
-                                   ("f", 4, "x,eric,beijing"), ("g", 1, "ID, Name, Address"), ("g", 2, "3,derek,sh")],
+    lines = spark.createDataFrame([("f", 1, "id,name,address"), ("f", 2, "1,mira,oslo"), ("f", 3, ""),
+                                   ("f", 4, "x,tarek,lima"), ("g", 1, "ID, Name, Address"), ("g", 2, "3,ines,bern")],
                                   "file string, line_no int, value string")
     good, bad = split_quarantine(parse_csv_lines(lines))
     assert sorted((r["file"], r["line_no"], r["id"]) for r in good.collect()) == [("f", 2, 1), ("g", 2, 3)]
@@ -102,5 +102,5 @@ def test_view_roundtrip_and_text_sources(spark):
     assert back.schema == target and back.count() == 3
     path = run_folder(spark, "test_text_source") + "/t"
     # Made-up CSV-shaped lines, read as plain text with the header kept.
-    write_text_replacing(spark.createDataFrame([("name,age,addr",), ("Eric,15,Wuhan",)], "line string"), "line", path)
-    assert sorted(r[0] for r in read_text_lines(spark, path).collect()) == ["Eric,15,Wuhan", "name,age,addr"]
+    write_text_replacing(spark.createDataFrame([("name,age,addr",), ("Mira,15,Oslo",)], "line string"), "line", path)
+    assert sorted(r[0] for r in read_text_lines(spark, path).collect()) == ["Mira,15,Oslo", "name,age,addr"]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floe.plans import reports
-from tests.helpers import assert_same
+from helpers import assert_same
 
 TABLES = ("edit_events", "readings")
 
