@@ -3,7 +3,8 @@
 Equal texts are one node of the graph, however many rows hold them.  In a bucket of texts
 with an equal band a few pivots are compared with all members, not all members with each
 other, so candidates grow with the number of texts and not with its square.  Rounds with
-new pivots go on, in buckets that still hold several classes, until one finds no link.
+new pivots go on, in buckets that still hold several classes and in finer ones of texts that
+agree in two bands, until one finds no link.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 ROWS = 6
-PIVOTS = 2
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -88,20 +88,38 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
     return with_texts.mapInArrow(run, "a binary, b binary")
 
 
+def _labelled(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Adds ``label``, the class of each ``key``; a text without a link is its own class."""
+    if labels is None:
+        return texts.withColumn("label", F.col("key"))
+    return texts.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+
+
+def _finer_buckets(signatures: DataFrame, step: int) -> DataFrame:
+    """Buckets of texts that agree in two bands, ``step`` apart: fewer texts, and more alike ones."""
+    both = F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + step) % F.size("bands"))))
+    return signatures.select("key", F.explode(both).alias("band"))
+
+
 def _pairs(members: DataFrame, seed: int) -> DataFrame:
     """Pairs of a pivot and a member of another class, from buckets that hold several classes.
 
-    All buckets order texts alike, so a group of near copies has the same few pivots in
-    every band, and its pairs are not multiplied by the number of bands.
+    The first pivot comes from the bucket's largest class and meets all members outside it,
+    the second from any other class and meets the rest of these.  So no pivot is compared
+    with a large class, and a text meets other members of that class in every band it shares
+    with them.  In the first round, where each text is a class, all buckets order texts alike:
+    a group of near copies then has the same few pivots in every band.
     """
-    def pivot(i: int) -> Column:
-        return F.min(F.struct(F.xxhash64("key", F.lit(seed * PIVOTS + i)), "key", "label"))
-
-    pivots = (members.groupBy("band").agg(F.array(*[pivot(i) for i in range(PIVOTS)]).alias("pivots"),
-                                          (F.min("label") != F.max("label")).alias("mixed"))
-              .where("mixed").select("band", F.explode(F.array_distinct("pivots")).alias("pivot")))
-    return (members.join(pivots, "band").where(F.col("label") != F.col("pivot.label"))
-            .select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b")).distinct())
+    order = F.xxhash64("key", F.lit(seed), *(["band"] if seed else []))
+    classes = (members.groupBy("band", "label").agg(F.count("*").alias("size"), F.min(F.struct(order, "key"))["key"].alias("key"))
+               .withColumn("draw", F.xxhash64("label", F.lit(seed))))
+    pivots = (classes.groupBy("band").agg(F.max(F.struct("size", "draw", "label", "key")).alias("main"),
+                                          F.min(F.struct("draw", "label", "key")).alias("other"), F.count("*").alias("n"))
+              .where("n > 1").select("band", "main", "other"))
+    outside = members.join(pivots, "band").where(F.col("label") != F.col("main.label"))
+    second = F.when((F.col("other.label") != F.col("main.label")) & (F.col("other.label") != F.col("label")), F.col("other.key"))
+    return (outside.select("key", F.explode(F.array_compact(F.array("main.key", second))).alias("pivot"))
+            .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
 
 
 def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -117,31 +135,33 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text).alias("text")).withColumn("key", text_key(F.col("text")))
     signed = stage(_with_bands(rows, words, band_count(similarity, ROWS, recall), ROWS), "bands")
-    bands = signed.groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
+    signatures = signed.groupBy("key").agg(F.first("bands").alias("bands"))
+    bands = signatures.select("key", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     members = stage(bands.join(shared, "band"), "buckets")
     wanted = members.select("key").distinct()
     texts = stage(rows.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
 
-    links, labels, seed = None, members.select(F.col("key").alias("node"), F.col("key").alias("label")).distinct(), 0
+    links = stage(_similar(_pairs(_labelled(members, None), 0), texts, words, similarity), "similar")
+    labels, seed = components(links), 1
+    current = _labelled(members, labels)
+    several = current.groupBy("band").agg((F.min("label") != F.max("label")).alias("several")).where("several").select("band")
+    members = stage(current.join(several, "band", "left_semi").select("key", "band"), "open_buckets")
+    signatures = stage(signatures.join(members.select("key").distinct(), "key", "left_semi"), "open_bands")
     while True:
-        current = members.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+        current = _labelled(members.unionByName(_finer_buckets(signatures, seed)), labels)
         found = stage(_similar(_pairs(current, seed), texts, words, similarity), "similar")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         labels, seed = components(links), seed + 1
 
     copies = signed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-    if links is None:
-        nodes = copies.select("key", F.col("key").alias("class_key"), F.col("least").alias("class_id"), "n", F.lit(0).cast("long").alias("n_links"))
-    else:
-        degree = (links.distinct().select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links")))
-        labelled = (copies.join(labels.withColumnRenamed("node", "key"), "key", "left").join(degree, "key", "left")
-                    .withColumn("label", F.coalesce("label", "key")))
-        classes = labelled.groupBy("label").agg(F.min("least").alias("class_id"))
-        nodes = labelled.join(classes, "label").select("key", F.col("label").alias("class_key"), "class_id", "n",
-                                                          F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    degree = links.distinct().select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
+    labelled = _labelled(copies, labels).join(degree, "key", "left")
+    classes = labelled.groupBy("label").agg(F.min("least").alias("class_id"))
+    nodes = labelled.join(classes, "label").select("key", F.col("label").alias("class_key"), "class_id", "n",
+                                                   F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return signed.select("key", "id").join(nodes, "key").select("id", "key", "class_key", "class_id", (F.col("n") - 1).alias("n_copies"), "n_links")
 
 
