@@ -127,17 +127,27 @@ def window_passthrough(spark: SparkSession, data_dir: str, window_ms: int = 60_0
 def watermark_window_report(spark: SparkSession, data_dir: str, window_ms: int = 3_000,
                             delay_ms: int = DELAY_MS) -> DataFrame:
     """Parsed key,millis lines in 3 s event-time windows behind a 10 s watermark, with the text report."""
-    k = read_table(spark, data_dir, "key_lines")
+    lines = read_table(spark, data_dir, "key_lines")
+    return _with_report(_window_counts(_parsed_lines(lines), window_ms, delay_ms))
+
+
+def _parsed_lines(lines: DataFrame) -> DataFrame:
     p = parse_key_millis("line")
-    parsed = k.select("seq", p["key"].alias("key"), p["ms"].alias("ms"))
+    return lines.select("seq", p["key"].alias("key"), p["ms"].alias("ms"))
+
+
+def _window_counts(parsed: DataFrame, window_ms: int, delay_ms: int, carry_max: int | None = None) -> DataFrame:
+    """Count and time bounds of the on-time rows of each key and window."""
     c = classify_lateness(collapse_copies(parsed, ["seq"]), "seq", "ms", window_ms, delay_ms, 0,
-                          buckets=plan_buckets(k, "seq"))
-    kept = copies_with_status(c, ON_TIME)
-    c = c.withColumn("_kept", kept).where("_kept > 0")
-    out = c.groupBy("key", "window_start_ms", "window_end_ms").agg(
+                          buckets=plan_buckets(parsed, "seq"), carry_max=carry_max)
+    c = c.withColumn("_kept", copies_with_status(c, ON_TIME)).where("_kept > 0")
+    return c.groupBy("key", "window_start_ms", "window_end_ms").agg(
         F.sum("_kept").cast("bigint").alias("count"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
-    return out.withColumn("report", window_report("key", "count", "first_ms", "last_ms", "window_start_ms",
-                                                  "window_end_ms"))
+
+
+def _with_report(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("report", window_report("key", "count", "first_ms", "last_ms", "window_start_ms",
+                                                     "window_end_ms"))
 
 
 @job
@@ -150,8 +160,11 @@ def time_record_buckets(spark: SparkSession, data_dir: str) -> Buckets:
 @job
 def decoded_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """time_messages with one row per (topic, partition, offset), decoded."""
-    m = read_table(spark, data_dir, "time_messages")
-    one = m.groupBy("topic", "partition", "offset").agg(F.any_value("value").alias("value"),
+    return _decoded(read_table(spark, data_dir, "time_messages"))
+
+
+def _decoded(messages: DataFrame) -> DataFrame:
+    one = messages.groupBy("topic", "partition", "offset").agg(F.any_value("value").alias("value"),
                                                          F.any_value("timestamp").alias("timestamp"))
     d = decode_time_message("value")
     return one.select("topic", "partition", "offset", "timestamp", d["id"].alias("id"), d["time"].alias("time"),
@@ -171,14 +184,17 @@ def watermark_punctuated(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_json_to_dated_rows(spark: SparkSession, data_dir: str, window_ms: int = 60_000,
                              zone: str = FOLDER_ZONE) -> tuple[DataFrame, DataFrame]:
     """(kept rows with their date folder, quarantined records) of the JSON-to-Parquet ingestion."""
-    d = decoded_time_records(spark, data_dir)
-    quarantined = d.where("bad OR id IS NULL").select("topic", "partition", "offset", "id", "time", "bad")
-    good = d.where("NOT bad AND id IS NOT NULL")
-    c = classify_lateness(good, "ts_us", "time", window_ms, 0, 0, buckets=time_record_buckets(spark, data_dir),
-                          tiebreak=["partition", "offset"])
-    kept = c.where(F.col("status") == ON_TIME)
+    return _dated_rows(decoded_time_records(spark, data_dir), time_record_buckets(spark, data_dir), window_ms, zone)
+
+
+def _dated_rows(decoded: DataFrame, buckets: Buckets, window_ms: int, zone: str,
+                carry_max: int | None = None) -> tuple[DataFrame, DataFrame]:
+    quarantined = decoded.where("bad OR id IS NULL").select("topic", "partition", "offset", "id", "time", "bad")
+    good = decoded.where("NOT bad AND id IS NOT NULL")
+    c = classify_lateness(good, "ts_us", "time", window_ms, 0, 0, buckets=buckets, tiebreak=["partition", "offset"],
+                          carry_max=carry_max)
     dt = format_date_in_zone(F.timestamp_millis("time"), zone)
-    return kept.select("id", "time", dt.alias("dt")), quarantined
+    return c.where(F.col("status") == ON_TIME).select("partition", "offset", "id", "time", "wm", dt.alias("dt")), quarantined
 
 
 @job
@@ -190,7 +206,7 @@ def topic_json_to_dated_parquet(spark: SparkSession, data_dir: str, run_id: str
     """
     kept, quarantined = topic_json_to_dated_rows(spark, data_dir)
     folder = run_folder(spark, "topic_json_to_dated_parquet", run_id)
-    write_dated_parquet(kept, f"{folder}/out")
+    write_dated_parquet(kept.select("id", "time", "dt"), f"{folder}/out")
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
     back = spark.read.schema("id string, time bigint, dt string").parquet(f"{folder}/out")
     return back.select("id", "time", "dt")
@@ -264,3 +280,76 @@ def window_passthrough_stream(spark: SparkSession, data_dir: str, run_id: str |
     stage_ordered_feed(read_table(spark, data_dir, "readings"), f"{folder}/feed", "seq", batches)
     run(read_feed(spark, f"{folder}/feed", SCHEMAS["readings"]), folder, window_ms)
     return released_rows(spark, folder)
+
+
+@job
+def watermark_window_report_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4,
+                                   window_ms: int = 3_000, delay_ms: int = DELAY_MS) -> DataFrame:
+    """The 3 s window report over a stream of lines; each batch adds partial counts, folded when read."""
+    from floe.sources.tables import SCHEMAS
+    from floe.streaming.feeds import read_feed, stage_ordered_feed
+    from floe.streaming.lateness import batches_with_greatest_time
+
+    folder = run_folder(spark, "watermark_window_report", run_id)
+    stage_ordered_feed(read_table(spark, data_dir, "key_lines"), f"{folder}/feed", "seq", batches)
+
+    def write(parsed: DataFrame, batch_id: int, greatest: int | None) -> None:
+        _window_counts(parsed, window_ms, delay_ms, greatest).write.mode("overwrite").parquet(f"{folder}/counts/batch_id={batch_id}")
+
+    batches_with_greatest_time(_parsed_lines(read_feed(spark, f"{folder}/feed", SCHEMAS["key_lines"])), folder, F.col("ms"), write)
+    parts = spark.read.schema("key string, window_start_ms bigint, window_end_ms bigint, count bigint, first_ms bigint, "
+                              "last_ms bigint").parquet(f"{folder}/counts")
+    return _with_report(parts.groupBy("key", "window_start_ms", "window_end_ms").agg(
+        F.sum("count").alias("count"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")))
+
+
+@job
+def topic_json_to_dated_parquet_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4,
+                                       window_ms: int = 60_000, zone: str = FOLDER_ZONE) -> DataFrame:
+    """The JSON ingestion over a stream of topic records, which a stopped run resumes.
+
+    Every batch writes its on-time rows in ``dt=yyyy-MM-dd`` folders and its unreadable
+    records to ``quarantine``; returns the rows read back.
+    """
+    from floe.sources.tables import SCHEMAS
+    from floe.streaming.feeds import read_feed, stage_ordered_feed
+    from floe.streaming.lateness import batches_with_greatest_time
+
+    folder = run_folder(spark, "topic_json_to_dated_parquet_stream", run_id)
+    produced = F.unix_micros("timestamp").alias("ts_us")
+    stage_ordered_feed(read_table(spark, data_dir, "time_messages").select("*", produced), f"{folder}/feed", "ts_us", batches)
+
+    def write(records: DataFrame, batch_id: int, greatest: int | None) -> None:
+        decoded = _decoded(records)
+        kept, quarantined = _dated_rows(decoded, plan_buckets(decoded, "ts_us"), window_ms, zone, greatest)
+        write_dated_parquet(kept, f"{folder}/out/batch_id={batch_id}")
+        quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+
+    message = decode_time_message("value")
+    time = F.when(~message["bad"] & message["id"].isNotNull(), message["time"])
+    batches_with_greatest_time(read_feed(spark, f"{folder}/feed", SCHEMAS["time_messages"]), folder, time, write)
+    return spark.read.schema("partition int, offset bigint, id string, time bigint, wm bigint, batch_id int, dt string") \
+        .parquet(f"{folder}/out").drop("batch_id")
+
+
+@job
+def topic_json_streamed_to_dates(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """What the streamed JSON ingestion wrote: id, time and date of every kept message."""
+    return topic_json_to_dated_parquet_stream(spark, data_dir, run_id).select("id", "time", "dt")
+
+
+@job
+def topic_json_stream_compared(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The streamed JSON ingestion, compared with the same work in one batch.
+
+    Rows that only one of the two wrote go to the run folder's ``difference``, which is
+    empty as long as cutting the feed into batches changes nothing.
+    """
+    folder = run_folder(spark, "topic_json_to_dated_parquet_stream", run_id)
+    streamed = topic_json_to_dated_parquet_stream(spark, data_dir, folder.rsplit("/", 1)[1])
+    whole, _ = topic_json_to_dated_rows(spark, data_dir)
+    columns = ["partition", "offset", "id", "time", "wm", "dt"]
+    one, other = streamed.select(columns), whole.select(columns)
+    (one.exceptAll(other).withColumn("only_in", F.lit("stream")).unionByName(other.exceptAll(one).withColumn("only_in", F.lit("batch")))
+     .write.mode("overwrite").parquet(f"{folder}/difference"))
+    return one

@@ -13,7 +13,9 @@ drained, windows that never saw their watermark fire once with no trigger row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floe.functions.arithmetic import floor_to
@@ -149,6 +151,27 @@ def _last_version(spark: SparkSession, folder: str):
     return max(vs) if vs else None
 
 
+def batches_with_greatest_time(stream: DataFrame, folder: str, time: Column, write: Callable[[DataFrame, int, int | None], None]):
+    """Drain ``stream`` through ``write(batch, batch_id, greatest)`` into ``folder``.
+
+    ``greatest`` is the greatest ``time`` (epoch milliseconds) of all earlier batches, None
+    before the first; it is carried in ``folder/carry``, so a restart continues from it.
+    ``write`` must overwrite what an earlier try of the same batch left.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        before = s.read.parquet(f"{folder}/carry/v={batch_id - 1}/max").first()[0] if batch_id > 0 else None
+        batch = batch.persist()
+        write(batch, batch_id, before)
+        times = [t for t in (before, batch.agg(F.max(time)).first()[0]) if t is not None]
+        s.createDataFrame([(max(times, default=None),)], "max_ms bigint").write.mode("overwrite") \
+            .parquet(f"{folder}/carry/v={batch_id}/max")
+        batch.unpersist()
+
+    return run_batches(stream, folder, handle)
+
+
 HELD = "seq bigint, key string, event_ms bigint, value int, window_end_ms bigint"
 
 
