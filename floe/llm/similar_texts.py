@@ -1,10 +1,9 @@
 """Similarity join on word n-grams: MinHash bands propose pairs, full n-gram sets decide.
 
-Equal texts are one node of the graph, however many rows hold them.  In a bucket of texts
-with an equal band a few pivots are compared with all members, not all members with each
-other, so candidates grow with the number of texts and not with its square.  Rounds with
-new pivots go on, in buckets that still hold several classes and in finer ones of texts that
-agree in two bands, until one finds no link.
+Equal texts are one node of the graph, however many rows hold them.  Texts with an equal band
+are a bucket, and every pair in a bucket is compared.  Large buckets are cut into parts, and
+each task compares one part with another by a product of matrices.  It returns a row for each
+text, with its number of links and a text of its class, so pairs never become rows.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 ROWS = 6
+# A part of a bucket holds about so many texts and bytes at most.
+PART_TEXTS, PART_BYTES = 1024, 8 << 20
+COLUMNS = 4096
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -68,58 +70,93 @@ def _with_bands(texts: DataFrame, words: int, bands: int, rows: int) -> DataFram
     return texts.select("key", "id", "text").mapInArrow(run, f"key binary, id {texts.schema['id'].dataType.simpleString()}, bands array<long>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full n-gram sets reach ``similarity``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                part = batch.slice(start, 64)
-                x, xs = gram_hashes(*word_hashes(part.column("x").cast(pa.string())), words)
-                y, ys = gram_hashes(*word_hashes(part.column("y").cast(pa.string())), words)
-                keep = []
-                for i in range(part.num_rows):
-                    one, other = np.unique(x[xs[i]:xs[i + 1]]), np.unique(y[ys[i]:ys[i + 1]])
-                    both = len(np.intersect1d(one, other, assume_unique=True))
-                    keep.append(both >= similarity * (len(one) + len(other) - both) - 1e-9)
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _shared(values: np.ndarray, owner: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different values each owner has, and how many each of ``one`` has in common with each of ``other``."""
+    n = int(max(one.max(), other.max())) + 1
+    kinds, kind = np.unique(values, return_inverse=True)
+    owner, kind = np.divmod(np.unique(owner * max(len(kinds), 1) + kind), max(len(kinds), 1))
+    sizes = np.bincount(owner, minlength=n)
+    several = np.bincount(kind, minlength=len(kinds)) > 1
+    owner, kind = owner[several[kind]], (np.cumsum(several) - 1)[kind[several[kind]]]
+    order = np.argsort(kind, kind="stable")
+    owner, kind = owner[order], kind[order]
+    both = np.zeros((len(one), len(other)))
+    for start in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(kind, [start, start + COLUMNS])
+        has = np.zeros((n, int(kind[b - 1]) - start + 1), np.float32)
+        has[owner[a:b], kind[a:b] - start] = 1
+        both += has[one] @ has[other].T
+    return sizes, both
+
+
+def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column the least row that links lead to; a column without a link gets the number of rows."""
+    n = len(linked)
+    rows = np.arange(n)
+    while True:
+        columns = np.where(linked, rows[:, None], n).min(axis=0)
+        least = np.minimum(rows, np.where(linked, columns, n).min(axis=1))
+        if (least == rows).all():
+            return rows, columns
+        rows = least
 
-    with_texts = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a")
-                  .join(texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y"))
-    return with_texts.mapInArrow(run, "a binary, b binary")
 
+def _compared(blocks: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``key``, ``root`` and ``n_links`` for every text of a block that has links there.
 
-def _labelled(texts: DataFrame, labels: DataFrame | None) -> DataFrame:
+    A block is the texts of two parts, ``low`` and ``high``, of the bucket ``band``.  Texts are
+    linked if their full n-gram sets reach ``similarity``.  A link counts only in the first of
+    the buckets that its two texts share.
+    """
+    def run(block: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        band, low, high = (x.as_py() for x in block)
+        part = table["part"].to_numpy()
+        one, other = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        key = table["key"].combine_chunks()
+        if not len(one) or not len(other) or len(part) < 2:
+            return pa.table([key[:0], key[:0], pa.array([], pa.int64())], names=["key", "root", "n_links"])
+        grams, at = gram_hashes(*word_hashes(table["text"].combine_chunks().cast(pa.string())), words)
+        sizes, both = _shared(grams, np.repeat(np.arange(len(part)), np.diff(at)), one, other)
+        linked = both >= similarity * (sizes[one][:, None] + sizes[other] - both) - 1e-9
+        bands = table["bands"].combine_chunks()
+        values, owner = bands.flatten().to_numpy(), np.repeat(np.arange(len(part)), bands.value_lengths().to_numpy())
+        linked &= _shared(values[values < band], owner[values < band], one, other)[1] == 0
+        if low == high:
+            np.fill_diagonal(linked, False)
+            member, n = one, linked.sum(axis=1)
+            # A text is both a row and a column here, which joins the two.
+            np.fill_diagonal(linked, True)
+            root = _roots(linked)[0]
+        else:
+            member, n = np.concatenate([one, other]), np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
+            root = np.concatenate(_roots(linked))
+        member, root, n = member[n > 0], root[n > 0], n[n > 0]
+        return pa.table([key.take(pa.array(member)), key.take(pa.array(one[root])), pa.array(n.astype(np.int64))], names=["key", "root", "n_links"])
+
+    return blocks.groupBy("band", "low", "high").applyInArrow(run, "key binary, root binary, n_links long")
+
+
+def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every text of a bucket, once for each part of the bucket that its own part is compared with."""
+    parts = (members.join(texts.select("key", F.octet_length("text").alias("size")), "key").groupBy("band")
+             .agg(F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("size") / PART_BYTES))).alias("parts")))
+    placed = members.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("key"), F.greatest("parts", F.lit(1))))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("parts", F.lit(1)) - 1)).alias("with")
+    return (placed.select("band", "key", "part", others)
+            .select("band", "key", "part", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
+            .join(texts, "key"))
+
+
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds ``label``, the class of each ``key``; a text without a link is its own class."""
-    if labels is None:
-        return texts.withColumn("label", F.col("key"))
     return texts.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
 
 
-def _finer_buckets(signatures: DataFrame, step: int) -> DataFrame:
-    """Buckets of texts that agree in two bands, ``step`` apart: fewer texts, and more alike ones."""
-    both = F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + step) % F.size("bands"))))
-    return signatures.select("key", F.explode(both).alias("band"))
-
-
-def _pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs of a pivot and a member of another class, from buckets that hold several classes.
-
-    The first pivot comes from the bucket's largest class and meets all members outside it,
-    the second from any other class and meets the rest of these.  So no pivot is compared
-    with a large class, and a text meets other members of that class in every band it shares
-    with them.  In the first round, where each text is a class, all buckets order texts alike:
-    a group of near copies then has the same few pivots in every band.
-    """
-    order = F.xxhash64("key", F.lit(seed), *(["band"] if seed else []))
-    classes = (members.groupBy("band", "label").agg(F.count("*").alias("size"), F.min(F.struct(order, "key"))["key"].alias("key"))
-               .withColumn("draw", F.xxhash64("label", F.lit(seed))))
-    pivots = (classes.groupBy("band").agg(F.max(F.struct("size", "draw", "label", "key")).alias("main"),
-                                          F.min(F.struct("draw", "label", "key")).alias("other"), F.count("*").alias("n"))
-              .where("n > 1").select("band", "main", "other"))
-    outside = members.join(pivots, "band").where(F.col("label") != F.col("main.label"))
-    second = F.when((F.col("other.label") != F.col("main.label")) & (F.col("other.label") != F.col("label")), F.col("other.key"))
-    return (outside.select("key", F.explode(F.array_compact(F.array("main.key", second))).alias("pivot"))
-            .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
+def _buckets(bands: DataFrame) -> DataFrame:
+    """The texts, two or more, that share a ``band``; of several buckets with the same texts only one stays."""
+    same = [F.bit_xor(F.xxhash64("key", F.lit(seed))).alias(f"texts_{seed}") for seed in (1, 2)]
+    several = bands.groupBy("band").agg(F.count("*").alias("n"), *same).where("n > 1")
+    return bands.join(several.groupBy("n", "texts_1", "texts_2").agg(F.min("band").alias("band")).select("band"), "band")
 
 
 def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -130,34 +167,19 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     similarity; a shorter text is one n-gram.  A class is a set of texts joined by links and
     ``class_id`` its least document id (null only if all its ids are); ``class_key`` also tells
     classes apart whose rows repeat an id.  ``n_copies`` counts
-    the other rows with the same text, ``n_links`` the different texts found similar to it by
-    direct comparison.  A null text counts as empty, and empty texts are copies of each other.
+    the other rows with the same text, ``n_links`` the different texts similar to it.  A null text counts as empty, and empty texts are copies of each other.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text).alias("text")).withColumn("key", text_key(F.col("text")))
     signed = stage(_with_bands(rows, words, band_count(similarity, ROWS, recall), ROWS), "bands")
-    signatures = signed.groupBy("key").agg(F.first("bands").alias("bands"))
-    bands = signatures.select("key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    members = stage(bands.join(shared, "band"), "buckets")
-    wanted = members.select("key").distinct()
-    texts = stage(rows.select("key", "text").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
-
-    links = stage(_similar(_pairs(_labelled(members, None), 0), texts, words, similarity), "similar")
-    labels, seed = components(links), 1
-    current = _labelled(members, labels)
-    several = current.groupBy("band").agg((F.min("label") != F.max("label")).alias("several")).where("several").select("band")
-    members = stage(current.join(several, "band", "left_semi").select("key", "band"), "open_buckets")
-    signatures = stage(signatures.join(members.select("key").distinct(), "key", "left_semi"), "open_bands")
-    while True:
-        current = _labelled(members.unionByName(_finer_buckets(signatures, seed)), labels)
-        found = stage(_similar(_pairs(current, seed), texts, words, similarity), "similar")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        labels, seed = components(links), seed + 1
+    bands = signed.groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
+    members = stage(_buckets(bands), "buckets")
+    wanted = members.groupBy("key").agg(F.collect_list("band").alias("bands"))
+    texts = stage(rows.select("key", "text").join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]).join(wanted, "key"), "texts")
+    similar = stage(_compared(_blocks(members, texts), words, similarity), "similar")
+    labels = components(similar.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b")))
 
     copies = signed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-    degree = links.distinct().select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
+    degree = similar.groupBy("key").agg(F.sum("n_links").alias("n_links"))
     labelled = _labelled(copies, labels).join(degree, "key", "left")
     classes = labelled.groupBy("label").agg(F.min("least").alias("class_id"))
     nodes = labelled.join(classes, "label").select("key", F.col("label").alias("class_key"), "class_id", "n",

@@ -51,6 +51,25 @@ def test_classes_equal_all_pairs(spark):
     assert sorted((x.id, x.class_id) for x in got) == plain_classes(rows)
 
 
+def near_copies(r, n):
+    base = [f"w{i}" for i in range(120)]
+    for _ in range(n):
+        copy = list(base)
+        for _ in range(r.randrange(1, 4)):
+            copy[r.randrange(len(copy))] = f"x{r.randrange(10 ** 6)}"
+        yield " ".join(copy)
+
+
+def test_links_count_every_similar_text(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "PART_TEXTS", 20)
+    texts = [*near_copies(random.Random(3), 70), "alone in its class"]
+    sets = [grams(t) for t in texts]
+    expected = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate([*texts, texts[0]])], SCHEMA)
+    got = {x.id: x.n_links for x in similar_texts.similar_text_classes(docs, recall=1 - 1e-12).collect()}
+    assert got == expected | {len(texts): expected[0]} and max(expected.values()) > 20
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(2, text), (2, text), (3, text + " more"), (4, "other words"), (None, "no id"), (None, "no id"), (None, "also none"), (4, "again")]
