@@ -70,6 +70,17 @@ def test_links_count_every_similar_text(spark, monkeypatch):
     assert got == expected | {len(texts): expected[0]} and max(expected.values()) > 20
 
 
+def test_dissimilar_texts_with_a_common_passage_hide_no_pair(spark):
+    passage = " ".join(f"p{i}" for i in range(200))
+    rows = []
+    for i in range(900):
+        # Three more words in common lift a pair from a similarity of 0.78 to 0.81.
+        start = " ".join(f"s{i // 2 if i < 60 else i}_{k}" for k in range(3))
+        rows.append((i, f"{passage} {start} " + " ".join(f"t{i}_{k}" for k in range(24))))
+    got = similar_texts.similar_text_classes(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)).collect()
+    assert sorted((x.id, x.class_id) for x in got) == [(i, i - i % 2 if i < 60 else i) for i, _ in rows]
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(2, text), (2, text), (3, text + " more"), (4, "other words"), (None, "no id"), (None, "no id"), (None, "also none"), (4, "again")]
