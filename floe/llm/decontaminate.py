@@ -2,7 +2,8 @@
 
 A passage of m bytes that occurs with at most e edits shares at least m - q + 1 - q e of its
 q-grams with the text there, all within a band of e + 1 diagonals.  Regions that reach this
-count are aligned; all others cannot match.  The benchmark travels to the tasks in blocks
+count are aligned; all others cannot match.  Items too short for that are looked up as they
+are.  The benchmark travels to the tasks in blocks
 of bounded size, one pass over the documents for each block, and no text is shuffled.
 """
 
@@ -23,8 +24,10 @@ from floe.session import job
 Q = 8
 EDITS = 0.08
 SEGMENT = 160
+# Segments for quotes: any quote of 1.5 times this length holds a whole one.
+QUOTED = 100
 LEAST = 32
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 5 << 20
 FILTER_BITS = 24
 
 
@@ -55,9 +58,73 @@ def shared_grams(size: int) -> int:
     return size - Q + 1 - Q * edits_allowed(size)
 
 
+def _segments(size: int) -> list[tuple[int, int]]:
+    """Segments of 160 to 320 bytes side by side, and shorter ones that overlap by half."""
+    n = max(1, size // SEGMENT)
+    cuts = [size * i // n for i in range(n + 1)]
+    last = max(0, size - QUOTED)
+    return sorted({*zip(cuts, cuts[1:], strict=False), *((a, min(size, a + QUOTED)) for a in [*range(0, last, QUOTED // 2), last])})
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57))
+
+
+@dataclass(frozen=True)
+class ShortItems:
+    """Short items, looked up by their first ``width`` bytes: eight, or all of a shorter item."""
+
+    width: int
+    items: np.ndarray
+    sizes: np.ndarray
+    # Up to eight bytes from each of four offsets, which cover an item; rows are in order of the first.
+    offsets: np.ndarray
+    parts: np.ndarray
+    edges: np.ndarray
+    present: np.ndarray
+
+    @classmethod
+    def of(cls, width: int, rows: list[tuple[object, bytes]]) -> ShortItems:
+        sizes = np.array([len(t) for _, t in rows])
+        offsets = np.minimum(np.arange(4) * Q, np.maximum(sizes - Q, 0)[:, None])
+        parts = np.array([[int.from_bytes(t[a:a + Q], "little") for a in at] for (_, t), at in zip(rows, offsets.tolist(), strict=True)], np.uint64)
+        edges = np.array([_in_word(np.frombuffer(t, np.uint8)[[0, -1]]) for _, t in rows])
+        order = np.argsort(parts[:, 0], kind="stable")
+        items = np.empty(len(rows), object)
+        items[:] = [i for i, _ in rows]
+        present = np.zeros(1 << FILTER_BITS, bool)
+        present[_slot(parts[:, 0])] = True
+        return cls(width, items[order], sizes[order], offsets[order], parts[order], edges[order], present)
+
+    def find(self, data: np.ndarray, grams: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, object, int]]:
+        """(text, item, end) of the first place of every item in every text, not as a part of a longer word.
+
+        ``data`` is folded, and ``grams`` has an entry for each of its places.
+        """
+        mask = np.uint64((1 << 8 * self.width) - 1)
+        places = np.flatnonzero(self.present[_slot(grams & mask)])
+        head = grams[places] & mask
+        first = np.searchsorted(self.parts[:, 0], head, "left")
+        count = np.searchsorted(self.parts[:, 0], head, "right") - first
+        row = np.repeat(first - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+        place = np.repeat(places, count)
+        text = np.searchsorted(ends, place, "right") - 1
+        stop = place + self.sizes[row]
+        good = stop <= ends[text + 1]
+        for k in range(1, 4):
+            good[good] = (grams[place[good] + self.offsets[row[good], k]] & mask) == self.parts[row[good], k]
+        row, place, text, stop = row[good], place[good], text[good], stop[good]
+        word = _in_word(np.append(data, 0))
+        inside = (self.edges[row, 0] & (place > ends[text]) & word[place - 1]) | (self.edges[row, 1] & (stop < ends[text + 1]) & word[stop])
+        row, text, stop = row[~inside], text[~inside], stop[~inside]
+        _, at = np.unique(text * len(self.items) + row, return_index=True)
+        for i in at.tolist():
+            yield int(text[i]), self.items[row[i]], int(stop[i] - ends[text[i]])
+
+
 @dataclass(frozen=True)
 class Passages:
-    """Segments of benchmark items with an index of their q-grams."""
+    """Segments of benchmark items with an index of their q-grams, and the items too short for that."""
 
     items: np.ndarray
     texts: list[bytes]
@@ -65,17 +132,18 @@ class Passages:
     owner: np.ndarray
     offset: np.ndarray
     present: np.ndarray
+    short: list[ShortItems]
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Passages:
-        """Items are cut into segments of 160 to 320 bytes, so that a part of a long item is found too."""
-        items, texts = [], []
+        """Items are cut into segments, so that a part of an item is found too."""
+        items, texts, short = [], [], {}
         for item, text in rows:
             data = _folded(np.frombuffer((text or "").encode(), np.uint8)).tobytes()
-            n = max(1, len(data) // SEGMENT)
-            cuts = [len(data) * i // n for i in range(n + 1)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                if b - a >= LEAST:
+            if 0 < len(data) < LEAST:
+                short.setdefault(min(Q, len(data)), []).append((item, data))
+            elif data:
+                for a, b in _segments(len(data)):
                     items.append(item)
                     texts.append(data[a:b])
         all_grams = [_grams(np.frombuffer(t, np.uint8)) for t in texts]
@@ -85,7 +153,8 @@ class Passages:
         order = np.argsort(grams, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[_slot(grams)] = True
-        return cls(np.array(items, object), texts, grams[order], owner[order], offset[order], present)
+        return cls(np.array(items, object), texts, grams[order], owner[order], offset[order], present,
+                   [ShortItems.of(width, found) for width, found in sorted(short.items())])
 
 
 def alignment(passage: bytes, region: bytes, most: int) -> tuple[int, int] | None:
@@ -147,13 +216,23 @@ def find_passages(data: np.ndarray, ends: np.ndarray, passages: Passages) -> Ite
                 yield text, s, a + found[1] - int(ends[text]), found[0]
 
 
+def find_short(data: np.ndarray, ends: np.ndarray, passages: Passages) -> Iterator[tuple[int, object, int]]:
+    """(text, item, end) of every short item found in the texts that ``ends`` cuts ``data`` into."""
+    if passages.short and len(data):
+        data = _folded(data)
+        grams = _grams(np.concatenate([data, np.zeros(Q - 1, np.uint8)]))
+        for items in passages.short:
+            yield from items.find(data, grams, ends)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text",
                        item_col: str = "item_id", item_text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``row_id``, ``item``, ``n_segments``, ``edits`` (the fewest) and ``ends_at`` for every row and benchmark item found in it.
 
-    An item, or a segment of at least 160 bytes of a longer one, is found if it occurs with
-    edits of at most 8 % of its bytes; case and the kind of white space do not count.  Items
-    under 32 bytes prove nothing and are not searched for.  ``ends_at`` is a byte offset.  Null
+    An item, or a segment of at least 100 bytes of a longer one, is found if it occurs with
+    edits of at most 8 % of its bytes; case and the kind of white space do not count.  So every
+    exact quote of 150 bytes is found.  Items under 32 bytes must occur without edits, and not
+    within a longer word.  ``ends_at`` is a byte offset.  Null
     texts and items count as empty; repeated rows are reported for each row.
     """
     spark = docs.sparkSession
@@ -174,8 +253,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                     ids, texts = (c.slice(start, 128) for c in batch.columns)
                     raw = [t.encode() for t in texts.to_pylist()]
                     ends = np.cumsum([0, *map(len, raw)])
+                    data = np.frombuffer(b"".join(raw), np.uint8)
                     found: dict[tuple[int, object], dict[int, tuple[int, int]]] = {}
-                    for text_no, s, end, edits in find_passages(np.frombuffer(b"".join(raw), np.uint8), ends, passages):
+                    for text_no, item, end in find_short(data, ends, passages):
+                        found[text_no, item] = {-1: (0, end)}
+                    for text_no, s, end, edits in find_passages(data, ends, passages):
                         best = found.setdefault((text_no, passages.items[s]), {})
                         best[s] = min(best.get(s, (edits, end)), (edits, end))
                     if found:
