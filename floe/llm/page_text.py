@@ -27,6 +27,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
                    "time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript svg iframe object".split())
+# What can stand in a head; anything else ends one whose end tag was left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 # A new element of these kinds ends an open one of its own group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -62,7 +64,15 @@ class _Blocks(HTMLParser):
                                             f"stop:{text[-1] in '.!?:;'}", f"sign:{text[0] in '©®'}"]))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        """Close an open head, unless a template in it can hold anything."""
+        if self.hidden and not any(t == "template" for t, _ in self.open):
+            while any(t == "head" for t, _ in self.open):
+                self._close("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -90,6 +100,8 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             if any(tag == "a" for tag, _ in self.open[-4:]):

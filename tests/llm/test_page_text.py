@@ -27,6 +27,12 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in page_text.page_blocks(html)] == ["One two & 3", "four", "a", "b", "tail"]
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body class=a>", "", "<p>", "<a href=x>", "</head><body>", "<template><p>no</template><body>", "<head><body>"])
+def test_head_without_end_tag(start):
+    html = f"<html><head><meta charset=utf-8><title>Name</title><style>p{{}}</style>\n<script>var t;</script>{start}One<p>two</html>"
+    assert [b.text for b in page_text.page_blocks(html)] == ["One", "two"]
+
+
 def test_best_labels_beat_all_others():
     blocks = [page_text.Block("x", [f]) for f in "abcab"]
     model = page_text.ChainField({"a": 1.0, "b": -0.4, "c": -0.9}, [[0.3, -0.5], [-0.2, 0.4]])
