@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -32,7 +32,6 @@ IN_HEAD = frozenset("html head title base basefont bgsound link meta noframes no
 # A new element of these kinds ends an open one of its own group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-MAX_ANCESTORS = 24
 
 
 @dataclass
@@ -49,6 +48,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        # How many open elements give each mark, so that a block's features need no walk over its ancestors.
+        self.marks: Counter[str] = Counter()
         self.hidden = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -57,10 +58,9 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            marks = {m for tag, names in self.open[-MAX_ANCESTORS:] for m in (f"in:{tag}", *names) if tag not in INLINE}
             own = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "none")
             links = min(3, int(4 * self.linked / max(len(text), 1)))
-            self.blocks.append(Block(text, [*sorted(marks), f"own:{own}", f"links:{links}", f"size:{min(7, int(math.log2(len(text))))}",
+            self.blocks.append(Block(text, [*sorted(self.marks), f"own:{own}", f"links:{links}", f"size:{min(7, int(math.log2(len(text))))}",
                                             f"stop:{text[-1] in '.!?:;'}", f"sign:{text[0] in '©®'}"]))
         self.parts, self.linked = [], 0
 
@@ -82,13 +82,20 @@ class _Blocks(HTMLParser):
                 self._close(next(t for t, _ in reversed(self.open) if t in ends), {"ul", "ol", "table", "div", "article", "section"})
         if tag not in VOID:
             words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower()) if w}
-            self.open.append((tag, tuple(f"name:{w}" for w in words)))
+            marks = () if tag in INLINE else (f"in:{tag}", *(f"name:{w}" for w in words))
+            self.open.append((tag, marks))
+            for mark in marks:
+                self.marks[mark] += 1
             self.hidden += tag in HIDDEN
 
     def _close(self, tag: str, barrier: Iterable[str] = ()) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.hidden -= sum(t in HIDDEN for t, _ in self.open[i:])
+                for mark in (m for _, marks in self.open[i:] for m in marks):
+                    self.marks[mark] -= 1
+                    if not self.marks[mark]:
+                        del self.marks[mark]
                 del self.open[i:]
                 return
             if self.open[i][0] in barrier:

@@ -33,6 +33,12 @@ def test_head_without_end_tag(start):
     assert [b.text for b in page_text.page_blocks(html)] == ["One", "two"]
 
 
+def test_deep_blocks_keep_the_marks_of_all_ancestors():
+    html = "<nav class=menu><div>" + "<div><span>" * 40 + "deep" + "</span></div>" * 40 + "</div>after</nav><p>out"
+    deep, after, out = ({f for f in b.features if f.startswith(("in:", "name:"))} for b in page_text.page_blocks(html))
+    assert (deep, after, out) == ({"in:nav", "name:menu", "in:div"}, {"in:nav", "name:menu"}, {"in:p"})
+
+
 def test_best_labels_beat_all_others():
     blocks = [page_text.Block("x", [f]) for f in "abcab"]
     model = page_text.ChainField({"a": 1.0, "b": -0.4, "c": -0.9}, [[0.3, -0.5], [-0.2, 0.4]])
