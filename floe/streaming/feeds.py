@@ -1,48 +1,101 @@
-"""Replayable ordered feeds: a table staged as a directory of files in sequence order.
+"""Replayable ordered feeds: a table staged as micro-batches in sequence order.
 
-A live feed (a topic partition, a socket) hands rows over in arrival order.  Staging
-a table as files, each holding one contiguous range of the sequence column and
-written one after another, gives the file source the same property: with
-``maxFilesPerTrigger=1`` every micro-batch holds one range, and ranges arrive in
-order.  The directory is the replayable source that lets a stopped job resume.
+A live feed (a topic partition, a socket) hands rows over in arrival order.  A staged feed
+gives Spark's file source the same property at any size.  A manifest names its batches: the
+range of the sequence column that each one holds, and how many files.  All batches have the same
+number of files, each batch is written by as many tasks, one batch after another, and the file
+source takes that many files at a time, oldest first.  So every micro-batch is exactly one
+range, read by many tasks.  The folder can be read again from any point, which is what lets a
+stopped job resume.
 """
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floe.operators.ordered import BUCKET_COL, plan_buckets, with_bucket
+# A file holds about so many rows.  A batch has no more files than this, which bounds the rows
+# that one key can have in a micro-batch; a larger table has more batches.
+ROWS_PER_FILE, FILES_PER_BATCH = 1_000_000, 16
+
+
+class Batch(NamedTuple):
+    """One line of the manifest: rows above ``low`` (null: from the start) up to ``high`` (null: to the end)."""
+
+    chunk: int
+    low: int | None
+    high: int | None
+    files: int
+
+
+MANIFEST = "chunk int, low bigint, high bigint, files int"
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+def _matching(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders match; a folder that does not exist has none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return len(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
+def read_manifest(spark: SparkSession, folder: str) -> list[Batch]:
+    """The batches of a feed in order; none if nothing is staged yet."""
+    if not _matching(spark, f"{folder}_manifest/first=*/_SUCCESS"):
+        return []
+    rows = spark.read.schema(MANIFEST).parquet(f"{folder}_manifest")
+    return sorted(Batch(*r[:4]) for r in rows.collect())
+
+
+def _planned(df: DataFrame, order_col: str, batches: int, first_chunk: int, files: int | None) -> list[Batch]:
+    """Ranges of ``order_col`` with about equal numbers of rows."""
+    n = df.count()
+    batches = max(batches, math.ceil(n / (ROWS_PER_FILE * FILES_PER_BATCH)))
+    files = files or max(1, math.ceil(n / batches / ROWS_PER_FILE))
+    cuts = []
+    if n and batches > 1:
+        shares = [i / batches for i in range(1, batches)]
+        found = df.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * batches)), F.max(order_col)).first()
+        cuts = sorted({c for c in found[0] or [] if c < found[1]})
+    return [Batch(first_chunk + i, low, high, files) for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True))]
 
 
 def stage_ordered_feed(df: DataFrame, folder: str, order_col: str, batches: int, first_chunk: int = 0) -> list[str]:
-    """Write ``df`` as ``batches`` Parquet sub-feeds by ranges of ``order_col``, in order.
+    """Write ``df`` as at least ``batches`` micro-batches by ranges of ``order_col``, a whole number; returns their folders.
 
-    Returns the chunk folders in order.  Each range is written by its own job, so
-    file times follow the sequence; ``first_chunk`` numbers chunks appended to a
-    feed that a job has already read.  A chunk that an earlier run finished stays as it
-    is, so a job that resumes does not read its rows again.
+    Fewer come out if there are fewer different values.  Rows with equal values share a batch,
+    and nulls come first.  ``first_chunk`` numbers batches that are appended to a feed that a job
+    has already read.  The manifest is written first and kept, so a later run cuts at the same
+    places, and a batch that an earlier run finished stays as it is: a job that resumes reads
+    no row twice.  Ranges are plain comparisons, so each batch scans only its own part of a table
+    that is stored in that order.
     """
-    n = df.count()
-    buckets = plan_buckets(df, order_col, rows_per_bucket=max(1, -(-n // max(1, batches))))
-    tagged = with_bucket(df, order_col, buckets)
+    spark = df.sparkSession
+    staged = read_manifest(spark, folder)
+    planned = [b for b in staged if b.chunk >= first_chunk]
+    if not planned:
+        planned = _planned(df, order_col, batches, first_chunk, staged[0].files if staged else None)
+        spark.createDataFrame(planned, MANIFEST).coalesce(1).write.mode("overwrite").parquet(f"{folder}_manifest/first={first_chunk}")
     paths = []
-    for b in range(buckets.count):
-        path = f"{folder}/chunk={first_chunk + b:06d}"
+    for b in planned:
+        path = f"{folder}/chunk={b.chunk:06d}"
         paths.append(path)
-        if _finished(df.sparkSession, path):
+        if _matching(spark, f"{path}/_SUCCESS"):
             continue
-        tagged.where(F.col(BUCKET_COL) == b).drop(BUCKET_COL).coalesce(1) \
-            .write.mode("overwrite").parquet(path)
+        rows = df if b.low is None else df.where(F.col(order_col) > b.low)
+        if b.high is not None:
+            rows = rows.where((F.col(order_col) <= b.high) | (F.col(order_col).isNull() if b.low is None else F.lit(False)))
+        rows.repartition(b.files, order_col).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        # Tasks without rows write no file; empty ones take their place, so that the next batch starts where it should.
+        for _ in range(b.files - _matching(spark, f"{path}/*.parquet")):
+            df.limit(0).coalesce(1).write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
     return paths
 
 
-def read_feed(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The staged feed as a stream, ``files_per_batch`` chunk files per micro-batch, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def read_feed(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The staged feed as a stream, one range for each micro-batch, in order."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", read_manifest(spark, folder)[0].files)
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
