@@ -97,18 +97,54 @@ FROM r
 """
 
 
+# Jobs that are stopped halfway have seen the readings that arrived before this instant.
+RESUME_SPLIT = "2024-03-08 00:00:00"
+
+
 def _staged_readings(spark: SparkSession, data_dir: str, folder: str, batches: int,
-                     where: str | None = None, first_chunk: int = 0) -> None:
+                     where: str | None = None, first_chunk: int = 0) -> int:
+    """Stage readings in seq order below ``folder``; returns how many batches that makes."""
     r = read_table(spark, data_dir, "readings")
     if where:
         r = r.where(where)
-    stage_ordered_feed(r, f"{folder}/feed", "seq", batches, first_chunk)
+    return len(stage_ordered_feed(r, f"{folder}/feed", "seq", batches, first_chunk))
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, f"{folder}/feed", SCHEMAS["readings"])
 
 
+@job
+def running_max_ttl_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4,
+                           ttl_seconds: int = 10) -> DataFrame:
+    """Streaming running maximum per key from 0 whose state expires ``ttl_seconds`` of arrival time after its last write."""
+    folder = run_folder(spark, "running_max_ttl", run_id)
+    _staged_readings(spark, data_dir, folder, batches)
+    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL")
+    path = run_append(keyed.expiring_max_stream(rows, "arrived", ttl_seconds), folder)
+    return spark.read.schema(keyed.RUNNING_MAX_SCHEMA).parquet(path)
+
+
+@job
+def max_job_after_change(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 2,
+                         changed_at: str = RESUME_SPLIT) -> DataFrame:
+    """A changed running-maximum job that goes on from the state of the old one.
+
+    The old job reads the readings that arrived before ``changed_at`` and stops.  The new one
+    takes its saved maxima, reads only the rest, and also numbers each key's rows and marks
+    new maxima.
+    """
+    folder = run_folder(spark, "max_job_after_change", run_id)
+    old, new = f"{folder}/old", f"{folder}/new"
+    _staged_readings(spark, data_dir, old, batches, where=f"arrived < TIMESTAMP '{changed_at}'")
+    usable = "key IS NOT NULL AND value IS NOT NULL"
+    run_append(keyed.running_max_stream(_feed(spark, old).where(usable).select("key", "seq", "value")), old)
+    saved = keyed.read_value_state(spark, f"{old}/_checkpoint", keyed.MAX_STATE).select("key.key", "value.max_value")
+    _staged_readings(spark, data_dir, new, batches, where=f"arrived >= TIMESTAMP '{changed_at}'")
+    rows = _feed(spark, new).where(usable).select("key", "seq", "value")
+    return spark.read.schema(keyed.MARKED_MAX_SCHEMA).parquet(run_append(keyed.marked_max_stream(rows, saved), new))
+
+
 @job
 def running_max_stream(spark: SparkSession, data_dir: str, run_id: str | None = None,
                        batches: int = 4) -> DataFrame:
@@ -155,18 +191,18 @@ def count_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | N
 
 @job
 def checkpointed_counts(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                        batches: int = 4) -> DataFrame:
-    """Streaming key and stream-wide positions of keyed readings, with NumLines counted, resumable."""
+                        batches: int = 4, every_seconds: int = 2) -> DataFrame:
+    """Streaming key and stream-wide positions of keyed readings, with NumLines counted, resumable.
+
+    The job keeps running, with a batch and a checkpoint every ``every_seconds``, and stops
+    between two batches when it has read the feed.
+    """
     folder = run_folder(spark, "checkpointed_counts", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    counted_batches(_feed(spark, folder).select("seq", "key"), folder)
+    staged = _staged_readings(spark, data_dir, folder, batches)
+    counted_batches(_feed(spark, folder).select("seq", "key"), folder, every_seconds=every_seconds, batches=staged)
     return counted_output(spark, folder)
 
 
-# Readings that arrived before this instant form the first run of ``resume_after_stop``.
-RESUME_SPLIT = "2024-03-08 00:00:00"
-
-
 @job
 def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None,
                       batches: int = 2) -> DataFrame:

@@ -18,9 +18,11 @@ from floe.functions.text import split_whitespace
 from floe.operators.ordered import collapse_copies
 from floe.operators.windows import assign_tumbling, count_window_aggregate, ms_window_bounds, \
     time_window_aggregate
-from floe.session import job
-from floe.sources.tables import read_table, stream_table
-from floe.streaming.runner import stream_to_table
+from floe.session import job, run_folder
+from floe.sources.tables import SCHEMAS, read_table, stream_table
+from floe.streaming.feeds import read_feed, stage_ordered_feed
+from floe.streaming.runner import read_changelog, run_changelog, stream_to_table
+from floe.streaming.windows import clock_windows
 
 HOURLY_KEY_SUMMARY_SQL = """
 SELECT key,
@@ -111,6 +113,23 @@ def edit_bytes_per_user(spark: SparkSession, data_dir: str, run_id: str | None =
                            keys=["user", "window_start"])
 
 
+@job
+def live_window_totals(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
+    """Row counts and sums per key in 2 s windows of the real clock, and their totals.
+
+    Every window's key, bounds, row count and sum are in the run's ``changes`` folder as soon
+    as a batch has changed them.  The result has one row for each key: how many windows
+    held a row of it, and their rows and sums added up.
+    """
+    folder = run_folder(spark, "live_window_totals", run_id)
+    stage_ordered_feed(read_table(spark, data_dir, "readings"), f"{folder}/feed", "seq", batches)
+    readings = read_feed(spark, f"{folder}/feed", SCHEMAS["readings"]).where("key IS NOT NULL")
+    live = clock_windows(readings, ["key"], "2 seconds", [
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col("value").cast("bigint")), F.lit(0)).alias("total")])
+    windows = read_changelog(spark, run_changelog(live, folder), ["key", "window_start"], live.schema)
+    return windows.groupBy("key").agg(F.count(F.lit(1)).alias("windows"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
 def processing_time_windows_of(edits: DataFrame, duration: str = "5 seconds") -> DataFrame:
     return assign_tumbling(edits.select("edit_id", "arrived"), "arrived", duration)
 

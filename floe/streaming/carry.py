@@ -18,12 +18,14 @@ from floe.operators.ordered import collapse_copies, running_counts
 from floe.streaming.runner import run_batches
 
 
-def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None, trigger_seconds: int | None = None):
+def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None, every_seconds: int | None = None,
+                    batches: int | None = None):
     """Run ``stream`` (seq, key) and write per-row key and stream-wide counts per batch.
 
     Rows with a null key are counted as read (``NumLines``) and left out.  Output:
     ``folder/out/batch_id=n`` with key, seq, key_count, total_count; carry:
     ``folder/carry/totals/v=n`` (rows read, rows counted) and ``folder/carry/keys/v=n``.
+    With ``every_seconds`` the job checkpoints at that interval, until ``batches`` are committed.
     """
     spark = stream.sparkSession
 
@@ -56,7 +58,7 @@ def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None
         batch.unpersist()
 
     observed = stream.observe("NumLines", F.count(F.lit(1)).alias("NumLines"))
-    return run_batches(observed, folder, handle, timeout_s=timeout_s)
+    return run_batches(observed, folder, handle, timeout_s=timeout_s, every_seconds=every_seconds, batches=batches)
 
 
 def counted_output(spark: SparkSession, folder: str) -> DataFrame:

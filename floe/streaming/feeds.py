@@ -20,18 +20,23 @@ from pyspark.sql import functions as F
 # A file holds about so many rows.  A batch has no more files than this, which bounds the rows
 # that one key can have in a micro-batch; a larger table has more batches.
 ROWS_PER_FILE, FILES_PER_BATCH = 1_000_000, 16
+LAST_CHUNK = 999_999
 
 
 class Batch(NamedTuple):
-    """One line of the manifest: rows above ``low`` (null: from the start) up to ``high`` (null: to the end)."""
+    """One line of the manifest: rows above ``low`` (null: from the start) up to ``high`` (null: to the end).
+
+    ``first`` is the first batch that was staged together with it.
+    """
 
     chunk: int
     low: int | None
     high: int | None
     files: int
+    first: int
 
 
-MANIFEST = "chunk int, low bigint, high bigint, files int"
+MANIFEST = "chunk int, low bigint, high bigint, files int, first int"
 
 
 def _matching(spark: SparkSession, pattern: str) -> int:
@@ -45,7 +50,7 @@ def read_manifest(spark: SparkSession, folder: str) -> list[Batch]:
     if not _matching(spark, f"{folder}_manifest/first=*/_SUCCESS"):
         return []
     rows = spark.read.schema(MANIFEST).parquet(f"{folder}_manifest")
-    return sorted(Batch(*r[:4]) for r in rows.collect())
+    return sorted((Batch(*r) for r in rows.collect()), key=lambda b: b.chunk)
 
 
 def _planned(df: DataFrame, order_col: str, batches: int, first_chunk: int, files: int | None) -> list[Batch]:
@@ -58,7 +63,7 @@ def _planned(df: DataFrame, order_col: str, batches: int, first_chunk: int, file
         shares = [i / batches for i in range(1, batches)]
         found = df.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * batches)), F.max(order_col)).first()
         cuts = sorted({c for c in found[0] or [] if c < found[1]})
-    return [Batch(first_chunk + i, low, high, files) for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True))]
+    return [Batch(first_chunk + i, low, high, files, first_chunk) for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True))]
 
 
 def stage_ordered_feed(df: DataFrame, folder: str, order_col: str, batches: int, first_chunk: int = 0) -> list[str]:
@@ -73,10 +78,10 @@ def stage_ordered_feed(df: DataFrame, folder: str, order_col: str, batches: int,
     """
     spark = df.sparkSession
     staged = read_manifest(spark, folder)
-    planned = [b for b in staged if b.chunk >= first_chunk]
+    planned = [b for b in staged if b.first == first_chunk]
     if not planned:
         planned = _planned(df, order_col, batches, first_chunk, staged[0].files if staged else None)
-        spark.createDataFrame(planned, MANIFEST).coalesce(1).write.mode("overwrite").parquet(f"{folder}_manifest/first={first_chunk}")
+        spark.createDataFrame(planned, MANIFEST).drop("first").coalesce(1).write.mode("overwrite").parquet(f"{folder}_manifest/first={first_chunk}")
     paths = []
     for b in planned:
         path = f"{folder}/chunk={b.chunk:06d}"
@@ -95,6 +100,18 @@ def stage_ordered_feed(df: DataFrame, folder: str, order_col: str, batches: int,
     return paths
 
 
+def close_feed(df: DataFrame, folder: str, order_col: str, time: str, after: str) -> None:
+    """Append two last batches to the feed of ``df``, each a row that is null but for its ``time``, ``after`` the greatest.
+
+    The first moves the watermark past the last windows, which would otherwise wait for more
+    input, and the second is the batch that reports them.
+    """
+    last = df.agg(F.max(time).alias(time)).where(F.col(time).isNotNull())
+    row = last.select(*[(F.col(time) + F.expr(f"INTERVAL {after}") if f.name == time else F.lit(None).cast(f.dataType)).alias(f.name) for f in df.schema])
+    for chunk in (LAST_CHUNK - 1, LAST_CHUNK):
+        stage_ordered_feed(row, folder, order_col, 1, first_chunk=chunk)
+
+
 def read_feed(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The staged feed as a stream, one range for each micro-batch, in order."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", read_manifest(spark, folder)[0].files)

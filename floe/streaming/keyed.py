@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import types as T
 
@@ -57,6 +58,79 @@ class RunningMaxProcessor(StatefulProcessor):
         pass
 
 
+class ExpiringMaxProcessor(StatefulProcessor):
+    """Emits (key, seq, value, running_max) per row; state holds the maximum and when it was written.
+
+    State counts as absent once ``ttl_us`` have passed on the rows' own clock since it was
+    written, which only a greater value does.  A timer then removes it, so silent keys
+    take no space.
+    """
+
+    def __init__(self, ttl_us: int, initial: int = 0):
+        self.ttl_us, self.initial = ttl_us, initial
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(MAX_STATE, T.StructType([
+            T.StructField("max_value", T.IntegerType()), T.StructField("written_us", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, "seq")
+        saved = self.state.get() if self.state.exists() else None
+        greatest, written = saved or (self.initial, None)
+        out = []
+        for value, clock in zip(pdf["value"].tolist(), pdf["clock_us"].tolist(), strict=True):
+            if written is not None and clock >= written + self.ttl_us:
+                greatest, written = self.initial, None
+            if value > greatest:
+                greatest, written = value, clock
+            out.append(greatest)
+        if written is None:
+            self.state.clear()
+        elif (greatest, written) != saved:
+            self.state.update((int(greatest), int(written)))
+            self.handle.registerTimer(-(-(written + self.ttl_us) // 1000))
+        yield pd.DataFrame({"key": pdf["key"], "seq": pdf["seq"], "value": pdf["value"],
+                            "running_max": pd.Series(out, index=pdf.index, dtype="int32")})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.state.exists() and self.state.get()[1] + self.ttl_us <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
+            self.state.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass
+
+
+class MarkedMaxProcessor(StatefulProcessor):
+    """A later version of the running maximum: it also numbers each key's rows and marks new maxima.
+
+    It starts from the state that the earlier version saved.
+    """
+
+    def __init__(self, initial: int = 0):
+        self.initial = initial
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(MAX_STATE, T.StructType([
+            T.StructField("max_value", T.IntegerType()), T.StructField("rows", T.LongType())]))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update((int(initialState["max_value"].iloc[0]), 0))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, "seq")
+        greatest, before = self.state.get() if self.state.exists() else (self.initial, 0)
+        reached = pdf["value"].cummax().clip(lower=greatest).astype("int32")
+        self.state.update((int(reached.iloc[-1]), int(before + len(pdf))))
+        yield pd.DataFrame({"key": pdf["key"], "seq": pdf["seq"], "value": pdf["value"], "running_max": reached,
+                            "since_change": range(before + 1, before + len(pdf) + 1),
+                            "is_new_max": pdf["value"] > reached.shift(fill_value=greatest)})
+
+    def close(self) -> None:
+        pass
+
+
 class KeyCountProcessor(StatefulProcessor):
     """Emits (key, seq, key_count) per row; state holds how many rows the key has had."""
 
@@ -105,6 +179,7 @@ class CountWindowProcessor(StatefulProcessor):
 
 
 RUNNING_MAX_SCHEMA = "key string, seq bigint, value int, running_max int"
+MARKED_MAX_SCHEMA = RUNNING_MAX_SCHEMA + ", since_change bigint, is_new_max boolean"
 KEY_COUNT_SCHEMA = "key string, seq bigint, key_count bigint"
 COUNT_WINDOW_SCHEMA = "key string, run bigint, total bigint, first_seq bigint, last_seq bigint"
 
@@ -116,6 +191,27 @@ def running_max_stream(rows: DataFrame, initial: int = 0) -> DataFrame:
         outputMode="Append", timeMode="None")
 
 
+def expiring_max_stream(rows: DataFrame, clock: str, ttl_seconds: int, initial: int = 0) -> DataFrame:
+    """Streaming running maximum per key that expires ``ttl_seconds`` of ``clock`` after its last write.
+
+    ``rows`` has key, seq, value (no nulls) and the timestamp ``clock``, which must not fall as
+    seq rises.  The watermark stays a second behind it, so that rows with equal times are
+    never late, and removes expired state.
+    """
+    timed = (rows.withWatermark(clock, "1 second")
+             .select("key", "seq", "value", clock, F.unix_micros(clock).alias("clock_us")))
+    return timed.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=ExpiringMaxProcessor(ttl_seconds * 1_000_000, initial), outputStructType=RUNNING_MAX_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
+
+
+def marked_max_stream(rows: DataFrame, saved: DataFrame, initial: int = 0) -> DataFrame:
+    """Running maximum, row number and new maxima per key, from the ``saved`` state (key, max_value) of an earlier job."""
+    return rows.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=MarkedMaxProcessor(initial), outputStructType=MARKED_MAX_SCHEMA,
+        outputMode="Append", timeMode="None", initialState=saved.groupBy("key"))
+
+
 def key_count_stream(rows: DataFrame) -> DataFrame:
     """Streaming 1-based position of each row within its key; ``rows`` has key, seq."""
     return rows.groupBy("key").transformWithStateInPandas(

@@ -17,6 +17,7 @@ running again with the same ``run_id`` resumes from it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,33 +40,58 @@ def _await(query, timeout_s: int | None) -> None:
         raise query.exception()
 
 
+def _run(writer, timeout_s: int | None, every_seconds: int | None, batches: int | None):
+    """Drain the stream as fast as it goes, or keep it running with a batch and a checkpoint every few seconds.
+
+    A running job is stopped between two batches, once ``batches`` of them are committed in all,
+    those of earlier runs included.
+    """
+    if every_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+        _await(query, timeout_s)
+        return query
+    if not batches:
+        raise ValueError("a job that keeps running needs the number of batches after which it stops")
+    query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
+    end = time.monotonic() + timeout_s if timeout_s else float("inf")
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
+        if time.monotonic() > end:
+            query.stop()
+            raise StreamTimeout(f"stream {query.name or query.id} did not commit {batches} batches within {timeout_s}s")
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def run_append(stream: DataFrame, folder: str, partition_by: list[str] | None = None,
                timeout_s: int | None = None, query_name: str | None = None) -> str:
     """Drain ``stream`` (append mode) into Parquet at ``folder/out``; returns that path."""
     apply_job_conf(stream.sparkSession)
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{folder}/_checkpoint").option("path", f"{folder}/out")
-              .trigger(availableNow=True))
+              .option("checkpointLocation", f"{folder}/_checkpoint").option("path", f"{folder}/out"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    _await(writer.start(), timeout_s)
+    _run(writer, timeout_s, None, None)
     return f"{folder}/out"
 
 
 def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None],
                 output_mode: str = "append", timeout_s: int | None = None,
-                query_name: str | None = None):
-    """Drain ``stream`` through ``foreachBatch(handle)``; returns the finished query."""
+                query_name: str | None = None, every_seconds: int | None = None, batches: int | None = None):
+    """Drain ``stream`` through ``foreachBatch(handle)``; returns the finished query.
+
+    With ``every_seconds`` the job runs a batch at that interval, until ``batches`` are committed.
+    """
     apply_job_conf(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-              .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True))
+              .option("checkpointLocation", f"{folder}/_checkpoint"))
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
-    _await(query, timeout_s)
-    return query
+    return _run(writer, timeout_s, every_seconds, batches)
 
 
 def run_changelog(stream: DataFrame, folder: str, timeout_s: int | None = None) -> str:
