@@ -56,6 +56,20 @@ def _member_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
+# What stands before a number outside of strings, and the number.  Each match begins where the last one ended.
+NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _number_text(text: Column, name: str) -> Column:
+    """The numeric member ``name`` of a JSON object as it is written, with its zeros and exponent."""
+    quoted = F.regexp_replace(text, NUMBER, '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
+
 def decode_time_message(value) -> Column:
     """A ``{"id": ..., "time": ...}`` message to ``struct<id string, time bigint, bad boolean>``.
 
@@ -70,9 +84,8 @@ def decode_time_message(value) -> Column:
     v, is_obj = _json_object(text)
     t_type = _member_type(v, "time")
     t_str = F.try_variant_get(v, "$.time", "string")
-    numeric = (t_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT")
-               | t_type.startswith("DECIMAL"))
-    time = (F.when(numeric, F.try_variant_get(v, "$.time", "bigint"))
+    id_ = F.when(_is_number(_member_type(v, "id")), _number_text(text, "id")).otherwise(F.try_variant_get(v, "$.id", "string"))
+    time = (F.when(_is_number(t_type), F.try_variant_get(v, "$.time", "bigint"))
             .when((t_type == "STRING") & t_str.rlike(SIGNED_DIGITS), t_str.try_cast("bigint")))
     empty = b.isNull() | (F.length(b) == 0)
     bad = ~empty & (~is_obj | time.isNull())
@@ -80,7 +93,7 @@ def decode_time_message(value) -> Column:
                                    F.lit(False).alias("bad")))
             .when(bad, F.struct(F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("time"),
                                 F.lit(True).alias("bad")))
-            .otherwise(F.struct(F.try_variant_get(v, "$.id", "string").alias("id"), time.alias("time"),
+            .otherwise(F.struct(id_.alias("id"), time.alias("time"),
                                 F.lit(False).alias("bad"))))
 
 

@@ -16,7 +16,7 @@ from floe.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, classify_lat
 from floe.functions.arithmetic import floor_to
 from floe.operators.ordered import Buckets, collapse_copies, expand_copies, plan_buckets, prefix_aggregate
 from floe.session import job, run_folder
-from floe.sinks.files import write_dated_parquet
+from floe.sinks.files import add_dated_batch, write_dated_parquet
 from floe.sources.tables import read_table
 
 # The out-of-order bound, allowed lateness and window size of the lateness jobs.
@@ -305,11 +305,13 @@ def watermark_window_report_stream(spark: SparkSession, data_dir: str, run_id: s
 
 @job
 def topic_json_to_dated_parquet_stream(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4,
-                                       window_ms: int = 60_000, zone: str = FOLDER_ZONE) -> DataFrame:
+                                       window_ms: int = 60_000, zone: str = FOLDER_ZONE,
+                                       every_seconds: int | None = None) -> DataFrame:
     """The JSON ingestion over a stream of topic records, which a stopped run resumes.
 
     Every batch writes its on-time rows in ``dt=yyyy-MM-dd`` folders and its unreadable
-    records to ``quarantine``; returns the rows read back.
+    records to ``quarantine``; returns the rows read back.  With ``every_seconds`` the job keeps
+    running with a batch and a checkpoint at that interval until it has read the feed.
     """
     from floe.sources.tables import SCHEMAS
     from floe.streaming.feeds import read_feed, stage_ordered_feed
@@ -317,25 +319,30 @@ def topic_json_to_dated_parquet_stream(spark: SparkSession, data_dir: str, run_i
 
     folder = run_folder(spark, "topic_json_to_dated_parquet_stream", run_id)
     produced = F.unix_micros("timestamp").alias("ts_us")
-    stage_ordered_feed(read_table(spark, data_dir, "time_messages").select("*", produced), f"{folder}/feed", "ts_us", batches)
+    staged = stage_ordered_feed(read_table(spark, data_dir, "time_messages").select("*", produced), f"{folder}/feed", "ts_us", batches)
 
     def write(records: DataFrame, batch_id: int, greatest: int | None) -> None:
         decoded = _decoded(records)
         kept, quarantined = _dated_rows(decoded, plan_buckets(decoded, "ts_us"), window_ms, zone, greatest)
-        write_dated_parquet(kept, f"{folder}/out/batch_id={batch_id}")
+        add_dated_batch(kept, f"{folder}/out", batch_id)
         quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
 
     message = decode_time_message("value")
     time = F.when(~message["bad"] & message["id"].isNotNull(), message["time"])
-    batches_with_greatest_time(read_feed(spark, f"{folder}/feed", SCHEMAS["time_messages"]), folder, time, write)
+    batches_with_greatest_time(read_feed(spark, f"{folder}/feed", SCHEMAS["time_messages"]), folder, time, write,
+                               every_seconds=every_seconds, batches=len(staged))
     return spark.read.schema("partition int, offset bigint, id string, time bigint, wm bigint, batch_id int, dt string") \
         .parquet(f"{folder}/out").drop("batch_id")
 
 
 @job
-def topic_json_streamed_to_dates(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """What the streamed JSON ingestion wrote: id, time and date of every kept message."""
-    return topic_json_to_dated_parquet_stream(spark, data_dir, run_id).select("id", "time", "dt")
+def topic_json_streamed_to_dates(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 1,
+                                 every_seconds: int = 60) -> DataFrame:
+    """What the streamed JSON ingestion wrote: id, time and date of every kept message.
+
+    The job checkpoints every ``every_seconds`` and takes what has piled up by then as one batch.
+    """
+    return topic_json_to_dated_parquet_stream(spark, data_dir, run_id, batches, every_seconds=every_seconds).select("id", "time", "dt")
 
 
 @job

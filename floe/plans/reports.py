@@ -92,7 +92,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str, run_id: str | None =
     """
     rows = _feed_records(spark, data_dir)
     (rows.where("bad").dropDuplicates(["feed", "position"]).select("feed", "position", "content")
-     .write.parquet(run_folder(spark, "feed_quality_report", run_id) + "/quarantine"))
+     .write.mode("overwrite").parquet(run_folder(spark, "feed_quality_report", run_id) + "/quarantine"))
     records = rows.groupBy("feed", "day", "position", "bad").agg(F.count("*").alias("copies"))
     return records.groupBy("feed", "day").agg(
         F.sum("copies").alias("received"), F.count("*").alias("records"), F.count_if("bad").alias("bad"))

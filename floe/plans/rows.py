@@ -53,7 +53,7 @@ def split_by_parity(spark: SparkSession, data_dir: str, run_id: str | None = Non
     """
     r = read_table(spark, data_dir, "readings").where("value IS NOT NULL").select("seq", "key", "value")
     path = run_folder(spark, "split_by_parity", run_id)
-    tag_parity(r, "value").write.partitionBy("tag").parquet(path)
+    tag_parity(r, "value").write.mode("overwrite").partitionBy("tag").parquet(path)
     return spark.read.schema(TAGGED).parquet(path)
 
 

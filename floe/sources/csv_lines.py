@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from floe.functions.parsing import parse_csv_line
 
@@ -33,17 +32,15 @@ def split_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where("ok"), parsed.where("NOT ok")
 
 
-STUDENT_SCHEMA = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
-                               T.StructField("address", T.StringType())])
+def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files on storage, by the rules of ``parse_csv_line``: (``file, id, name, address``; ``file, value`` of lines that do not fit).
 
-
-def read_csv_files(spark: SparkSession, path: str, schema: T.StructType = STUDENT_SCHEMA, sep: str = ",") -> \
-        tuple[DataFrame, DataFrame]:
-    """CSV files on storage with a header line, as (rows that fit, quarantined raw lines).
-
-    Spark's CSV reader keeps a line that fails the schema in ``_corrupt_record``.
+    Each file's first line is its header.  The reader takes whole lines, since no line holds
+    the separator that it is given, so quotes have no meaning and a carriage return is part
+    of the last field.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    df = (spark.read.schema(full).option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record").option("enforceSchema", True).csv(path))
-    return df.where("_corrupt_record IS NULL").drop("_corrupt_record"), df.where("_corrupt_record IS NOT NULL")
+    lines = (spark.read.schema("value string").option("header", True).option("sep", "\uffff").option("quote", "").option("escape", "")
+             .option("lineSep", "\n").csv(path).select(F.col("_metadata.file_name").alias("file"), "value"))
+    p = parse_csv_line("value")
+    return (lines.where(p["ok"]).select("file", p["id"].alias("id"), p["name"].alias("name"), p["address"].alias("address")),
+            lines.where(~p["ok"]))

@@ -151,12 +151,14 @@ def _last_version(spark: SparkSession, folder: str):
     return max(vs) if vs else None
 
 
-def batches_with_greatest_time(stream: DataFrame, folder: str, time: Column, write: Callable[[DataFrame, int, int | None], None]):
+def batches_with_greatest_time(stream: DataFrame, folder: str, time: Column, write: Callable[[DataFrame, int, int | None], None],
+                               every_seconds: int | None = None, batches: int | None = None):
     """Drain ``stream`` through ``write(batch, batch_id, greatest)`` into ``folder``.
 
     ``greatest`` is the greatest ``time`` (epoch milliseconds) of all earlier batches, None
     before the first; it is carried in ``folder/carry``, so a restart continues from it.
-    ``write`` must overwrite what an earlier try of the same batch left.
+    ``write`` must overwrite what an earlier try of the same batch left.  With ``every_seconds``
+    batches run at that interval, until ``batches`` are committed.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -169,7 +171,7 @@ def batches_with_greatest_time(stream: DataFrame, folder: str, time: Column, wri
             .parquet(f"{folder}/carry/v={batch_id}/max")
         batch.unpersist()
 
-    return run_batches(stream, folder, handle)
+    return run_batches(stream, folder, handle, every_seconds=every_seconds, batches=batches)
 
 
 HELD = "seq bigint, key string, event_ms bigint, value int, window_end_ms bigint"
