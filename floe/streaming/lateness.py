@@ -174,53 +174,34 @@ def batches_with_greatest_time(stream: DataFrame, folder: str, time: Column, wri
     return run_batches(stream, folder, handle, every_seconds=every_seconds, batches=batches)
 
 
-HELD = "seq bigint, key string, event_ms bigint, value int, window_end_ms bigint"
+ON_TIME_ROW = "seq bigint, key string, event_ms bigint, value int, window_end_ms bigint"
 
 
-def window_passthrough_stream(stream: DataFrame, folder: str, window_ms: int = 60_000, timeout_s: int | None = None):
+def window_passthrough_stream(stream: DataFrame, folder: str, window_ms: int = 60_000):
     """Hold rows in event-time windows and release them unchanged when the watermark closes the window.
 
     Zero-delay watermark; a row whose window the watermark has already reached is
-    dropped.  Held rows live in the carried state ``folder/carry/v=n/held`` until
-    the greatest time seen reaches their window's end - 1; ``released_rows`` adds the
-    rows still held when the input is drained.
+    dropped.  Every other row is written once, with the end of its window, and
+    ``released_rows`` shows it from then on when the greatest time seen has reached that end.
+    So a batch writes no more than its own rows, however many are held.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = f"{folder}/carry/v={batch_id - 1}"
-        if batch_id > 0:
-            prev_max = s.read.parquet(f"{prev}/max").first()[0]
-            held = s.read.schema(HELD).parquet(f"{prev}/held")
-        else:
-            prev_max, held = None, s.createDataFrame([], HELD)
+    def write(batch: DataFrame, batch_id: int, greatest: int | None) -> None:
         rows = batch.where("key IS NOT NULL AND event_ms IS NOT NULL").select("seq", "key", "event_ms", "value")
-        rows = rows.persist()
-        batch_max = rows.agg(F.max("event_ms")).first()[0]
         c = classify_lateness(collapse_copies(rows, ["seq"]), "seq", "event_ms", window_ms, 0, 0,
-                              buckets=plan_buckets(rows, "seq"), carry_max=prev_max)
+                              buckets=plan_buckets(rows, "seq"), carry_max=greatest)
         c = c.where((F.col("status") == ON_TIME) | (F.col("status_rest") == ON_TIME))
-        kept = expand_with_status(c).where(F.col("status") == ON_TIME) \
-            .select("seq", "key", "event_ms", "value", "window_end_ms")
-        new_max = batch_max if prev_max is None else (prev_max if batch_max is None else max(prev_max, batch_max))
-        pool = held.unionByName(kept)
-        closes = F.lit(new_max).isNotNull() & (F.lit(new_max) >= F.col("window_end_ms") - 1)
-        pool.where(closes).drop("window_end_ms").write.mode("overwrite") \
-            .parquet(f"{folder}/released/batch_id={batch_id}")
-        pool.where(~closes).write.mode("overwrite").parquet(f"{folder}/carry/v={batch_id}/held")
-        s.createDataFrame([(new_max,)], "max_ms bigint").write.mode("overwrite") \
-            .parquet(f"{folder}/carry/v={batch_id}/max")
-        rows.unpersist()
+        kept = expand_with_status(c).where(F.col("status") == ON_TIME)
+        kept.select("seq", "key", "event_ms", "value", "window_end_ms").write.mode("overwrite").parquet(f"{folder}/on_time/batch_id={batch_id}")
 
-    return run_batches(stream, folder, handle, timeout_s=timeout_s)
+    return batches_with_greatest_time(stream, folder, F.when(F.col("key").isNotNull(), F.col("event_ms")), write)
 
 
-def released_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows released by a drained passthrough run, and those its end of input releases."""
-    out = spark.read.schema("seq bigint, key string, event_ms bigint, value int, batch_id int") \
-        .parquet(f"{folder}/released").drop("batch_id")
+def released_rows(spark: SparkSession, folder: str, ended: bool = True) -> DataFrame:
+    """The rows that a passthrough run has released: those of closed windows, and all once the input has ``ended``."""
     last = _last_version(spark, folder)
-    if last is None:
-        return out
-    rest = spark.read.schema(HELD).parquet(f"{folder}/carry/v={last}/held").drop("window_end_ms")
-    return out.unionByName(rest)
+    rows = spark.read.schema(ON_TIME_ROW + ", batch_id int").parquet(f"{folder}/on_time").where(F.col("batch_id") <= (-1 if last is None else last))
+    if not ended:
+        greatest = None if last is None else spark.read.parquet(f"{folder}/carry/v={last}/max").first()[0]
+        rows = rows.where(F.col("window_end_ms") - 1 <= F.lit(greatest))
+    return rows.drop("window_end_ms", "batch_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floe.plans import io, windows
 from floe.sinks.topics import publish, read_topic
-from floe.streaming import feeds
+from floe.streaming import feeds, lateness
 from floe.streaming.runner import run_append
 from floe.streaming.windows import closed_windows
 
@@ -74,3 +74,18 @@ def test_clock_windows_lose_nothing(spark, data_root, batches):
         F.count("*").alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("total")).collect()
     assert {k: (r.n, r.total) for k, r in got.items()} == {r.key: (r.n, r.total) for r in rows}
     assert all(1 <= r.windows <= r.n for r in got.values()) and max(r.windows for r in got.values()) > 1
+
+
+def test_held_rows_are_written_once_and_released_when_their_window_closes(spark, tmp_path):
+    folder = str(tmp_path)
+    batches = [[(1, 10), (2, 70), (3, 20), (4, 61)], [(5, 65), (6, 119)], [(7, 200), (8, 119)]]
+    released, sizes = [], []
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame(rows, "seq bigint, s bigint").selectExpr("seq", "'k' AS key", "s * 1000 AS event_ms", "1 AS value")
+        feeds.stage_ordered_feed(table, f"{folder}/feed", "seq", 1, first_chunk=i)
+        lateness.window_passthrough_stream(feeds.read_feed(spark, f"{folder}/feed", table.schema), folder)
+        released.append(sorted(r.seq for r in lateness.released_rows(spark, folder, ended=False).collect()))
+        sizes.append(spark.read.parquet(f"{folder}/on_time/batch_id={i}").count())
+    # Row 3 comes after 70 s has closed the first window, row 8 after 200 s has closed the second.
+    assert released == [[1], [1], [1, 2, 4, 5, 6]] and sizes == [3, 2, 1]
+    assert sorted(r.seq for r in lateness.released_rows(spark, folder).collect()) == [1, 2, 4, 5, 6, 7]
