@@ -185,17 +185,19 @@ def find_passages(data: np.ndarray, ends: np.ndarray, passages: Passages) -> Ite
     first = np.searchsorted(passages.grams, grams[known], "left")
     count = np.searchsorted(passages.grams, grams[known], "right") - first
     known, first, count = known[count > 0], first[count > 0], count[count > 0]
-    # A match of any segment has this many known grams within the reach of the shortest one.
-    short = min(map(len, passages.texts))
-    need, reach = max(1, min(shared_grams(n) * short // n for n in {*map(len, passages.texts)})), short + edits_allowed(short)
-    dense = np.zeros(len(known), bool)
-    if len(known) >= need:
-        starts = np.flatnonzero(known[need - 1:] - known[:len(known) - need + 1] <= reach)
-        change = np.zeros(len(known) + 1, np.int64)
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + need, -1)
-        dense = np.cumsum(change[:-1]) > 0
-    known, first, count = known[dense], first[dense], count[dense]
+    # Cut into pieces of this reach, a match of any segment has a piece with at least ``need`` known
+    # grams.  All known grams that may belong to the same match are kept, others cannot matter.
+    sizes = sorted({*map(len, passages.texts)})
+    reach, span = sizes[0] + edits_allowed(sizes[0]), sizes[-1] + edits_allowed(sizes[-1])
+    need = max(1, min(math.ceil(shared_grams(n) / math.ceil((n + edits_allowed(n)) / reach)) for n in sizes))
+    if len(known) < need:
+        return
+    starts = known[:len(known) - need + 1][known[need - 1:] - known[:len(known) - need + 1] <= reach]
+    if not len(starts):
+        return
+    after = np.searchsorted(starts, known)
+    near = (known - starts[np.maximum(after - 1, 0)] <= span) & (after > 0) | (starts[np.minimum(after, len(starts) - 1)] - known <= span) & (after < len(starts))
+    known, first, count = known[near], first[near], count[near]
     hits = np.repeat(first - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
     segment = passages.owner[hits]
     diagonal = np.repeat(known, count) - passages.offset[hits] + (1 << 20)

@@ -55,3 +55,27 @@ def test_empty_tables(spark):
     none, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, "x" * 50)], "item_id long, text string")
     assert d.benchmark_passages(none, items).count() == 0
     assert d.benchmark_passages(spark.createDataFrame([(1, "x" * 90, "", "")], SCHEMA), items.where("item_id > 5")).count() == 0
+
+
+def test_items_of_all_lengths_are_found_together():
+    r = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+
+    def made_up(n):
+        return "".join(r.choice(letters) for _ in range(n)).replace("  ", "xx").strip().ljust(n, "q")
+
+    def edited(text):
+        # Edits at least eight bytes apart destroy as many grams as they can.
+        out, most = list(text), d.edits_allowed(len(text))
+        for p in r.sample(range(7, len(text), 8), min(most, (len(text) - 7) // 8)):
+            out[p] = r.choice(["0", "", out[p] + "1"])
+        return "".join(out)
+
+    items = [(n, made_up(n)) for n in [32, 33, 47, 60, 75, 88, 99, 100, 101, 140, 159, 160, 200, 319, 320, 400]]
+    passages = d.Passages.of(items)
+    for _ in range(20):
+        texts = [made_up(300) + " " + edited(text) + " " + made_up(300) for _, text in items]
+        raw = [t.encode() for t in texts]
+        ends = np.cumsum([0, *map(len, raw)])
+        found = {(t, passages.items[s]) for t, s, _, _ in d.find_passages(np.frombuffer(b"".join(raw), np.uint8), ends, passages)}
+        assert found == {(i, n) for i, (n, _) in enumerate(items)}
