@@ -34,3 +34,8 @@ def words_of(text: Column) -> Column:
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def text_key(text: Column) -> Column:
+    """Equal for equal texts only."""
+    return F.unhex(F.md5(text))

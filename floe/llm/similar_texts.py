@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floe.llm.columns import read_corpus, text_or_empty
+from floe.llm.columns import read_corpus, text_key, text_or_empty
 from floe.llm.components import components
 from floe.llm.hashing import BASE, gram_hashes, mix, word_hashes
 from floe.llm.staging import stage
@@ -50,10 +50,6 @@ def _bands(texts: pa.StringArray, words: int, bands: int, rows: int) -> np.ndarr
     return out
 
 
-def text_key(text: Column) -> Column:
-    return F.unhex(F.md5(text))
-
-
 def _with_bands(texts: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """``key``, ``id`` and ``bands`` (empty for a text without words) from ``key``, ``id`` and ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

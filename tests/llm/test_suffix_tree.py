@@ -1,10 +1,10 @@
-"""Scores against plain loops, probabilities that add up, and held-out texts told apart."""
+"""Both scores against plain loops, and a tree that grows with its texts."""
 
+import functools
 import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,18 +35,50 @@ def test_word_score_equals_plain_loop(spark, monkeypatch, frequent):
     assert sorted((str(r.id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == expected
 
 
-def test_tree(spark):
-    rows = made_up_texts()
-    tree = suffix_tree.learn(spark.createDataFrame(rows[:300], "id long, text string").select("text"))
-    per_context = (10.0 ** tree.chance.astype(np.float64)).reshape(-1, suffix_tree.SYMBOLS).sum(axis=1)
-    assert np.allclose(per_context, 1, atol=1e-3) and tree.states > 20
-    held = [t for _, t in rows[300:]]
-    r = random.Random(4)
-    shuffled = ["".join(r.sample(t, len(t))) for t in held]
-    # Real order is likelier than the same characters shuffled.
-    assert (suffix_tree.tree_scores(held, tree) > suffix_tree.tree_scores(shuffled, tree)).mean() > 0.95
-    # A batch scores each text as it would be scored alone.
-    assert np.allclose(suffix_tree.tree_scores(held[:9], tree), [suffix_tree.tree_scores([t], tree)[0] for t in held[:9]])
+def plain_tree_score(training, text):
+    """The same tree, built and applied byte by byte with dictionaries."""
+    def symbols(t):
+        return [suffix_tree.END] * suffix_tree.DEPTH + [b + 32 if 65 <= b <= 90 else b for b in t.encode()] + [suffix_tree.END]
+    follows = {}
+    for t in training:
+        line = symbols(t)
+        for i in range(suffix_tree.DEPTH, len(line)):
+            for d in range(suffix_tree.DEPTH + 1):
+                follows.setdefault(tuple(line[i - d:i]), Counter())[line[i]] += 1
+
+    @functools.cache
+    def chance(context, byte):
+        seen = follows.get(context, Counter())
+        n = sum(seen.values())
+        if not context:
+            return (seen[byte] + 0.5) / (n + 0.5 * (suffix_tree.END + 1))
+        if n >= suffix_tree.SIGHTINGS:
+            gain = sum(c * math.log(c / n / chance(context[1:], b)) for b, c in seen.items())
+            if 2 * gain > suffix_tree.DIVERGENCE * len(seen):
+                return (seen[byte] + suffix_tree.SMOOTHING * chance(context[1:], byte)) / (n + suffix_tree.SMOOTHING)
+        return chance(context[1:], byte)
+    line = symbols(text)
+    assert abs(sum(chance(tuple(line[:7]), b) for b in range(suffix_tree.END + 1)) - 1) < 1e-9
+    return sum(math.log10(chance(tuple(line[i - 7:i]), line[i])) for i in range(7, len(line)))
+
+
+@pytest.mark.parametrize("block", [700, 4_000_000])
+def test_score_equals_plain_loop(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_tree, "BLOCK_INTERVALS", block)
+    # Made-up sentences; the Chinese ones differ only in characters of the same script.
+    rows = [t for _, t in made_up_texts()[:120]] + ["今天天气很好我们去公园散步"] * 20 + ["", "", "BA ke\x00lo"]
+    asked = ["今天天气很好", "好很气天天今", "龘龘龘", "ba kelo MINU", None, "", "z" * 50_000]
+    df = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(rows)] + [(-1 - i, t, "x", 1) for i, t in enumerate(asked)], SCHEMA)
+    got = {r.id: r.score for r in suffix_tree.score_texts(df, F.col("doc_id") >= 0).collect()}
+    for i, t in enumerate(asked):
+        assert got[-1 - i] == pytest.approx(plain_tree_score(rows, t or ""), rel=1e-6)
+    assert got[-1] > got[-2] + 5
+
+
+def test_states_grow_with_the_text(spark):
+    texts = [(t,) for _, t in made_up_texts()]
+    few, many = (suffix_tree.learn(spark.createDataFrame(texts[:n], "text string")).count() for n in (40, 400))
+    assert many > 2 * few
 
 
 def test_empty_table(spark):
