@@ -1,6 +1,6 @@
 """Language-model scores by a probabilistic suffix tree over the bytes of UTF-8.
 
-A context (the one to seven bytes before a place) is kept as a state only if what follows it
+A context (the one to six bytes before a place) is kept as a state only if what follows it
 differs from what its shorter suffix predicts by more than chance.  The next byte's
 distribution in a state is smoothed with that of the shorter one, and each byte is scored in
 the longest state that ends there.  Every character of every script takes part, and the
@@ -28,7 +28,8 @@ from floe.llm.popular import join_facts
 from floe.llm.staging import stage
 from floe.session import job
 
-DEPTH = 7
+# Six bytes are six Latin letters or two Chinese characters; with the next byte they fit into one long.
+DEPTH = 6
 # UTF-8 has no byte from F8 on: END stands before and after a text, ANY for whatever follows a context.
 END, ANY = 0xF8, 0xF9
 SMOOTHING = 4.0
@@ -48,7 +49,7 @@ def _places(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data is not None else np.empty(0, np.uint8)
     sizes = np.diff(ends)
-    # Seven ends between two texts: the first of them closes the text before.
+    # ``DEPTH`` ends between two texts: the first of them closes the text before.
     line = np.full(len(raw) + DEPTH * (len(texts) + 1), END, np.uint8)
     inside = np.arange(len(raw)) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), sizes)
     line[inside] = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
@@ -135,7 +136,7 @@ def learn(texts: DataFrame) -> DataFrame:
         kept = states.where("kept")
         contexts = kept.groupBy("context").agg(F.first("passes").alias("adds"))
         tree = (tree.unionByName(kept.select(F.col("place").alias("start"), F.lit(depth).alias("depth"), "adds"))
-                .unionByName(contexts.select(F.col("context").bitwiseOR(F.lit((ANY << 8 * DEPTH) - (1 << 64))).alias("start"),
+                .unionByName(contexts.select(F.col("context").bitwiseOR(F.lit(ANY << 8 * DEPTH)).alias("start"),
                                              F.lit(depth).alias("depth"), "adds")))
     return stage(tree, "tree")
 

@@ -57,9 +57,9 @@ def plain_tree_score(training, text):
             if 2 * gain > suffix_tree.DIVERGENCE * len(seen):
                 return (seen[byte] + suffix_tree.SMOOTHING * chance(context[1:], byte)) / (n + suffix_tree.SMOOTHING)
         return chance(context[1:], byte)
-    line = symbols(text)
-    assert abs(sum(chance(tuple(line[:7]), b) for b in range(suffix_tree.END + 1)) - 1) < 1e-9
-    return sum(math.log10(chance(tuple(line[i - 7:i]), line[i])) for i in range(7, len(line)))
+    line, depth = symbols(text), suffix_tree.DEPTH
+    assert abs(sum(chance(tuple(line[:depth]), b) for b in range(suffix_tree.END + 1)) - 1) < 1e-9
+    return sum(math.log10(chance(tuple(line[i - depth:i]), line[i])) for i in range(depth, len(line)))
 
 
 @pytest.mark.parametrize("block", [700, 4_000_000])
