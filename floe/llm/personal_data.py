@@ -18,6 +18,8 @@ from floe.session import job
 
 ACCEPT = 0.7
 BLOCK = 512
+# Matches of one kind that context may reach back over; each is at least seven characters long.
+NEAR_MATCHES = 5
 
 
 @dataclass(frozen=True)
@@ -93,9 +95,14 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
     def build(gaps: Column, found: Column) -> Column:
         sizes = F.transform(found, lambda v, i: F.char_length(gaps[i]) + F.char_length(v))
 
+        def behind(i: Column) -> Column:
+            joined = F.concat(*[F.concat(F.coalesce(F.get(gaps, i - k), F.lit("")), F.lit(" ")) for k in range(NEAR_MATCHES, 0, -1)])
+            return F.when(F.char_length(gaps[i]) < 40, F.concat(joined, gaps[i])).otherwise(gaps[i])
+
         def span(v: Column, i: Column, before: Column) -> Column:
             start = before[i] + F.char_length(gaps[i])
-            context = F.lower(F.concat_ws(" ", F.right(gaps[i], F.lit(40)), F.left(gaps[i + 1], F.lit(20))))
+            # A short gap holds fewer than 40 characters, so the matches and gaps before it belong to the context too.
+            context = F.lower(F.concat_ws(" ", F.right(behind(i), F.lit(40)), F.left(gaps[i + 1], F.lit(20))))
             score = (F.lit(kind.score) + F.when(F.rlike(context, F.lit(kind.near)), 0.3).otherwise(0.0)
                      - F.when(F.rlike(context, F.lit(AGAINST)), 0.3).otherwise(0.0))
             return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.char_length(v)).alias("end"),

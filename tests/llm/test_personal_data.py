@@ -51,9 +51,10 @@ def test_long_runs_and_many_matches(spark):
 
 def test_checksum_and_context_decide_on_loose_kinds(spark):
     rows = [(1, "pay to IBAN DE89 3704 0044 0532 0130 00 please", None), (2, "IBAN DE88 3704 0044 0532 0130 00", None),
-            (3, "my ssn is 123-45-6789", None), (4, "part 123-45-6789", None)]
+            (3, "my ssn is 123-45-6789", None), (4, "part 123-45-6789", None),
+            (5, "social security 123-45-6789, 123-45-6790 and 123-45-6791", None)]
     kinds = {i: [k for k, _, _ in s] for i, s in spans_of(spark, rows, strict=False)}
-    assert kinds == {1: ["iban"], 2: [], 3: ["social_number"], 4: []}
+    assert kinds == {1: ["iban"], 2: [], 3: ["social_number"], 4: [], 5: ["social_number"] * 3}
 
 
 def test_empty_table(spark):
