@@ -22,6 +22,7 @@ from floe.session import job
 
 # Room for the position of a word: texts hold under 2^30 words, as a string holds under 2^31 bytes.
 POSITION_BITS = 30
+SAMPLE_BYTES, REPEATS = 1 << 16, 10
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ def _repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found at least twice.
 
     Each window becomes one long: 34 bits of its hash, then 30 bits of its position.
-    Sorted, equal windows become neighbours; their words are then compared, so a hash
-    collision is never taken for a repetition.
+    Sorted, equal windows become neighbours, and their words are then compared.  If windows
+    with different words share their bits, the windows are sorted by their words instead.
     """
     starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     keys = F.transform(starts, lambda w, i: F.shiftleft(F.xxhash64(w, words[i + 1], words[i + 2]), POSITION_BITS)
@@ -46,16 +47,27 @@ def _repeated_words(words: Column) -> Column:
     def position(key: Column) -> Column:
         return key.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
 
+    def by_words() -> Column:
+        def same(x: Column, y: Column) -> Column:
+            return (x.a == y.a) & (x.b == y.b) & (x.c == y.c)
+
+        windows = F.transform(starts, lambda w, i: F.struct(w.alias("a"), words[i + 1].alias("b"), words[i + 2].alias("c"), i.alias("at")))
+        found = let(F.sort_array(windows), lambda s: F.filter(s, lambda x, i: F.coalesce(same(x, F.get(s, i + 1)), F.lit(False)) | (
+            (i > 0) & F.coalesce(same(x, F.get(s, i - 1)), F.lit(False)))))
+        return F.size(F.array_distinct(F.flatten(F.transform(found, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
+
     def covered(k: Column) -> Column:
         near = F.filter(k, lambda key, i: F.shiftright(key, POSITION_BITS) == F.shiftright(F.get(k, i + 1), POSITION_BITS))
         after = F.filter(k, lambda key, i: (i > 0) & (
             F.shiftright(key, POSITION_BITS) == F.shiftright(F.get(k, i - 1), POSITION_BITS)))
         pairs = F.transform(F.arrays_zip(near.alias("x"), after.alias("y")),
                             lambda p: F.struct(position(p.x).alias("x"), position(p.y).alias("y")))
-        equal = F.filter(pairs, lambda p: (words[p.x] == words[p.y]) & (words[p.x + 1] == words[p.y + 1])
-                         & (words[p.x + 2] == words[p.y + 2]))
-        return F.size(F.array_distinct(F.flatten(F.transform(
-            equal, lambda p: F.array(p.x, p.x + 1, p.x + 2, p.y, p.y + 1, p.y + 2)))))
+
+        def equal(p: Column) -> Column:
+            return (words[p.x] == words[p.y]) & (words[p.x + 1] == words[p.y + 1]) & (words[p.x + 2] == words[p.y + 2])
+
+        return let(pairs, lambda found: F.when(F.forall(found, equal), F.size(F.array_distinct(F.flatten(F.transform(
+            found, lambda p: F.array(p.x, p.x + 1, p.x + 2, p.y, p.y + 1, p.y + 2)))))).otherwise(by_words()))
 
     return let(F.sort_array(keys), covered)
 
@@ -88,22 +100,29 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 500) -> list[Rule]:
-    """Rules in falling order of rejection per second, measured on at most ``sample_rows`` texts.
+    """Rules in falling order of rejection per second, measured on at most ``sample_rows`` texts of up to ``SAMPLE_BYTES``.
 
-    An empty table gives the rules in the order given.
+    Each rule reads the sample ``REPEATS`` times, and the time that a rule without work takes is
+    left out.  An empty sample gives the rules in the order given.
     """
-    rows = docs.select(text_or_empty(text).alias("text")).sample(0.2, seed=7).take(sample_rows)
+    rows = docs.select(text_or_empty(text).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES).sample(0.2, seed=7).take(sample_rows)
     if not rows:
         return list(rules)
     sample = docs.sparkSession.createDataFrame(rows, "text string").repartition(1)
     sample = sample.select("text", text_statistics(F.col("text")).alias("stats")).persist()
     try:
-        total = sample.count()
+        sample.count()
+        repeated = sample.select("text", "stats", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))).alias("time"))
+
+        def measure(rejects: Column) -> tuple[int, float]:
+            began = time.perf_counter()
+            return repeated.agg(F.count_if(rejects)).first()[0], time.perf_counter() - began
+
+        idle = min(measure(F.col("time") < 0)[1] for _ in range(2))
         gain = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects(F.col("text"), F.col("stats")))).first()[0]
-            gain[rule.name] = rejected / total / (time.perf_counter() - began)
+            rejected, seconds = measure((F.col("time") > 0) & rule.rejects(F.col("text"), F.col("stats")))
+            gain[rule.name] = rejected / max(seconds - idle, 0.001)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda r: -gain[r.name])

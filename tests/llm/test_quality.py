@@ -35,6 +35,14 @@ def test_statistics_equal_plain_loops(spark):
         == sorted(map(str, [(i, *plain_statistics(t)) for i, t, _ in rows]))
 
 
+def test_colliding_hashes_hide_no_repetition(spark, monkeypatch):
+    monkeypatch.setattr(quality, "POSITION_BITS", 60)  # leaves four bits of each hash
+    r = random.Random(8)
+    rows = [(i, " ".join(r.choice("abcdefgh") for _ in range(150)), None) for i in range(60)]
+    got = {r.doc_id: r.n_repeat_words for r in quality.quality_cascade(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: plain_statistics(t)[-1] for i, t, _ in rows}
+
+
 def test_order_of_rules_changes_no_verdict(spark):
     docs = spark.createDataFrame(made_up_rows(), SCHEMA).repartition(3)
     one = quality.quality_cascade(docs, quality.RULES)
