@@ -29,6 +29,7 @@ ROWS = 6
 # A part of a bucket holds about so many texts and bytes at most.
 PART_TEXTS, PART_BYTES = 1024, 8 << 20
 COLUMNS = 4096
+FILTER_WORDS = 1 << 18
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -155,6 +156,19 @@ def _buckets(bands: DataFrame) -> DataFrame:
     return bands.join(several.groupBy("n", "texts_1", "texts_2").agg(F.min("band").alias("band")).select("band"), "band")
 
 
+def _likely(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``, so that their texts need no shuffle.
+
+    Every key sets one of ``64 * FILTER_WORDS`` bits, which are broadcast.  Their number is fixed:
+    with very many keys more rows pass, and none is ever lost.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(64 * FILTER_WORDS))
+    bits = keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))).alias("bits"))
+    found = rows.withColumn("place", place).withColumn("word", F.floor(F.col("place") / 64)).join(F.broadcast(bits), "word")
+    return found.where(F.getbit("bits", (F.col("place") % 64).cast("int")) == 1).select(rows.columns)
+
+
 def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = WORDS,
                          similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """``id``, ``key`` (of the text), ``class_key``, ``class_id``, ``n_copies`` and ``n_links`` for every row.
@@ -170,7 +184,7 @@ def similar_text_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     bands = signed.groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
     members = stage(_buckets(bands), "buckets")
     wanted = members.groupBy("key").agg(F.collect_list("band").alias("bands"))
-    texts = stage(rows.select("key", "text").join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]).join(wanted, "key"), "texts")
+    texts = stage(_likely(rows.select("key", "text"), members).dropDuplicates(["key"]).join(wanted, "key"), "texts")
     similar = stage(_compared(_blocks(members, texts), words, similarity), "similar")
     labels = components(similar.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b")))
 
