@@ -122,7 +122,9 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     keyed = pages.select("id", "uri", "payload").withColumn("digest", F.when(F.length("payload") >= min_bytes, F.sha1("payload")))
     first = (keyed.where("digest is not null").groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    return keyed.join(first, "digest", "left").select(
+    # A short payload gets a key of its own that matches nothing; nulls would all meet in one task.
+    own = F.concat_ws("-", F.lit("short"), F.xxhash64("id", "uri", "payload"))
+    return keyed.withColumn("digest", F.coalesce("digest", own)).join(first, "digest", "left").select(
         "id", "uri", "payload", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
 
 
@@ -181,7 +183,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield _batch(rows)
 
     n = max(archives.count(), 1)
-    return archives.select("path").repartition(n, "path").mapInArrow(read, RECORDS)
+    return archives.select("path").repartitionByRange(n, "path").mapInArrow(read, RECORDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
