@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floe.llm.columns import let, read_corpus, text_or_empty
+from floe.llm.popular import join_facts
 from floe.llm.staging import stage
 from floe.session import job
 
@@ -48,9 +49,9 @@ def dropped_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text: str = "t
              .select(F.unhex(F.md5(_ascii_lower(F.col("line")))).alias("hash"), "id", "text_key", "pos"))
     held = stage(lines.repartitionByRange("hash", "id").sortWithinPartitions("hash", "id", "pos")
                  .groupBy("hash", "id").agg(F.collect_list(F.struct("text_key", "pos")).alias("places")), "lines")
-    shared = (held.groupBy("hash").agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).select("hash", "keeper"))
-    lost = (held.join(shared, "hash").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    shared = stage(held.groupBy("hash").agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper"))
+                   .where(F.col("n_docs") >= min_docs), "shared-lines")
+    lost = (join_facts(held, shared, "hash", "n_docs").where(~F.col("id").eqNullSafe(F.col("keeper")))
             .select("id", F.explode("places").alias("place")).select("id", "place.*"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % 64)
     return (lost.groupBy("id", "text_key", F.floor(F.col("pos") / 64).cast("int").alias("word"))
