@@ -14,7 +14,7 @@ tree becomes a table of intervals, each with what it adds to the log-probability
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,25 +49,25 @@ def _places(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data is not None else np.empty(0, np.uint8)
     sizes = np.diff(ends)
-    # ``DEPTH`` ends between two texts: the first of them closes the text before.
-    line = np.full(len(raw) + DEPTH * (len(texts) + 1), END, np.uint8)
+    # ``DEPTH`` ends between two texts: the first of them closes the text before.  Eight bytes can be read from every place.
+    line = np.full(len(raw) + DEPTH * len(texts) + 8, END, np.uint8)
     inside = np.arange(len(raw)) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), sizes)
     line[inside] = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
-    code = np.zeros(len(line) - DEPTH, np.uint64)
-    for back in range(DEPTH + 1):
-        code |= line[DEPTH - back:len(line) - back].astype(np.uint64) << np.uint64(8 * (DEPTH - back))
+    # Read as one little-endian number, the bytes up to the next one have that next byte on top.
+    code = np.ndarray(len(line) - 7, "<u8", line, strides=(1,))
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])
     wanted = np.arange(begins[-1]) + np.repeat((DEPTH - 1) * np.arange(len(texts)), sizes + 1)
-    return code[wanted], begins
+    return code[wanted] & np.uint64((1 << 8 * (DEPTH + 1)) - 1), begins
 
 
-def _sums(texts: DataFrame, make: Callable[[list[str]], np.ndarray]) -> DataFrame:
-    """``value`` and ``n``: how often each number comes up in what ``make`` returns for the texts."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """``value`` and ``n``: how often the word with each hash comes up in the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
-                values, n = np.unique(make(batch.column(0).slice(start, 512).to_pylist()), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(n.astype(np.int64))], names=["value", "n"])
+                hashes = word_hashes(batch.column(0).slice(start, 512).cast(pa.string()), lower=True)[0]
+                values, n = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], names=["value", "n"])
 
     return texts.mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
@@ -82,8 +82,8 @@ def _count_places(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], names=["place", "n"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                held.append(_places(batch.column(0).slice(start, 256).cast(pa.string()))[0])
+            for start in range(0, batch.num_rows, 1024):
+                held.append(_places(batch.column(0).slice(start, 1024).cast(pa.string()))[0])
                 size += len(held[-1])
                 if size >= PLACES:
                     yield counted()
@@ -130,7 +130,8 @@ def learn(texts: DataFrame) -> DataFrame:
         chance = F.when(F.col("kept"), (F.col("x.n") + SMOOTHING * F.col("x.chance")) / (F.col("seen") + SMOOTHING)).otherwise(F.col("x.chance"))
         # What a byte unseen in a state loses there is kept apart, in the interval of ANY.
         value = F.when(F.col("kept"), F.log(chance) - F.col("passed")).otherwise(F.col("x.value"))
-        states = stage(rows.select("context", "kept", "passes", "passed", "x.place", chance.alias("chance"), value.alias("value"),
+        # Places outside states are only needed by longer contexts.
+        states = stage((rows if depth < DEPTH else rows.where("kept")).select("context", "kept", "passes", "passed", "x.place", chance.alias("chance"), value.alias("value"),
                                    (value - F.col("x.value")).alias("adds")), f"states_{depth}")
         known = states.select("place", "chance", "value", "passed")
         kept = states.where("kept")
@@ -158,8 +159,16 @@ def tree_scores(texts: pa.StringArray, steps: Steps) -> np.ndarray:
     """log10 of each text's probability, its end included, as far as the intervals in ``steps`` add to it."""
     at, value = steps
     place, begins = _places(texts)
-    context = place & np.uint64((1 << 8 * DEPTH) - 1) | np.uint64(ANY << 8 * DEPTH)
-    each = value[np.searchsorted(at, place, "right") - 1] + value[np.searchsorted(at, context, "right") - 1]
+    each = np.empty(len(place))
+    for start in range(0, len(place), PLACES):
+        # Most places come up many times.  Each different one is looked up once, in order, which keeps to near memory.
+        coded = pa.array(place[start:start + PLACES]).dictionary_encode()
+        order = np.argsort(coded.dictionary.to_numpy())
+        once = coded.dictionary.to_numpy()[order]
+        context = once & np.uint64((1 << 8 * DEPTH) - 1) | np.uint64(ANY << 8 * DEPTH)
+        adds = np.empty(len(once))
+        adds[order] = value[np.searchsorted(at, once, "right") - 1] + value[np.searchsorted(at, context, "right") - 1]
+        each[start:start + PLACES] = adds[coded.indices.to_numpy()]
     return np.add.reduceat(each, begins[:-1]) / np.log(10) if len(texts) else np.empty(0)
 
 
@@ -168,8 +177,8 @@ def _further_scores(texts: DataFrame, blocks: list[Broadcast[Steps]]) -> DataFra
     def one_pass(steps: Broadcast[Steps]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, batch.num_rows, 256):
-                    part = batch.slice(start, 256)
+                for start in range(0, batch.num_rows, 1024):
+                    part = batch.slice(start, 1024)
                     yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(tree_scores(part.column("text").cast(pa.string()), steps.value))],
                                                      names=["key", "further"])
 
@@ -198,7 +207,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
         return spark.sparkContext.broadcast(as_steps(part.toArrow()))
 
     steps = block(0)
-    counts = stage(_sums(known, lambda t: word_hashes(pa.array(t, pa.string()), lower=True)[0].view(np.int64)), "words")
+    counts = stage(_count_words(known), "words")
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = known.count()
     total, kinds = words + ends, distinct + (ends > 0)
@@ -210,8 +219,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, logs = frequent.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
                 texts = part.column("text").cast(pa.string())
                 hashes, begins = word_hashes(texts, lower=True)
                 hashes = hashes.view(np.int64)

@@ -83,3 +83,11 @@ def test_states_grow_with_the_text(spark):
 
 def test_empty_table(spark):
     assert suffix_tree.score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_large_batches_lose_no_row(spark):
+    df = spark.range(0, 5000, numPartitions=1).select(F.col("id").alias("doc_id"), F.concat(F.lit("ba ke "), F.col("id") % 7).alias("text"))
+    ids, rows, tokens = suffix_tree.score_texts(df, F.lit(True)).agg(F.countDistinct("id"), F.count("*"), F.max("train_tokens")).first()
+    assert (ids, rows, tokens) == (5000, 5000, 20_000)
+    places = suffix_tree._count_places(df.select("text")).agg(F.sum("n")).first()[0]
+    assert places == df.agg(F.sum(F.length("text") + 1)).first()[0]
