@@ -1,4 +1,4 @@
-"""Reports that a data team reads daily: editing activity, feed health, lateness, smoothed readings.
+"""Reports that a data team reads daily: editing activity, feed health, lateness, and series and alerts from readings.
 
 No report gathers a busy key in one task: rows are first reduced to groups whose size is
 bounded by time (half-hour slots of an editor, instants of a key), and only those are
@@ -7,18 +7,25 @@ put in order.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floe.functions.arithmetic import floor_to
-from floe.functions.parsing import SIGNED_DIGITS, decode_time_message, decode_user_profile
+from floe.functions.parsing import SIGNED_DIGITS, decode_time_message, decode_user_profile, parse_csv_line
 from floe.operators.lateness import running_watermark
 from floe.operators.ordered import collapse_copies, plan_buckets, prefix_aggregate
 from floe.session import job, run_folder
 from floe.sources.tables import read_table
+from floe.sources.text import from_rows
 
 SESSION_GAP_S = 1_800
 HOUR_MS = 3_600_000
+DAY_US = 86_400_000_000
+# The greatest value that is no alert, for keys with a limit of their own and for all others.
+KEY_LIMITS = {"00000001": 600, "00000002": 800}
+OTHER_LIMIT = 1_000
 # Shares of rows, in thousandths, that the lateness profile gives a delay for.
 PERCENTILES = {"p50_ms": 500, "p90_ms": 900, "p99_ms": 990, "p999_ms": 999}
 
@@ -126,8 +133,7 @@ def hour_moving_mean(spark: SparkSession, data_dir: str, span_ms: int = HOUR_MS)
     taken off again ``span_ms`` later, so a running sum gives the moving one.  Each span of
     a key is summed on its own and starts with the entries of the span before.
     """
-    readings = (read_table(spark, data_dir, "readings").select("seq", "key", "event_ms", "value").dropDuplicates(["seq"])
-                .dropna(subset=["key", "event_ms", "value"]))
+    readings = _whole_readings(spark, data_dir)
     instants = readings.groupBy("key", "event_ms").agg(F.count("*").alias("n"), F.sum(F.col("value").cast("bigint")).alias("total"))
     start = floor_to("event_ms", span_ms)
 
@@ -146,6 +152,120 @@ def hour_moving_mean(spark: SparkSession, data_dir: str, span_ms: int = HOUR_MS)
         "seq", "key", "event_ms", "value", "n", (F.col("total").cast("double") / F.col("n")).alias("mean"))
 
 
+@job
+def edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edit that another editor undid within a day, with the first edit that did.
+
+    An edit undoes an earlier one of the same page by the opposite change in size.  Edits
+    without a user count as one user's.  Every edit stands in its own day to be undone, and in
+    that day and the one before to undo, so a page's edits are put in order a few days at a
+    time.  No pairs are formed: the next opposite edit decides, or if it is by the same
+    user, the first one after it by somebody else.
+    """
+    edits = _edits(spark, data_dir, "title", "user", "byte_diff", "edit_ts").where("byte_diff != 0").withColumn("at", F.unix_micros("edit_ts"))
+    day = floor_to("at", DAY_US)
+    placed = edits.withColumn("size", F.abs(F.col("byte_diff").cast("bigint"))).withColumn("grows", F.col("byte_diff") > 0).select(
+        "*", day.alias("own_day"), F.explode(F.array(day, day - DAY_US)).alias("day"))
+    edit = F.struct("at", "edit_id", "user", "edit_ts")
+    latest_first = Window.partitionBy("title", "size", "day", "grows").orderBy(F.desc("at"), F.desc("edit_id"))
+    after = F.lag(edit).over(latest_first)
+    with_after = placed.withColumn("after", F.when(~after["user"].eqNullSafe(F.col("user")), after))
+    by_other = F.last("after", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    later = Window.partitionBy("title", "size", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def next_edit(grows: Column) -> Column:
+        return F.min(F.when(grows, F.struct("at", "edit_id", "user", "edit_ts", "by_other"))).over(later)
+
+    nexts = with_after.withColumn("by_other", by_other).select(
+        "*", next_edit(F.col("grows")).alias("next_up"), next_edit(~F.col("grows")).alias("next_down"))
+    opposite = nexts.where("day = own_day").withColumn("next", F.when(F.col("grows"), F.col("next_down")).otherwise(F.col("next_up")))
+    same_user = F.col("next.user").eqNullSafe(F.col("user"))
+    undo = F.when(same_user, F.col("next.by_other")).otherwise(F.struct("next.at", "next.edit_id", "next.user", "next.edit_ts"))
+    return opposite.where("next IS NOT NULL").withColumn("undo", undo).where(F.col("undo.at") - F.col("at") <= DAY_US).select(
+        "edit_id", "title", "user", "byte_diff", F.col("undo.edit_id").alias("undone_by"), F.col("undo.user").alias("undone_user"),
+        F.col("undo.edit_ts").alias("undone_ts"))
+
+
+def _whole_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (read_table(spark, data_dir, "readings").select("seq", "key", "event_ms", "value").dropDuplicates(["seq"])
+            .dropna(subset=["key", "event_ms", "value"]))
+
+
+@job
+def limit_breaches(spark: SparkSession, data_dir: str, limits: Mapping[str, int] = KEY_LIMITS, other_limit: int = OTHER_LIMIT) -> DataFrame:
+    """Every stretch of a key's readings, by event time, that stay above the key's limit.
+
+    ``limits`` holds the keys with a limit of their own.  All readings of a stretch, and the one that
+    ends it, have the same last calm reading before them.  That one is looked for within an
+    hour, and carried on from earlier hours by one row for each.
+    """
+    own = F.broadcast(from_rows(spark, list(limits.items()), "key string, own_limit int"))
+    readings = _whole_readings(spark, data_dir).join(own, "key", "left").select(
+        "key", "seq", "event_ms", "value", F.coalesce("own_limit", F.lit(other_limit)).alias("max_allowed"), floor_to("event_ms", HOUR_MS).alias("hour"))
+    above = F.col("value") > F.col("max_allowed")
+    calm = F.when(~above, F.struct("event_ms", "seq"))
+    earlier_hours = Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = readings.groupBy("key", "hour").agg(F.max(calm).alias("calm")).select("key", "hour", F.max("calm").over(earlier_hours).alias("carried"))
+    earlier = Window.partitionBy("key", "hour").orderBy("event_ms", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (readings.withColumn("within", F.max(calm).over(earlier)).join(hours, ["key", "hour"])
+              .withColumn("calm_before", F.coalesce("within", "carried")))
+    first = F.min(F.when(above, F.struct("event_ms", "seq")))
+    return (placed.groupBy("key", "max_allowed", "calm_before")
+            .agg(first["seq"].alias("first_seq"), first["event_ms"].alias("start_ms"), F.max(F.when(above, F.col("event_ms"))).alias("last_ms"),
+                 F.min(F.when(~above, F.col("event_ms"))).alias("cleared_ms"), F.count_if(above).alias("n"), F.max(F.when(above, F.col("value"))).alias("peak"))
+            .where("n > 0").drop("calm_before"))
+
+
+@job
+def hourly_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for every hour of each key, from its first reading to its last, with the latest value known at the hour's end.
+
+    Readings whose event time is not above 0 come from clocks that were not set, and are left out.
+    """
+    hour = floor_to("event_ms", HOUR_MS)
+    hours = _whole_readings(spark, data_dir).where("event_ms > 0").groupBy("key", hour.alias("start")).agg(
+        F.count("*").alias("n"), F.max(F.struct("event_ms", "seq", "value")).alias("latest"))
+    following = F.lead("start").over(Window.partitionBy("key").orderBy("start"))
+    until = F.coalesce(following - HOUR_MS, F.col("start"))
+    filled = hours.withColumn("until", until).select("*", F.explode(F.sequence("start", "until", F.lit(HOUR_MS).cast("bigint"))).alias("at"))
+    return filled.select("key", F.timestamp_millis("at").alias("hour"), F.when(F.col("at") == F.col("start"), F.col("n")).otherwise(0).alias("n"),
+                         F.col("latest.value").alias("value"), (F.col("at") + HOUR_MS - F.col("latest.event_ms")).alias("age_ms"))
+
+
+def _trimmed(text: Column) -> Column:
+    """``text`` without blanks, tabs and carriage returns at both ends; null if nothing is left."""
+    return F.nullif(F.btrim(text, F.lit(" \t\r")), F.lit(""))
+
+
+@job
+def merged_roster(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """One row per person of all roster files: the last entry, by file name and line, with the numbers of entries and versions.
+
+    The run's folder also gets ``quarantine``, the lines that are neither blank nor entries,
+    and ``conflicts``, every entry of the people with several versions (``roster_findings``).
+    """
+    folder = run_folder(spark, "merged_roster", run_id)
+    lines = read_table(spark, data_dir, "csv_lines").where("line_no != 1").withColumn("entry", parse_csv_line("value"))
+    (lines.where(~F.col("entry.ok") & _trimmed(F.col("value")).isNotNull()).select("file", "line_no", "value")
+     .write.mode("overwrite").parquet(f"{folder}/quarantine"))
+    entries = lines.where("entry.ok").select(
+        F.col("entry.id").alias("id"), _trimmed(F.col("entry.name")).alias("name"), _trimmed(F.col("entry.address")).alias("address"), "file", "line_no")
+    versions = entries.groupBy("id", "name", "address").agg(F.count("*").alias("entries"), F.max(F.struct("file", "line_no")).alias("last"))
+    people = versions.groupBy("id").agg(
+        F.max_by(F.struct("name", "address"), "last").alias("text"), F.max("last").alias("last"),
+        F.sum("entries").alias("entries"), F.count("*").alias("versions"))
+    roster = people.select("id", "text.name", "text.address", "last.file", "last.line_no", "entries", "versions")
+    entries.join(roster.where("versions > 1").select("id"), "id", "left_semi").write.mode("overwrite").parquet(f"{folder}/conflicts")
+    return roster
+
+
+def roster_findings(spark: SparkSession, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """(lines in quarantine; all entries of people with conflicting ones) of a run of the merged roster."""
+    folder = run_folder(spark, "merged_roster", run_id)
+    return (spark.read.schema("file string, line_no int, value string").parquet(f"{folder}/quarantine"),
+            spark.read.schema("id int, name string, address string, file string, line_no int").parquet(f"{folder}/conflicts"))
+
+
 EDITOR_SESSIONS_SQL = """
 WITH e AS (
   SELECT DISTINCT edit_id, "user", edit_ts, title, byte_diff FROM edit_events WHERE "user" IS NOT NULL
@@ -189,3 +309,53 @@ WITH r AS (
 SELECT seq, key, event_ms, value, count(*) OVER w AS n, (sum(value) OVER w)::DOUBLE / count(*) OVER w AS mean
 FROM r WINDOW w AS (PARTITION BY key ORDER BY event_ms RANGE BETWEEN 3599999 PRECEDING AND CURRENT ROW)
 """
+
+EDIT_REVERTS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, title, "user", byte_diff, edit_ts FROM edit_events WHERE byte_diff <> 0)
+SELECT a.edit_id, a.title, a."user", a.byte_diff, b.edit_id AS undone_by, b."user" AS undone_user, b.edit_ts AS undone_ts
+FROM e a JOIN e b ON a.title = b.title AND a.byte_diff::BIGINT = -b.byte_diff::BIGINT AND b.edit_ts > a.edit_ts
+  AND b.edit_ts <= a.edit_ts + INTERVAL 24 HOUR AND a."user" IS DISTINCT FROM b."user"
+QUALIFY row_number() OVER (PARTITION BY a.edit_id ORDER BY b.edit_ts, b.edit_id) = 1
+"""
+
+LIMIT_BREACHES_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, key, event_ms, value, CASE key WHEN '00000001' THEN 600 WHEN '00000002' THEN 800 ELSE 1000 END AS max_allowed
+  FROM readings WHERE key IS NOT NULL AND event_ms IS NOT NULL AND value IS NOT NULL
+), o AS (
+  SELECT *, lead(event_ms) OVER k AS next_ms, row_number() OVER k
+         - row_number() OVER (PARTITION BY key, value > max_allowed ORDER BY event_ms, seq) AS run
+  FROM r WINDOW k AS (PARTITION BY key ORDER BY event_ms, seq)
+)
+SELECT key, max_allowed, arg_min(seq, (event_ms, seq)) AS first_seq, min(event_ms) AS start_ms, max(event_ms) AS last_ms,
+       arg_max(struct_pack(ms := next_ms), (event_ms, seq)).ms AS cleared_ms, count(*) AS n, max(value) AS peak
+FROM o WHERE value > max_allowed GROUP BY key, max_allowed, run
+"""
+
+HOURLY_FILLED_SERIES_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, key, event_ms, value, event_ms // 3600000 AS h FROM readings
+  WHERE key IS NOT NULL AND event_ms > 0 AND value IS NOT NULL
+), hours AS (
+  SELECT key, unnest(range(min(h), max(h) + 1)) AS h FROM r GROUP BY key
+), c AS (
+  SELECT key, h, count(*) AS n, max(event_ms) AS last_ms, arg_max(value, (event_ms, seq)) AS value FROM r GROUP BY key, h
+)
+SELECT hours.key, make_timestamp(hours.h * 3600000000) AS hour, coalesce(c.n, 0) AS n,
+       last_value(c.value IGNORE NULLS) OVER w AS value, (hours.h + 1) * 3600000 - last_value(c.last_ms IGNORE NULLS) OVER w AS age_ms
+FROM hours LEFT JOIN c ON hours.key = c.key AND hours.h = c.h
+WINDOW w AS (PARTITION BY hours.key ORDER BY hours.h)
+"""
+
+MERGED_ROSTER_SQL = """
+WITH l AS (
+  SELECT file, line_no, string_split(value, ',') AS f FROM csv_lines WHERE line_no <> 1
+), e AS (
+  SELECT try_cast(f[1] AS INT) AS id, nullif(trim(f[2], ' ' || chr(9) || chr(13)), '') AS name,
+         nullif(trim(f[3], ' ' || chr(9) || chr(13)), '') AS address, file, line_no
+  FROM l WHERE len(f) = 3 AND regexp_full_match(f[1], '-?[0-9]+') AND try_cast(f[1] AS INT) IS NOT NULL
+)
+SELECT id, name, address, file, line_no, count(*) OVER (PARTITION BY id) AS entries,
+       (SELECT count(*) FROM (SELECT DISTINCT name, address FROM e o WHERE o.id = e.id)) AS versions
+FROM e QUALIFY row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) = 1
+"""
