@@ -16,10 +16,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def scalar_with_setup(setup: Callable[[], Any], fn: Callable[[Any, pd.Series], pd.Series],
@@ -90,47 +94,90 @@ def mergeable_aggregate(df: DataFrame, key: str, value: str, agg: MergeableAggre
     return part.groupBy(key).applyInPandas(final, f"{key} {key_type}, {out_col} {agg.result_type}")
 
 
-def grouped_apply(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+def _batch(rows: list[tuple], fields: T.StructType) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[] for _ in fields]
+    schema = to_arrow_schema(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def grouped_apply(df: DataFrame, keys: list[str], fn: Callable[[tuple, dict[str, list]], list[tuple]],
                   schema: str, partitions: int | None = None) -> DataFrame:
     """``fn`` over all rows of each group of ``keys``, streamed through sorted partitions.
 
+    ``fn(group, rows)`` gets the values of ``keys`` and the other columns as lists, with None for
+    null, and returns any number of rows of ``schema``; the result has the keys before them.
+    Plain lists keep a call at a few microseconds, as most groups may have one row.
+
     Rows are exchanged by ``keys`` and sorted inside each partition, so a group's
-    rows arrive together; Arrow batches flow through ``mapInPandas`` and only the
+    rows arrive together; Arrow batches flow through ``mapInArrow`` and only the
     group that runs past the end of a batch is held back.  Memory is bounded by the
     largest group, and there is no per-group task or round trip.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys)
-
-    def apply_all(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        outs = [fn(grp) for _, grp in pdf.groupby(keys, sort=False, dropna=False)]
-        if outs:
-            yield pd.concat(outs, ignore_index=True)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
+    others = [c for c in df.columns if c not in keys]
+    ordered = df.select(*keys, *others).repartition(n, *keys).sortWithinPartitions(*keys)
+    result = T.StructType.fromDDL(schema)
+
+    def apply_all(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        groups = table.select(keys).take(pa.array(starts))
+        columns = {c: table.column(c).to_pylist() for c in others}
+        ends, out, of = [*starts[1:].tolist(), table.num_rows], [], []
+        for i, (group, a, b) in enumerate(zip(zip(*[groups.column(k).to_pylist() for k in keys], strict=True), starts.tolist(), ends, strict=True)):
+            for row in fn(group, {c: v[a:b] for c, v in columns.items()}):
+                out.append(row)
+                of.append(i)
+        made = _batch(out, result)
+        kept = [pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type)
+                for c in groups.take(pa.array(of, pa.int64())).columns]
+        return pa.RecordBatch.from_arrays([*kept, *made.columns], names=[*keys, *made.schema.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Whole batches of one unfinished group are kept as they are and joined once.
+        pending: list[pa.RecordBatch] = []
         for b in batches:
-            if pending is not None and len(pending):
-                b = pd.concat([pending, b], ignore_index=True)
-            last = b.iloc[-1]
-            same = pd.Series(True, index=b.index)
-            for k in keys:
-                same &= (b[k] == last[k]) | (b[k].isna() & pd.isna(last[k]))
-            done, pending = b[~same], b[same]
-            if len(done):
-                yield from apply_all(done)
-        if pending is not None and len(pending):
-            yield from apply_all(pending)
-
-    return ordered.mapInPandas(run, schema)
+            if not b.num_rows:
+                continue
+            starts = _group_starts(b, keys)
+            if pending and [c[-1] for c in pending[-1].select(keys).columns] == [c[0] for c in b.select(keys).columns]:
+                if len(starts) == 1:
+                    pending.append(b)
+                    continue
+                pending.append(b.slice(0, starts[1]))
+                yield apply_all(pa.Table.from_batches(pending), np.array([0]))
+                starts = starts[1:]
+            elif pending:
+                yield apply_all(pa.Table.from_batches(pending), np.array([0]))
+            if len(starts) > 1:
+                done = pa.Table.from_batches([b.slice(starts[0], starts[-1] - starts[0])])
+                yield apply_all(done, starts[:-1] - starts[0])
+            pending = [b.slice(starts[-1])]
+        if pending:
+            yield apply_all(pa.Table.from_batches(pending), np.array([0]))
+
+    return ordered.mapInArrow(run, T.StructType([*[df.schema[k] for k in keys], *result.fields]))
+
+
+def _group_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Positions in a sorted batch at which a group of ``keys`` begins."""
+    new = np.zeros(batch.num_rows, dtype=bool)
+    new[0] = True
+    for k in keys:
+        c = batch.column(k)
+        a, b = c[1:], c[:-1]
+        same = pc.fill_null(pc.equal(a, b), False).to_numpy(zero_copy_only=False)
+        new[1:] |= ~(same | (a.is_null().to_numpy(zero_copy_only=False) & b.is_null().to_numpy(zero_copy_only=False)))
+    return np.flatnonzero(new)
 
 
 def window_apply(df: DataFrame, key: str, time_col: str, duration: str,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """``fn`` over all rows of one key and tumbling window; rows carry ``window_start``, ``window_end``."""
+                 fn: Callable[[tuple, dict[str, list]], list[tuple]], schema: str) -> DataFrame:
+    """``fn`` over all rows of one key and tumbling window, as in ``grouped_apply``.
+
+    A group is (key, ``window_start``, ``window_end``).
+    """
     w = F.window(time_col, duration)
     framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
-    return grouped_apply(framed, [key, "window_start"], fn, schema)
+    return grouped_apply(framed, [key, "window_start", "window_end"], fn, schema)
 
 
 TRUNCATED_MEAN = MergeableAggregate(

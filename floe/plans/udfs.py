@@ -91,11 +91,8 @@ def udaf_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
     return mergeable_aggregate(r, "key", "value", TRUNCATED_MEAN, "mean")
 
 
-def _window_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    first = pdf.iloc[:1][["key", "window_start", "window_end"]].reset_index(drop=True)
-    first["count"] = len(pdf)
-    first["min_value"] = pdf["value"].min()
-    return first
+def _window_stats(window: tuple, rows: dict[str, list]) -> list[tuple]:
+    return [(len(rows["value"]), min((v for v in rows["value"] if v is not None), default=None))]
 
 
 @job
@@ -103,4 +100,4 @@ def udf_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 2 s arrival window, row count and least value from a user function over the window's rows."""
     r = read_table(spark, data_dir, "readings").where("key IS NOT NULL").select("key", "value", "arrived")
     return window_apply(r, "key", "arrived", "2 seconds", _window_stats,
-                        "key string, window_start timestamp, window_end timestamp, count bigint, min_value int")
+                        "count bigint, min_value int")
