@@ -5,8 +5,8 @@
 * ``flat_map``: a Python UDTF emitting any number of typed rows per input row.
 * ``map_partitions``: a function over whole partitions (``mapInPandas``).
 * ``mergeable_aggregate``: a user aggregate given by create, add, merge and result;
-  partials are built per partition and key in ``mapInPandas`` (the map-side
-  combine), exchanged by key and merged in ``applyInPandas``.
+  partials are built per partition and key in ``mapInArrow`` (the map-side
+  combine), exchanged by key and merged in ``grouped_apply``.
 * ``window_apply``: a function over all rows of one key and time window.
 """
 
@@ -56,42 +56,48 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterato
 
 @dataclass
 class MergeableAggregate:
-    """A user aggregate: ``create() -> acc``, ``add(acc, values) -> acc`` (one batch of
-    values), ``merge(acc, acc) -> acc`` and ``result(acc) -> value``.  Accumulators
+    """A user aggregate: ``create() -> acc``, ``add(acc, values) -> acc`` (a list of
+    one batch's values, None for null), ``merge(acc, acc) -> acc`` and ``result(acc) -> value``.  Accumulators
     are tuples of numbers described by ``acc_schema``."""
 
     create: Callable[[], tuple]
-    add: Callable[[tuple, pd.Series], tuple]
+    add: Callable[[tuple, list], tuple]
     merge: Callable[[tuple, tuple], tuple]
     result: Callable[[tuple], Any]
     acc_schema: list[tuple[str, str]]
     result_type: str
 
 
+# Accumulators that a task holds before it passes them on; the merge step joins what is split by it.
+HELD_KEYS = 100_000
+
+
 def mergeable_aggregate(df: DataFrame, key: str, value: str, agg: MergeableAggregate,
                         out_col: str = "result") -> DataFrame:
     """Per ``key``, ``agg`` over ``value``: partial accumulators per partition, merged per key."""
-    acc_names = [n for n, _ in agg.acc_schema]
-    key_type = df.schema[key].dataType.simpleString()
-    partial_schema = ", ".join([f"{key} {key_type}"] + [f"{n} {t}" for n, t in agg.acc_schema])
+    names = [n for n, _ in agg.acc_schema]
+    fields = T.StructType([df.schema[key], *T.StructType.fromDDL(", ".join(f"{n} {t}" for n, t in agg.acc_schema)).fields])
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for b in batches:
-            for k, grp in b.groupby(key, dropna=False, sort=False):
-                k = None if (isinstance(k, float) and pd.isna(k)) else k
-                accs[k] = agg.add(accs.get(k, agg.create()), grp[value])
-        rows = [(k, *acc) for k, acc in accs.items()]
-        yield pd.DataFrame(rows, columns=[key] + acc_names)
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
+            found: dict = {}
+            for k, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
+                found.setdefault(k, []).append(v)
+            for k, values in found.items():
+                accs[k] = agg.add(accs[k] if k in accs else agg.create(), values)
+            if len(accs) >= HELD_KEYS:
+                yield _batch([(k, *acc) for k, acc in accs.items()], fields)
+                accs = {}
+        yield _batch([(k, *acc) for k, acc in accs.items()], fields)
+
+    def final(_, rows: dict[str, list]) -> list[tuple]:
         acc = agg.create()
-        for row in pdf[acc_names].itertuples(index=False):
-            acc = agg.merge(acc, tuple(row))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out_col: [agg.result(acc)]})
+        for other in zip(*[rows[n] for n in names], strict=True):
+            acc = agg.merge(acc, other)
+        return [(agg.result(acc),)]
 
-    part = df.select(key, value).mapInPandas(partials, partial_schema)
-    return part.groupBy(key).applyInPandas(final, f"{key} {key_type}, {out_col} {agg.result_type}")
+    return grouped_apply(df.select(key, value).mapInArrow(partials, fields), [key], final, f"{out_col} {agg.result_type}")
 
 
 def _batch(rows: list[tuple], fields: T.StructType) -> pa.RecordBatch:
@@ -180,9 +186,14 @@ def window_apply(df: DataFrame, key: str, time_col: str, duration: str,
     return grouped_apply(framed, [key, "window_start", "window_end"], fn, schema)
 
 
+def _add_values(acc: tuple[int, int], values: list) -> tuple[int, int]:
+    known = [v for v in values if v is not None]
+    return acc[0] + sum(known), acc[1] + len(known)
+
+
 TRUNCATED_MEAN = MergeableAggregate(
     create=lambda: (0, 0),
-    add=lambda acc, values: (acc[0] + int(values.dropna().astype("int64").sum()), acc[1] + int(values.notna().sum())),
+    add=_add_values,
     merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
     # Integer mean truncated toward zero, then a double.
     result=lambda acc: float((abs(acc[0]) // acc[1]) * (1 if acc[0] >= 0 else -1)) if acc[1] else None,
