@@ -1,17 +1,21 @@
 """Per-key state on a stream with ``transformWithStateInPandas``.
 
-Each processor keeps one value per key in Spark's state store (RocksDB), which is
-checkpointed with every micro-batch, survives restarts and can be read from outside
-the job with the ``statestore`` data source.  Within a micro-batch a key's rows are
-sorted by the sequence column before they are applied, so the result does not
-depend on how the batch was cut into Arrow chunks; across batches the source keeps
-sequence order.
+A call of a state processor costs about a millisecond, whatever it does, and most keys have
+few rows in a micro-batch.  So keys are dealt over ``KEY_GROUPS`` groups by a hash, and a
+processor takes all rows of a group at once.  Spark's state store (RocksDB) holds one value for
+a group, with the state of each of its keys.  It is checkpointed with every micro-batch, survives
+restarts and can be read from outside the job, one row per key (``read_value_state``).
+
+Within a micro-batch a key's rows are sorted by the sequence column before they are applied, so
+the result does not depend on how the batch was cut into Arrow chunks; across batches the source
+keeps sequence order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,44 +25,102 @@ from pyspark.sql import types as T
 MAX_STATE = "max_value"
 COUNT_STATE = "key_count"
 RUN_STATE = "open_run"
+# Fixed, as a checkpoint belongs to one way of dealing keys.
+KEY_GROUPS = 1024
+GROUP_COL = "key_group"
 
 
-def _sorted_rows(rows: Iterator[pd.DataFrame], seq: str) -> pd.DataFrame:
-    return pd.concat(list(rows), ignore_index=True).sort_values(seq, kind="stable")
+class KeyGroupProcessor(StatefulProcessor):
+    """Applies ``step`` to the rows of a group of keys; ``fields`` are the state of one key.
+
+    ``step(rows, key_of, states)`` gets the rows sorted by key and sequence, the number of each
+    row's key, and for each key its state as a tuple, None if it has none.  It returns the output
+    rows and the new states, None for a key that keeps none.
+    """
+
+    state_name: str
+    fields: list[T.StructField]
+    key, key_type, seq = "key", T.StringType(), "seq"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        columns = [T.StructField(self.key, self.key_type), *self.fields]
+        self.state = handle.getValueState(self.state_name, T.StructType([
+            T.StructField(f.name, T.ArrayType(f.dataType)) for f in columns]))
+
+    def load(self) -> dict:
+        if not self.state.exists():
+            return {}
+        keys, *columns = self.state.get()
+        return dict(zip(keys, zip(*columns, strict=True), strict=True))
+
+    def save(self, states: dict) -> None:
+        if states:
+            self.state.update((list(states), *map(list, zip(*states.values(), strict=True))))
+        else:
+            self.state.clear()
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        key_of, keys = pd.factorize(pdf[self.key], use_na_sentinel=False)
+        order = np.lexsort((pdf[self.seq].to_numpy(), key_of))
+        pdf, key_of = pdf.iloc[order].reset_index(drop=True), key_of[order]
+        keys = [None if pd.isna(k) else k for k in keys.tolist()]
+        saved = self.load()
+        out, states = self.step(pdf, key_of, [saved.get(k) for k in keys])
+        changed = False
+        for k, state in zip(keys, states, strict=True):
+            if state != saved.get(k):
+                changed = True
+                if state is None:
+                    del saved[k]
+                else:
+                    saved[k] = state
+        if changed:
+            self.save(saved)
+        yield out
+
+    def step(self, pdf: pd.DataFrame, key_of: np.ndarray, states: list) -> tuple[pd.DataFrame, list]:
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
+
+
+def _column(states: list, field: int, absent: int) -> np.ndarray:
+    return np.array([absent if s is None else s[field] for s in states], dtype=np.int64)
+
+
+def _running_max(pdf: pd.DataFrame, key_of: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Greatest value of each row's key so far, ``before`` included."""
+    return np.maximum(pdf["value"].groupby(key_of).cummax().to_numpy(dtype=np.int64), before[key_of])
 
 
-class RunningMaxProcessor(StatefulProcessor):
+def _last_of(key_of: np.ndarray) -> np.ndarray:
+    """Positions of each key's last row."""
+    return np.flatnonzero(np.diff(key_of, append=-1))
+
+
+class RunningMaxProcessor(KeyGroupProcessor):
     """Emits (key, seq, value, running_max) per row; state holds the key's maximum.
 
     The state starts absent, reads as ``initial`` (0), and is written only when a
     value exceeds it, so a key whose values never rise above 0 has no state.
     """
 
+    state_name, fields = MAX_STATE, [T.StructField("max_value", T.IntegerType())]
+
     def __init__(self, initial: int = 0):
         self.initial = initial
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(MAX_STATE, T.StructType([T.StructField("max_value", T.IntegerType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, "seq")
-        current = self.state.get()[0] if self.state.exists() else self.initial
-        out = []
-        start = current
-        for v in pdf["value"].tolist():
-            if v > current:
-                current = v
-            out.append(current)
-        if current != start or (current > self.initial and not self.state.exists()):
-            self.state.update((int(current),))
-        yield pd.DataFrame({"key": pdf["key"], "seq": pdf["seq"], "value": pdf["value"],
-                            "running_max": pd.Series(out, index=pdf.index, dtype="int32")})
+    def step(self, pdf, key_of, states):
+        reached = _running_max(pdf, key_of, _column(states, 0, self.initial))
+        after = [s if s is None and m == self.initial else (m,)
+                 for s, m in zip(states, reached[_last_of(key_of)].tolist(), strict=True)]
+        return pdf[["key", "seq", "value"]].assign(running_max=reached.astype(np.int32)), after
 
-    def close(self) -> None:
-        pass
 
-
-class ExpiringMaxProcessor(StatefulProcessor):
+class ExpiringMaxProcessor(KeyGroupProcessor):
     """Emits (key, seq, value, running_max) per row; state holds the maximum and when it was written.
 
     State counts as absent once ``ttl_us`` have passed on the rows' own clock since it was
@@ -66,116 +128,106 @@ class ExpiringMaxProcessor(StatefulProcessor):
     take no space.
     """
 
+    state_name = MAX_STATE
+    fields = [T.StructField("max_value", T.IntegerType()), T.StructField("written_us", T.LongType())]
+
     def __init__(self, ttl_us: int, initial: int = 0):
         self.ttl_us, self.initial = ttl_us, initial
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(MAX_STATE, T.StructType([
-            T.StructField("max_value", T.IntegerType()), T.StructField("written_us", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, "seq")
-        saved = self.state.get() if self.state.exists() else None
-        greatest, written = saved or (self.initial, None)
-        out = []
-        for value, clock in zip(pdf["value"].tolist(), pdf["clock_us"].tolist(), strict=True):
+    def step(self, pdf, key_of, states):
+        after, out, last = list(states), [], None
+        greatest, written = self.initial, None
+        for k, value, clock in zip(key_of.tolist(), pdf["value"].tolist(), pdf["clock_us"].tolist(), strict=True):
+            if k != last:
+                last, (greatest, written) = k, states[k] or (self.initial, None)
             if written is not None and clock >= written + self.ttl_us:
-                greatest, written = self.initial, None
+                greatest, written, after[k] = self.initial, None, None
             if value > greatest:
                 greatest, written = value, clock
+                after[k] = (value, clock)
             out.append(greatest)
-        if written is None:
-            self.state.clear()
-        elif (greatest, written) != saved:
-            self.state.update((int(greatest), int(written)))
-            self.handle.registerTimer(-(-(written + self.ttl_us) // 1000))
-        yield pd.DataFrame({"key": pdf["key"], "seq": pdf["seq"], "value": pdf["value"],
-                            "running_max": pd.Series(out, index=pdf.index, dtype="int32")})
+        return pdf[["key", "seq", "value"]].assign(running_max=np.array(out, dtype=np.int32)), after
+
+    def save(self, states: dict) -> None:
+        super().save(states)
+        if states:
+            self.handle.registerTimer(-(-(min(written for _, written in states.values()) + self.ttl_us) // 1000))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.state.exists() and self.state.get()[1] + self.ttl_us <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
-            self.state.clear()
+        # One call may stand for many timers, so all that the watermark has passed goes at once.
+        now = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()) * 1000
+        saved = self.load()
+        left = {k: s for k, s in saved.items() if s[1] + self.ttl_us > now}
+        if len(left) < len(saved):
+            self.save(left)
         yield from ()
 
-    def close(self) -> None:
-        pass
-
 
-class MarkedMaxProcessor(StatefulProcessor):
+class MarkedMaxProcessor(KeyGroupProcessor):
     """A later version of the running maximum: it also numbers each key's rows and marks new maxima.
 
     It starts from the state that the earlier version saved.
     """
 
+    state_name = MAX_STATE
+    fields = [T.StructField("max_value", T.IntegerType()), T.StructField("rows", T.LongType())]
+
     def __init__(self, initial: int = 0):
         self.initial = initial
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(MAX_STATE, T.StructType([
-            T.StructField("max_value", T.IntegerType()), T.StructField("rows", T.LongType())]))
-
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.state.update((int(initialState["max_value"].iloc[0]), 0))
+        self.save({k: (int(m), 0) for keys, greatest in zip(initialState["keys"], initialState["greatest"], strict=True)
+                   for k, m in zip(keys, greatest, strict=True)})
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, "seq")
-        greatest, before = self.state.get() if self.state.exists() else (self.initial, 0)
-        reached = pdf["value"].cummax().clip(lower=greatest).astype("int32")
-        self.state.update((int(reached.iloc[-1]), int(before + len(pdf))))
-        yield pd.DataFrame({"key": pdf["key"], "seq": pdf["seq"], "value": pdf["value"], "running_max": reached,
-                            "since_change": range(before + 1, before + len(pdf) + 1),
-                            "is_new_max": pdf["value"] > reached.shift(fill_value=greatest)})
-
-    def close(self) -> None:
-        pass
+    def step(self, pdf, key_of, states):
+        greatest, before = _column(states, 0, self.initial), _column(states, 1, 0)
+        reached = _running_max(pdf, key_of, greatest)
+        count = before[key_of] + pdf.groupby(key_of).cumcount().to_numpy() + 1
+        earlier = np.where(np.diff(key_of, prepend=-1) != 0, greatest[key_of], np.roll(reached, 1))
+        last = _last_of(key_of)
+        out = pdf[["key", "seq", "value"]].assign(running_max=reached.astype(np.int32), since_change=count,
+                                                  is_new_max=pdf["value"].to_numpy() > earlier)
+        return out, list(zip(reached[last].tolist(), count[last].tolist(), strict=True))
 
 
-class KeyCountProcessor(StatefulProcessor):
+class KeyCountProcessor(KeyGroupProcessor):
     """Emits (key, seq, key_count) per row; state holds how many rows the key has had."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(COUNT_STATE, T.StructType([T.StructField("n", T.LongType())]))
+    state_name, fields = COUNT_STATE, [T.StructField("n", T.LongType())]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, "seq")
-        before = self.state.get()[0] if self.state.exists() else 0
-        counts = range(before + 1, before + len(pdf) + 1)
-        self.state.update((int(before + len(pdf)),))
-        yield pd.DataFrame({"key": pdf["key"], "seq": pdf["seq"], "key_count": list(counts)})
+    def step(self, pdf, key_of, states):
+        count = _column(states, 0, 0)[key_of] + pdf.groupby(key_of).cumcount().to_numpy() + 1
+        return pdf[["key", "seq"]].assign(key_count=count), [(n,) for n in count[_last_of(key_of)].tolist()]
 
-    def close(self) -> None:
-        pass
 
-
-class CountWindowProcessor(StatefulProcessor):
+class CountWindowProcessor(KeyGroupProcessor):
     """Emits one row per complete run of ``size`` rows of a key; state holds the open run."""
 
+    state_name = RUN_STATE
+    fields = [T.StructField("runs", T.LongType()), T.StructField("n", T.LongType()),
+              T.StructField("total", T.LongType()), T.StructField("first_seq", T.LongType())]
+
     def __init__(self, size: int = 3):
         self.size = size
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(RUN_STATE, T.StructType([
-            T.StructField("runs", T.LongType()), T.StructField("n", T.LongType()),
-            T.StructField("total", T.LongType()), T.StructField("first_seq", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, "seq")
-        runs, n, total, first = self.state.get() if self.state.exists() else (0, 0, 0, None)
-        out = []
-        for seq, v in zip(pdf["seq"].tolist(), pdf["value"].tolist()):
+    def step(self, pdf, key_of, states):
+        after, out, last = list(states), [], None
+        runs, n, total, first = 0, 0, 0, None
+        keys = pdf["key"].tolist()
+        for i, (k, seq, value) in enumerate(zip(key_of.tolist(), pdf["seq"].tolist(), pdf["value"].tolist(), strict=True)):
+            if k != last:
+                if last is not None:
+                    after[last] = (runs, n, total, first)
+                last, (runs, n, total, first) = k, states[k] or (0, 0, 0, None)
             if n == 0:
                 first = seq
-            n, total = n + 1, total + int(v)
+            n, total = n + 1, total + int(value)
             if n == self.size:
                 runs += 1
-                out.append((key[0], runs, total, first, seq))
+                out.append((keys[i], runs, total, first, seq))
                 n, total, first = 0, 0, None
-        self.state.update((runs, n, total, first))
-        yield pd.DataFrame(out, columns=["key", "run", "total", "first_seq", "last_seq"])
-
-    def close(self) -> None:
-        pass
+        after[last] = (runs, n, total, first)
+        return pd.DataFrame(out, columns=["key", "run", "total", "first_seq", "last_seq"]), after
 
 
 RUNNING_MAX_SCHEMA = "key string, seq bigint, value int, running_max int"
@@ -184,9 +236,13 @@ KEY_COUNT_SCHEMA = "key string, seq bigint, key_count bigint"
 COUNT_WINDOW_SCHEMA = "key string, run bigint, total bigint, first_seq bigint, last_seq bigint"
 
 
+def _in_groups(rows: DataFrame, key: str = "key") -> DataFrame:
+    return rows.withColumn(GROUP_COL, F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).cast("int"))
+
+
 def running_max_stream(rows: DataFrame, initial: int = 0) -> DataFrame:
     """Streaming running maximum per key; ``rows`` has key, seq, value (no nulls)."""
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(
         statefulProcessor=RunningMaxProcessor(initial), outputStructType=RUNNING_MAX_SCHEMA,
         outputMode="Append", timeMode="None")
 
@@ -200,41 +256,47 @@ def expiring_max_stream(rows: DataFrame, clock: str, ttl_seconds: int, initial:
     """
     timed = (rows.withWatermark(clock, "1 second")
              .select("key", "seq", "value", clock, F.unix_micros(clock).alias("clock_us")))
-    return timed.groupBy("key").transformWithStateInPandas(
+    return _in_groups(timed).groupBy(GROUP_COL).transformWithStateInPandas(
         statefulProcessor=ExpiringMaxProcessor(ttl_seconds * 1_000_000, initial), outputStructType=RUNNING_MAX_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
 
 def marked_max_stream(rows: DataFrame, saved: DataFrame, initial: int = 0) -> DataFrame:
     """Running maximum, row number and new maxima per key, from the ``saved`` state (key, max_value) of an earlier job."""
-    return rows.groupBy("key").transformWithStateInPandas(
+    # One row for each group, so that its state arrives in one piece.
+    groups = _in_groups(saved).groupBy(GROUP_COL).agg(F.collect_list(F.struct("key", "max_value")).alias("s")) \
+        .select(GROUP_COL, F.col("s.key").alias("keys"), F.col("s.max_value").alias("greatest"))
+    return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(
         statefulProcessor=MarkedMaxProcessor(initial), outputStructType=MARKED_MAX_SCHEMA,
-        outputMode="Append", timeMode="None", initialState=saved.groupBy("key"))
+        outputMode="Append", timeMode="None", initialState=groups.groupBy(GROUP_COL))
 
 
 def key_count_stream(rows: DataFrame) -> DataFrame:
     """Streaming 1-based position of each row within its key; ``rows`` has key, seq."""
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(
         statefulProcessor=KeyCountProcessor(), outputStructType=KEY_COUNT_SCHEMA,
         outputMode="Append", timeMode="None")
 
 
 def count_window_stream(rows: DataFrame, size: int = 3) -> DataFrame:
     """Streaming sums of complete runs of ``size`` rows per key; ``rows`` has key, seq, value."""
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(
         statefulProcessor=CountWindowProcessor(size), outputStructType=COUNT_WINDOW_SCHEMA,
         outputMode="Append", timeMode="None")
 
 
-def read_value_state(spark: SparkSession, checkpoint: str, state_name: str) -> DataFrame:
-    """The current value state ``state_name`` of a stopped or running job, one row per key.
+def read_value_state(spark: SparkSession, checkpoint: str, state_name: str, key: str = "key") -> DataFrame:
+    """The current state ``state_name`` of a stopped or running job: one row per key, with the structs ``key`` and ``value``.
 
     Reads the last committed batch of the checkpoint; the job is not touched.
     """
-    return spark.read.format("statestore").option("stateVarName", state_name).load(checkpoint)
+    groups = spark.read.format("statestore").option("stateVarName", state_name).load(checkpoint)
+    fields = [f for f in groups.schema["value"].dataType.fieldNames() if f != key]
+    return groups.select(F.explode(F.arrays_zip(*[F.col(f"value.{f}").alias(f) for f in [key, *fields]])).alias("s")).select(
+        F.struct(F.col(f"s.{key}").alias(key)).alias("key"), F.struct(*[F.col(f"s.{f}").alias(f) for f in fields]).alias("value"))
 
 
-class UserKeyedProcessor(StatefulProcessor):
+class UserKeyedProcessor(KeyGroupProcessor):
     """Applies a user function row by row with the key's own state.
 
     ``fn(state, row) -> (new_state, output_tuple)`` where ``state`` is a tuple
@@ -242,31 +304,27 @@ class UserKeyedProcessor(StatefulProcessor):
     dict of the input columns; rows of a key are applied in ``seq`` order.
     """
 
-    def __init__(self, fn, state_schema: T.StructType, output_columns: list[str], seq: str = "seq"):
-        self.fn, self.state_schema, self.output_columns, self.seq = fn, state_schema, output_columns, seq
+    state_name = "user_state"
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("user_state", self.state_schema)
+    def __init__(self, fn, state_schema: T.StructType, output_columns: list[str], key: T.StructField, seq: str = "seq"):
+        self.fn, self.fields, self.output_columns = fn, state_schema.fields, output_columns
+        self.key, self.key_type, self.seq = key.name, key.dataType, seq
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, self.seq)
-        current = tuple(self.state.get()) if self.state.exists() else None
-        out = []
-        for row in pdf.to_dict("records"):
-            current, emitted = self.fn(current, row)
+    def step(self, pdf, key_of, states):
+        after, out = list(states), []
+        columns = [c for c in pdf.columns if c != GROUP_COL]
+        for k, values in zip(key_of.tolist(), zip(*[pdf[c].tolist() for c in columns], strict=True), strict=True):
+            state, emitted = self.fn(after[k], dict(zip(columns, values, strict=True)))
+            if state is not None or after[k] is None:
+                after[k] = None if state is None else tuple(state)
             out.append(emitted)
-        if current is not None:
-            self.state.update(tuple(current))
-        yield pd.DataFrame(out, columns=self.output_columns)
-
-    def close(self) -> None:
-        pass
+        return pd.DataFrame(out, columns=self.output_columns), after
 
 
 def user_keyed_stream(rows: DataFrame, key: str, fn, state_schema: T.StructType, output_schema: str,
                       seq: str = "seq") -> DataFrame:
     """``fn`` applied per row with per-key state (see ``UserKeyedProcessor``), on a stream or table."""
     columns = [f.strip().split(" ")[0] for f in output_schema.split(",")]
-    return rows.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=UserKeyedProcessor(fn, state_schema, columns, seq), outputStructType=output_schema,
+    return _in_groups(rows, key).groupBy(GROUP_COL).transformWithStateInPandas(
+        statefulProcessor=UserKeyedProcessor(fn, state_schema, columns, rows.schema[key], seq), outputStructType=output_schema,
         outputMode="Append", timeMode="None")
