@@ -15,3 +15,8 @@ def test_changed_maximum():
     out, after = keyed.MarkedMaxProcessor().step(ROWS, KEY_OF, [(6, 10), None, None])
     assert out["running_max"].tolist() == [6, 9, 9, 0, 1, 2] and out["since_change"].tolist() == [11, 12, 13, 1, 1, 2]
     assert out["is_new_max"].tolist() == [False, True, False, False, True, True] and after == [(9, 13), (0, 1), (2, 2)]
+
+
+def test_expiring_maximum():
+    out, after = keyed.ExpiringMaxProcessor(10).step(ROWS, KEY_OF, [(6, -5), None, (8, -8)])
+    assert out["running_max"].tolist() == [6, 9, 7, 0, 1, 2] and after == [(7, 20), None, (2, 5)]
