@@ -20,3 +20,8 @@ def test_changed_maximum():
 def test_expiring_maximum():
     out, after = keyed.ExpiringMaxProcessor(10).step(ROWS, KEY_OF, [(6, -5), None, (8, -8)])
     assert out["running_max"].tolist() == [6, 9, 7, 0, 1, 2] and after == [(7, 20), None, (2, 5)]
+
+
+def test_counts_go_on():
+    out, after = keyed.KeyCountProcessor().step(ROWS, KEY_OF, [(7,), None, None])
+    assert out["key_count"].tolist() == [8, 9, 10, 1, 1, 2] and after == [(10,), (1,), (2,)]
