@@ -25,3 +25,8 @@ def test_expiring_maximum():
 def test_counts_go_on():
     out, after = keyed.KeyCountProcessor().step(ROWS, KEY_OF, [(7,), None, None])
     assert out["key_count"].tolist() == [8, 9, 10, 1, 1, 2] and after == [(10,), (1,), (2,)]
+
+
+def test_runs_go_on_from_open_ones():
+    out, after = keyed.CountWindowProcessor(3).step(ROWS, KEY_OF, [(4, 2, 10, -9), None, None])
+    assert out.values.tolist() == [["a", 5, 15, -9, 1]] and after == [(5, 2, 16, 4), (0, 1, -3, 2), (0, 2, 3, 3)]
