@@ -30,3 +30,8 @@ def test_counts_go_on():
 def test_runs_go_on_from_open_ones():
     out, after = keyed.CountWindowProcessor(3).step(ROWS, KEY_OF, [(4, 2, 10, -9), None, None])
     assert out.values.tolist() == [["a", 5, 15, -9, 1]] and after == [(5, 2, 16, 4), (0, 1, -3, 2), (0, 2, 3, 3)]
+
+
+def test_maximum_without_state_for_keys_at_its_start():
+    out, after = keyed.RunningMaxProcessor().step(ROWS, KEY_OF, [(6,), None, (8,)])
+    assert out["running_max"].tolist() == [6, 9, 9, 0, 8, 8] and after == [(9,), None, (8,)]
