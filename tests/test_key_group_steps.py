@@ -35,3 +35,12 @@ def test_runs_go_on_from_open_ones():
 def test_maximum_without_state_for_keys_at_its_start():
     out, after = keyed.RunningMaxProcessor().step(ROWS, KEY_OF, [(6,), None, (8,)])
     assert out["running_max"].tolist() == [6, 9, 9, 0, 8, 8] and after == [(9,), None, (8,)]
+
+
+def test_user_function_keeps_state_for_each_key():
+    def total(state, row):
+        after = (state[0] if state else 0) + row["value"]
+        return (after,), (row["key"], after)
+    step = keyed.UserKeyedProcessor(total, T.StructType([T.StructField("t", T.LongType())]), ["key", "total"], T.StructField("key", T.StringType()))
+    out, after = step.step(ROWS, KEY_OF, [(100,), None, None])
+    assert out["total"].tolist() == [105, 114, 121, -3, 1, 3] and after == [(121,), (-3,), (3,)]
