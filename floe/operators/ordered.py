@@ -33,8 +33,11 @@ from floe.functions.arithmetic import floor_div
 
 BUCKET_COL = "_floe_bucket"
 # Rows one window task sorts per bucket, and the most buckets one scan may use.
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
+DEFAULT_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 50_000
+# A scan with partition keys is spread by them already.  It joins so many buckets into one, as its
+# carry table has a row for each key and bucket.
+KEYED_BUCKETS_JOINED = 16
 # Replays expanded directly per row up to this many copies; larger groups are cut
 # into chunks of this size that are spread over partitions before expansion.
 COPY_CHUNK = 4096
@@ -56,6 +59,10 @@ class Buckets:
         # Integer division; the order column is integral and at least ``lo``.
         return floor_div(order - F.lit(self.lo), self.width)
 
+    def joined(self, n: int) -> Buckets:
+        """Ranges ``n`` times as wide."""
+        return Buckets(self.lo, self.width * n, math.ceil(self.count / n))
+
 
 def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  max_buckets: int = MAX_BUCKETS) -> Buckets:
@@ -80,7 +87,7 @@ def with_bucket(df: DataFrame, order_col: str, buckets: Buckets) -> DataFrame:
 def prefix_aggregate(df: DataFrame, order_col: str, value: Column | str, how: str, out_col: str,
                      partition_by: tuple | list = (), inclusive: bool = True,
                      buckets: Buckets | None = None, descending: bool = False,
-                     tiebreak: tuple | list = ()) -> DataFrame:
+                     tiebreak: tuple | list = (), before: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: ``how`` (max, min or sum) of ``value`` over earlier rows.
 
     Earlier means a smaller ``order_col`` within the same ``partition_by`` group
@@ -90,6 +97,9 @@ def prefix_aggregate(df: DataFrame, order_col: str, value: Column | str, how: st
 
     With ``tiebreak`` columns the order is ``(order_col, *tiebreak)``, which must be
     unique per row, and rows are no longer peers of each other.
+
+    ``before`` has the value of all rows before ``df``, one row for each ``partition_by`` group:
+    its columns are those keys and ``value``.
     """
     agg = _AGGS[how]
     keys = list(partition_by)
@@ -97,6 +107,8 @@ def prefix_aggregate(df: DataFrame, order_col: str, value: Column | str, how: st
     order = F.col(order_col)
     if buckets is None:
         buckets = plan_buckets(df, order_col)
+    if keys:
+        buckets = buckets.joined(KEYED_BUCKETS_JOINED)
     base = with_bucket(df.withColumn("_floe_v", v), order_col, buckets)
     if descending:
         base = base.withColumn(BUCKET_COL, F.lit(buckets.count) - F.col(BUCKET_COL))
@@ -110,6 +122,9 @@ def prefix_aggregate(df: DataFrame, order_col: str, value: Column | str, how: st
     local = base.withColumn("_floe_local", agg("_floe_v").over(w_local))
 
     summary = base.groupBy(*parts).agg(agg("_floe_v").alias("_floe_bt"))
+    if before is not None:
+        summary = summary.unionByName(before.select(*keys, F.lit(-1).cast(summary.schema[BUCKET_COL].dataType).alias(BUCKET_COL),
+                                                    F.col("value").alias("_floe_bt")))
     w_carry = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(BUCKET_COL) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn("_floe_carry", agg("_floe_bt").over(w_carry)).drop("_floe_bt")
@@ -158,16 +173,19 @@ def expand_copies(df: DataFrame, copies_col: str = "copies", index_col: str = "c
 
 
 def running_counts(df: DataFrame, order_col: str, outputs: dict[str, list], copies_col: str = "copies",
-                   index_col: str = "copy_idx", buckets: Buckets | None = None) -> DataFrame:
+                   index_col: str = "copy_idx", buckets: Buckets | None = None,
+                   before: dict[str, DataFrame] | None = None) -> DataFrame:
     """Several 1-based positions at once: ``outputs`` maps a column to its partition keys.
 
+    ``before`` maps a column to the counts of earlier rows, as in ``prefix_aggregate``.
+
     All counts are taken on the collapsed rows and the copies are expanded once, so
     the copy numbering is shared by every count.
     """
     out = df
     for name, keys in outputs.items():
         out = prefix_aggregate(out, order_col, copies_col, "sum", f"_floe_before_{name}", keys,
-                               inclusive=False, buckets=buckets)
+                               inclusive=False, buckets=buckets, before=(before or {}).get(name))
     out = expand_copies(out, copies_col, index_col)
     for name in outputs:
         out = out.withColumn(name, F.coalesce(f"_floe_before_{name}", F.lit(0)).cast("bigint") + F.col(index_col)) \
