@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floe.operators.ordered import collapse_copies, running_counts
+from floe.operators.ordered import collapse_copies, plan_buckets, running_counts
 from floe.streaming.runner import run_batches
 
 
@@ -43,10 +43,10 @@ def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None
         batch = batch.persist()
         read_now = batch.count()
         rows = batch.where("key IS NOT NULL").select("seq", "key")
-        numbered = running_counts(collapse_copies(rows, ["seq"]), "seq", {"key_count": ["key"], "total_count": []})
-        out = (numbered.join(keys_before.withColumnRenamed("n", "_before"), "key", "left")
-               .select("key", "seq", (F.col("key_count") + F.coalesce("_before", F.lit(0))).alias("key_count"),
-                       (F.col("total_count") + F.lit(counted_before)).alias("total_count")))
+        numbered = running_counts(collapse_copies(rows, ["seq"]), "seq", {"key_count": ["key"], "total_count": []},
+                                  buckets=plan_buckets(rows, "seq"),
+                                  before={"key_count": keys_before.withColumnRenamed("n", "value")})
+        out = numbered.select("key", "seq", "key_count", (F.col("total_count") + F.lit(counted_before)).alias("total_count"))
         out.write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
         batch_keys = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
         keys_after = keys_before.unionByName(batch_keys).groupBy("key").agg(F.sum("n").alias("n"))
