@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # A file holds about so many rows.  A batch has no more files than this, which bounds the rows
 # that one key can have in a micro-batch; a larger table has more batches.
-ROWS_PER_FILE, FILES_PER_BATCH = 1_000_000, 16
+ROWS_PER_FILE, FILES_PER_BATCH = 250_000, 64
 LAST_CHUNK = 999_999
 
 
