@@ -2,8 +2,10 @@
 
 A call of a state processor costs about a millisecond, whatever it does, and most keys have
 few rows in a micro-batch.  So keys are dealt over ``KEY_GROUPS`` groups by a hash, and a
-processor takes all rows of a group at once.  Spark's state store (RocksDB) holds one value for
-a group, with the state of each of its keys.  It is checkpointed with every micro-batch, survives
+processor takes all rows of a group at once.  PySpark hands rows to a processor one by one, which
+costs more than most steps do, so the rows of a group travel packed, many to a cell
+(``pack_groups``).  Spark's state store (RocksDB) holds one value for a group, with the state of
+each of its keys.  It is checkpointed with every micro-batch, survives
 restarts and can be read from outside the job, one row per key (``read_value_state``).
 
 Within a micro-batch a key's rows are sorted by the sequence column before they are applied, so
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -28,6 +31,47 @@ RUN_STATE = "open_run"
 # Fixed, as a checkpoint belongs to one way of dealing keys.
 KEY_GROUPS = 1024
 GROUP_COL = "key_group"
+# A task packs so much of its input at a time, which bounds its memory and the size of a cell.
+PACKED_BYTES = 32 << 20
+
+
+def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each group: its number and its rows as an Arrow stream."""
+    table = pa.Table.from_batches(batches)
+    group_of = table[GROUP_COL].to_numpy()
+    order = np.argsort(group_of, kind="stable")
+    table, group_of = table.drop_columns(GROUP_COL).take(order).combine_chunks(), group_of[order]
+    starts = np.flatnonzero(np.diff(group_of, prepend=-1))
+    cells = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(group_of)], strict=True):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as stream:
+            stream.write_table(table.slice(start, end - start))
+        cells.append(sink.getvalue().to_pybytes())
+    return pa.record_batch([pa.array(group_of[starts], pa.int32()), pa.array(cells, pa.binary())], names=[GROUP_COL, "packed"])
+
+
+def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the rows of each key group, about ``PACKED_BYTES`` of input at a time."""
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+        if size >= PACKED_BYTES:
+            yield _packed(held)
+            held, size = [], 0
+    if held:
+        yield _packed(held)
+
+
+def unpack_rows(cells: list[bytes]) -> pd.DataFrame:
+    """The rows of packed cells; timestamps are in session time, as in Spark's own pandas functions."""
+    pdf = pa.concat_tables([pa.ipc.open_stream(c).read_all() for c in cells]).to_pandas()
+    for c in pdf.columns:
+        if isinstance(pdf[c].dtype, pd.DatetimeTZDtype):
+            pdf[c] = pdf[c].dt.tz_localize(None)
+    return pdf
 
 
 class KeyGroupProcessor(StatefulProcessor):
@@ -61,7 +105,7 @@ class KeyGroupProcessor(StatefulProcessor):
             self.state.clear()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = unpack_rows([cell for part in rows for cell in part["packed"]])
         key_of, keys = pd.factorize(pdf[self.key], use_na_sentinel=False)
         order = np.lexsort((pdf[self.seq].to_numpy(), key_of))
         pdf, key_of = pdf.iloc[order].reset_index(drop=True), key_of[order]
@@ -88,7 +132,8 @@ class KeyGroupProcessor(StatefulProcessor):
 
 
 def _column(states: list, field: int, absent: int) -> np.ndarray:
-    return np.array([absent if s is None else s[field] for s in states], dtype=np.int64)
+    """One field of each key's state, ``absent`` where there is none."""
+    return np.array([absent if s is None or s[field] is None else s[field] for s in states], dtype=np.int64)
 
 
 def _running_max(pdf: pd.DataFrame, key_of: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -211,23 +256,28 @@ class CountWindowProcessor(KeyGroupProcessor):
         self.size = size
 
     def step(self, pdf, key_of, states):
-        after, out, last = list(states), [], None
-        runs, n, total, first = 0, 0, 0, None
-        keys = pdf["key"].tolist()
-        for i, (k, seq, value) in enumerate(zip(key_of.tolist(), pdf["seq"].tolist(), pdf["value"].tolist(), strict=True)):
-            if k != last:
-                if last is not None:
-                    after[last] = (runs, n, total, first)
-                last, (runs, n, total, first) = k, states[k] or (0, 0, 0, None)
-            if n == 0:
-                first = seq
-            n, total = n + 1, total + int(value)
-            if n == self.size:
-                runs += 1
-                out.append((keys[i], runs, total, first, seq))
-                n, total, first = 0, 0, None
-        after[last] = (runs, n, total, first)
-        return pd.DataFrame(out, columns=["key", "run", "total", "first_seq", "last_seq"]), after
+        runs, n, total, first = (_column(states, field, 0) for field in range(4))
+        seqs, last = pdf["seq"].to_numpy(dtype=np.int64), _last_of(key_of)
+        start = np.append(0, last[:-1] + 1)
+        # Rows of the key's open run and sums since its start, this row included.
+        place = n[key_of] + np.arange(len(pdf)) - start[key_of] + 1
+        sums = total[key_of] + pdf["value"].astype(np.int64).groupby(key_of).cumsum().to_numpy()
+
+        def first_seq(at, rows):
+            """The first sequence number of the run whose last of ``rows`` rows stands at ``at``."""
+            k, opened = key_of[at], at - rows + 1
+            return np.where(opened < start[k], first[k], seqs[np.clip(opened, 0, at)])
+
+        ends = np.flatnonzero(place % self.size == 0)
+        k, run = key_of[ends], place[ends] // self.size
+        totals = np.where(run == 1, sums[ends], np.diff(sums[ends], prepend=0))
+        out = pd.DataFrame({"key": pdf["key"].to_numpy()[ends], "run": runs[k] + run, "total": totals,
+                            "first_seq": first_seq(ends, self.size), "last_seq": seqs[ends]})
+        complete, left = place[last] // self.size, place[last] % self.size
+        closed = np.zeros(len(states), dtype=np.int64)
+        closed[k] = sums[ends]
+        after = zip((runs + complete).tolist(), left.tolist(), (sums[last] - closed).tolist(), first_seq(last, left).tolist(), strict=True)
+        return out, [(r, m, t, f if m else None) for r, m, t, f in after]
 
 
 RUNNING_MAX_SCHEMA = "key string, seq bigint, value int, running_max int"
@@ -236,10 +286,14 @@ KEY_COUNT_SCHEMA = "key string, seq bigint, key_count bigint"
 COUNT_WINDOW_SCHEMA = "key string, run bigint, total bigint, first_seq bigint, last_seq bigint"
 
 
-def _in_groups(rows: DataFrame, key: str = "key") -> DataFrame:
+def _with_group(rows: DataFrame, key: str = "key") -> DataFrame:
     return rows.withColumn(GROUP_COL, F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).cast("int"))
 
 
+def _in_groups(rows: DataFrame, key: str = "key") -> DataFrame:
+    return _with_group(rows, key).mapInArrow(pack_groups, f"{GROUP_COL} int, packed binary")
+
+
 def running_max_stream(rows: DataFrame, initial: int = 0) -> DataFrame:
     """Streaming running maximum per key; ``rows`` has key, seq, value (no nulls)."""
     return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(
@@ -264,7 +318,7 @@ def expiring_max_stream(rows: DataFrame, clock: str, ttl_seconds: int, initial:
 def marked_max_stream(rows: DataFrame, saved: DataFrame, initial: int = 0) -> DataFrame:
     """Running maximum, row number and new maxima per key, from the ``saved`` state (key, max_value) of an earlier job."""
     # One row for each group, so that its state arrives in one piece.
-    groups = _in_groups(saved).groupBy(GROUP_COL).agg(F.collect_list(F.struct("key", "max_value")).alias("s")) \
+    groups = _with_group(saved).groupBy(GROUP_COL).agg(F.collect_list(F.struct("key", "max_value")).alias("s")) \
         .select(GROUP_COL, F.col("s.key").alias("keys"), F.col("s.max_value").alias("greatest"))
     return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(
         statefulProcessor=MarkedMaxProcessor(initial), outputStructType=MARKED_MAX_SCHEMA,

@@ -1,5 +1,7 @@
 """Keyed state is kept and processed for groups of keys, and reads as one row per key."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from floe.streaming import feeds, keyed
@@ -15,3 +17,16 @@ def test_many_keys_need_few_state_entries(spark, tmp_path):
     assert entries.count() <= keyed.KEY_GROUPS
     state = keyed.read_value_state(spark, f"{tmp_path}/_checkpoint", keyed.COUNT_STATE)
     assert {(r.key.key, r.value.n) for r in state.collect()} == {(str(i), 2) for i in range(3000)}
+
+
+def test_rows_of_a_group_travel_in_one_cell(spark):
+    start = datetime.datetime(2024, 3, 1)
+    table = spark.range(20_000, numPartitions=1).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 9 > 0, (F.col("id") % 3000).cast("string")).alias("key"),
+        (F.lit(start) + F.make_dt_interval(secs=F.col("id"))).alias("at"))
+    cells = keyed._in_groups(table).collect()
+    assert len(cells) == len({c[keyed.GROUP_COL] for c in cells}) <= keyed.KEY_GROUPS
+    rows = keyed.unpack_rows([bytes(c.packed) for c in cells]).sort_values("seq")
+    assert rows["seq"].tolist() == list(range(20_000))
+    assert rows["key"].tolist() == [str(i % 3000) if i % 9 else None for i in range(20_000)]
+    assert rows["at"].iloc[-1] == start + datetime.timedelta(seconds=19_999)
