@@ -44,3 +44,24 @@ def test_user_function_keeps_state_for_each_key():
     step = keyed.UserKeyedProcessor(total, T.StructType([T.StructField("t", T.LongType())]), ["key", "total"], T.StructField("key", T.StringType()))
     out, after = step.step(ROWS, KEY_OF, [(100,), None, None])
     assert out["total"].tolist() == [105, 114, 121, -3, 1, 3] and after == [(121,), (-3,), (3,)]
+
+
+def test_runs_equal_a_plain_loop():
+    rng = np.random.default_rng(5)
+    key_of = np.sort(rng.integers(0, 40, 600))
+    key_of = np.unique(key_of, return_inverse=True)[1]
+    rows = pd.DataFrame({"key": key_of.astype(str), "seq": np.arange(600), "value": rng.integers(-9, 9, 600)})
+    before = [None if k % 3 == 0 else (k, k % 3, 10 * k, -k) for k in range(key_of.max() + 1)]
+    out, after = keyed.CountWindowProcessor(3).step(rows, key_of, before)
+    expected, left = [], []
+    for k, state in enumerate(before):
+        runs, n, total, first = state or (0, 0, 0, None)
+        for seq, value in rows[key_of == k][["seq", "value"]].itertuples(index=False):
+            first = seq if n == 0 else first
+            n, total = n + 1, total + value
+            if n == 3:
+                runs += 1
+                expected.append([str(k), runs, total, first, seq])
+                n, total, first = 0, 0, None
+        left.append((runs, n, total, first))
+    assert out.values.tolist() == expected and after == left
