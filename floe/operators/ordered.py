@@ -154,16 +154,24 @@ def collapse_copies(df: DataFrame, id_cols: list[str], copies_col: str = "copies
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies_col))
 
 
+def most_copies(df: DataFrame, copies_col: str = "copies") -> int:
+    """The greatest number of copies of a row; 0 without rows."""
+    return df.agg(F.max(copies_col)).first()[0] or 0
+
+
 def expand_copies(df: DataFrame, copies_col: str = "copies", index_col: str = "copy_idx",
-                  chunk: int = COPY_CHUNK, spread_partitions: int | None = None) -> DataFrame:
+                  chunk: int = COPY_CHUNK, spread_partitions: int | None = None, most: int | None = None) -> DataFrame:
     """One row per copy again, numbered 1..copies in ``index_col``.
 
     Groups of at most ``chunk`` copies expand in place.  Larger groups first become
     one row per chunk, which a round-robin exchange spreads over the cluster, and
-    each chunk then expands in its own task.
+    each chunk then expands in its own task.  This takes two passes over ``df``; one is enough if
+    the greatest number of copies is known (``most``) and no more than ``chunk``.
     """
     n = F.col(copies_col).cast("bigint")
     small = df.where(n <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("bigint"), n)))
+    if most is not None and most <= chunk:
+        return small
     big = df.where(n > chunk).withColumn("_floe_chunk", F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))))
     parts = spread_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -174,10 +182,11 @@ def expand_copies(df: DataFrame, copies_col: str = "copies", index_col: str = "c
 
 def running_counts(df: DataFrame, order_col: str, outputs: dict[str, list], copies_col: str = "copies",
                    index_col: str = "copy_idx", buckets: Buckets | None = None,
-                   before: dict[str, DataFrame] | None = None) -> DataFrame:
+                   before: dict[str, DataFrame] | None = None, most: int | None = None) -> DataFrame:
     """Several 1-based positions at once: ``outputs`` maps a column to its partition keys.
 
-    ``before`` maps a column to the counts of earlier rows, as in ``prefix_aggregate``.
+    ``before`` maps a column to the counts of earlier rows, as in ``prefix_aggregate``; ``most``
+    is the greatest number of copies, as in ``expand_copies``.
 
     All counts are taken on the collapsed rows and the copies are expanded once, so
     the copy numbering is shared by every count.
@@ -186,7 +195,7 @@ def running_counts(df: DataFrame, order_col: str, outputs: dict[str, list], copi
     for name, keys in outputs.items():
         out = prefix_aggregate(out, order_col, copies_col, "sum", f"_floe_before_{name}", keys,
                                inclusive=False, buckets=buckets, before=(before or {}).get(name))
-    out = expand_copies(out, copies_col, index_col)
+    out = expand_copies(out, copies_col, index_col, most=most)
     for name in outputs:
         out = out.withColumn(name, F.coalesce(f"_floe_before_{name}", F.lit(0)).cast("bigint") + F.col(index_col)) \
             .drop(f"_floe_before_{name}")

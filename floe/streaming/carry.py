@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floe.operators.ordered import collapse_copies, plan_buckets, running_counts
+from floe.operators.ordered import collapse_copies, most_copies, plan_buckets, running_counts
 from floe.streaming.runner import run_batches
 
 
@@ -43,18 +43,22 @@ def counted_batches(stream: DataFrame, folder: str, timeout_s: int | None = None
         batch = batch.persist()
         read_now = batch.count()
         rows = batch.where("key IS NOT NULL").select("seq", "key")
-        numbered = running_counts(collapse_copies(rows, ["seq"]), "seq", {"key_count": ["key"], "total_count": []},
+        # Both counts scan these rows, so they are collapsed once.
+        collapsed = collapse_copies(rows, ["seq"]).persist()
+        numbered = running_counts(collapsed, "seq", {"key_count": ["key"], "total_count": []},
                                   buckets=plan_buckets(rows, "seq"),
-                                  before={"key_count": keys_before.withColumnRenamed("n", "value")})
+                                  before={"key_count": keys_before.withColumnRenamed("n", "value")},
+                                  most=most_copies(collapsed))
         out = numbered.select("key", "seq", "key_count", (F.col("total_count") + F.lit(counted_before)).alias("total_count"))
         out.write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
-        batch_keys = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        batch_keys = collapsed.groupBy("key").agg(F.sum("copies").alias("n"))
         keys_after = keys_before.unionByName(batch_keys).groupBy("key").agg(F.sum("n").alias("n"))
         keys_after.write.mode("overwrite").parquet(f"{folder}/carry/keys/v={batch_id}")
         counted_now = rows.count()
         s.createDataFrame([(read_before + read_now, counted_before + counted_now)],
                           "num_lines bigint, counted bigint") \
             .write.mode("overwrite").parquet(f"{folder}/carry/totals/v={batch_id}")
+        collapsed.unpersist()
         batch.unpersist()
 
     observed = stream.observe("NumLines", F.count(F.lit(1)).alias("NumLines"))

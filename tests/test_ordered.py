@@ -5,8 +5,8 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from floe.operators.ordered import Buckets, collapse_copies, expand_copies, plan_buckets, prefix_aggregate, \
-    running_counts
+from floe.operators.ordered import Buckets, collapse_copies, expand_copies, most_copies, plan_buckets, \
+    prefix_aggregate, running_counts
 
 
 def _rows(n=400, keys=5, seed=7):
@@ -66,3 +66,12 @@ def test_prefix_scan_plan_has_no_single_partition_exchange(spark):
     out = prefix_aggregate(df, "seq", "v", "max", "m", buckets=plan_buckets(df, "seq", rows_per_bucket=100))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_known_few_copies_expand_in_one_pass(spark):
+    df = collapse_copies(spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, "b")], "seq bigint, key string"), ["seq"])
+    once = expand_copies(df, most=most_copies(df))
+    assert "Union" not in once._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, once.select("seq", "copy_idx").collect())) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    in_chunks = expand_copies(df, chunk=2, most=most_copies(df))
+    assert sorted(map(tuple, in_chunks.select("seq", "copy_idx").collect())) == [(1, 1), (1, 2), (1, 3), (2, 1)]
