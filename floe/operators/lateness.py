@@ -83,9 +83,9 @@ def copies_with_status(classified: DataFrame, status: str, copies_col: str = "co
             + F.when(F.col("status_rest") == status, F.col(copies_col) - 1).otherwise(0))
 
 
-def expand_with_status(classified: DataFrame, copies_col: str = "copies") -> DataFrame:
-    """One row per copy with its own ``status`` and ``wm``."""
-    out = expand_copies(classified, copies_col, "copy_idx")
+def expand_with_status(classified: DataFrame, copies_col: str = "copies", most: int | None = None) -> DataFrame:
+    """One row per copy with its own ``status`` and ``wm``; ``most`` as in ``expand_copies``."""
+    out = expand_copies(classified, copies_col, "copy_idx", most=most)
     first = F.col("copy_idx") == 1
     return (out.withColumn("status", F.when(first, F.col("status")).otherwise(F.col("status_rest")))
             .withColumn("wm", F.when(first, F.col("wm")).otherwise(F.col("wm_rest")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from floe.functions.arithmetic import floor_to
 from floe.operators.lateness import LATE_UPDATE, ON_TIME, TOO_LATE, classify_lateness, copies_with_status, \
     expand_with_status, first_trigger_seq
-from floe.operators.ordered import collapse_copies, plan_buckets, prefix_aggregate
+from floe.operators.ordered import collapse_copies, most_copies, plan_buckets, prefix_aggregate
 from floe.streaming.runner import run_batches
 
 WINDOW_STATE = ("key string, window_start_ms bigint, window_end_ms bigint, n_on bigint, on_total bigint, "
@@ -36,7 +36,8 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
     rows = batch.where("key IS NOT NULL AND event_ms IS NOT NULL").select("seq", "key", "event_ms", "value")
     buckets = plan_buckets(rows, "seq")
     batch_max = rows.agg(F.max("event_ms")).first()[0]
-    collapsed = collapse_copies(rows, ["seq"])
+    collapsed = collapse_copies(rows, ["seq"]).persist()
+    most = most_copies(collapsed)
     c = classify_lateness(collapsed, "seq", "event_ms", window_ms, delay_ms, lateness_ms, buckets=buckets,
                           carry_max=prev_max).persist()
     v = F.coalesce(F.col("value").cast("bigint"), F.lit(0))
@@ -68,7 +69,7 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
                                buckets=buckets)
     scanned = prefix_aggregate(scanned, "seq", "_late_amount", "sum", "_amount_before", keys[:2], inclusive=False,
                                buckets=buckets)
-    late_rows = expand_with_status(scanned).where(F.col("status") == LATE_UPDATE) \
+    late_rows = expand_with_status(scanned, most=most).where(F.col("status") == LATE_UPDATE) \
         .join(merged.select(*keys[:2], "n_on", "on_total", "late_before", "late_total_before"), keys[:2], "left")
     k = F.col("copy_idx") - F.when(F.col("_first_late"), 0).otherwise(1)
     late_firings = late_rows.select(
@@ -79,7 +80,7 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
         .cast("bigint").alias("total"),
         F.col("seq").alias("trigger_seq"))
 
-    side = expand_with_status(c.where((F.col("status") == TOO_LATE) | (F.col("status_rest") == TOO_LATE))) \
+    side = expand_with_status(c.where((F.col("status") == TOO_LATE) | (F.col("status_rest") == TOO_LATE)), most=most) \
         .where(F.col("status") == TOO_LATE).select("seq", "key", "event_ms", "value", "wm")
 
     new_max = batch_max if prev_max is None else (prev_max if batch_max is None else max(prev_max, batch_max))
@@ -93,7 +94,7 @@ def _firings_of_batch(batch: DataFrame, prev_max, windows_before: DataFrame, del
         done = (F.lit(new_max - delay_ms) >= F.col("window_end_ms") - 1 + lateness_ms) & \
             (F.col("on_fired") | (F.col("n_on") == 0))
         after = after.where(~done)
-    return on_firings.unionByName(late_firings), side, after, new_max, [c, merged]
+    return on_firings.unionByName(late_firings), side, after, new_max, [c, merged, collapsed]
 
 
 def late_window_firings(stream: DataFrame, folder: str, delay_ms: int = 10_000, lateness_ms: int = 3_000,
