@@ -35,6 +35,26 @@ def test_batches_are_ranges_of_many_files(spark, tmp_path, monkeypatch):
     assert max(len(b) for b, _ in batches) < 600
 
 
+def test_all_batches_are_written_in_one_pass(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(i):
+        read.add(1)
+        return i, "k"
+    table = spark.createDataFrame(spark.sparkContext.range(2000).map(noted), "seq bigint, key string")
+    assert len(feeds.stage_ordered_feed(table, f"{tmp_path}/feed", "seq", 8)) == 8
+    # One pass finds the cuts, the other writes.
+    assert read.value == 2 * 2000
+    batches = [b for b, _ in drained(spark, str(tmp_path), "a")]
+    assert sorted(sum(batches, [])) == list(range(2000)) and all(max(a) < min(b) for a, b in zip(batches, batches[1:], strict=False))
+
+
+def test_storage_that_keeps_no_set_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_keeps_times", lambda *_: False)
+    feeds.stage_ordered_feed(spark.range(90).selectExpr("id AS seq", "'k' AS key"), f"{tmp_path}/feed", "seq", 3)
+    assert [sorted(b) for b, _ in drained(spark, str(tmp_path), "a")] == [[*range(30)], [*range(30, 60)], [*range(60, 90)]]
+
+
 def test_few_rows_and_appended_batches_keep_the_files_of_a_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "ROWS_PER_FILE", 2)
     folder = str(tmp_path)
