@@ -13,7 +13,6 @@ from floe.sources.tables import SCHEMAS, read_table
 from floe.streaming import keyed
 from floe.streaming.carry import counted_batches, counted_output
 from floe.streaming.feeds import read_feed, stage_ordered_feed
-from floe.streaming.runner import run_append
 
 
 @job
@@ -101,17 +100,24 @@ FROM r
 RESUME_SPLIT = "2024-03-08 00:00:00"
 
 
-def _staged_readings(spark: SparkSession, data_dir: str, folder: str, batches: int,
+# The columns of the readings that jobs read, and the rows that have a value for their key.
+COUNTED = ["seq", "key"]
+VALUED = ["seq", "key", "value"]
+TIMED = [*VALUED, "arrived"]
+USABLE = "key IS NOT NULL AND value IS NOT NULL"
+
+
+def _staged_readings(spark: SparkSession, data_dir: str, folder: str, batches: int, columns: list[str],
                      where: str | None = None, first_chunk: int = 0) -> int:
-    """Stage readings in seq order below ``folder``; returns how many batches that makes."""
+    """Stage ``columns`` of the readings in seq order below ``folder``; returns how many batches that makes."""
     r = read_table(spark, data_dir, "readings")
     if where:
         r = r.where(where)
-    return len(stage_ordered_feed(r, f"{folder}/feed", "seq", batches, first_chunk))
+    return len(stage_ordered_feed(r.select(*columns), f"{folder}/feed", "seq", batches, first_chunk))
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed(spark, f"{folder}/feed", SCHEMAS["readings"])
+def _feed(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    return read_feed(spark, f"{folder}/feed", T.StructType([SCHEMAS["readings"][c] for c in columns]))
 
 
 @job
@@ -119,10 +125,9 @@ def running_max_ttl_stream(spark: SparkSession, data_dir: str, run_id: str | Non
                            ttl_seconds: int = 10) -> DataFrame:
     """Streaming running maximum per key from 0 whose state expires ``ttl_seconds`` of arrival time after its last write."""
     folder = run_folder(spark, "running_max_ttl", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL")
-    path = run_append(keyed.expiring_max_stream(rows, "arrived", ttl_seconds), folder)
-    return spark.read.schema(keyed.RUNNING_MAX_SCHEMA).parquet(path)
+    _staged_readings(spark, data_dir, folder, batches, TIMED)
+    rows = _feed(spark, folder, TIMED).where(USABLE)
+    return keyed.run_keyed(keyed.expiring_max_stream(rows, "arrived", ttl_seconds), folder)
 
 
 @job
@@ -136,13 +141,12 @@ def max_job_after_change(spark: SparkSession, data_dir: str, run_id: str | None
     """
     folder = run_folder(spark, "max_job_after_change", run_id)
     old, new = f"{folder}/old", f"{folder}/new"
-    _staged_readings(spark, data_dir, old, batches, where=f"arrived < TIMESTAMP '{changed_at}'")
-    usable = "key IS NOT NULL AND value IS NOT NULL"
-    run_append(keyed.running_max_stream(_feed(spark, old).where(usable).select("key", "seq", "value")), old)
+    _staged_readings(spark, data_dir, old, batches, VALUED, where=f"arrived < TIMESTAMP '{changed_at}'")
+    keyed.run_keyed(keyed.running_max_stream(_feed(spark, old, VALUED).where(USABLE)), old)
     saved = keyed.read_value_state(spark, f"{old}/_checkpoint", keyed.MAX_STATE).select("key.key", "value.max_value")
-    _staged_readings(spark, data_dir, new, batches, where=f"arrived >= TIMESTAMP '{changed_at}'")
-    rows = _feed(spark, new).where(usable).select("key", "seq", "value")
-    return spark.read.schema(keyed.MARKED_MAX_SCHEMA).parquet(run_append(keyed.marked_max_stream(rows, saved), new))
+    _staged_readings(spark, data_dir, new, batches, VALUED, where=f"arrived >= TIMESTAMP '{changed_at}'")
+    rows = _feed(spark, new, VALUED).where(USABLE)
+    return keyed.run_keyed(keyed.marked_max_stream(rows, saved), new)
 
 
 @job
@@ -150,19 +154,18 @@ def running_max_stream(spark: SparkSession, data_dir: str, run_id: str | None =
                        batches: int = 4) -> DataFrame:
     """Streaming running maximum per key from 0, kept as readable, resumable per-key state."""
     folder = run_folder(spark, "running_max_stream", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL").select("key", "seq", "value")
-    path = run_append(keyed.running_max_stream(rows), folder)
-    return spark.read.schema(keyed.RUNNING_MAX_SCHEMA).parquet(path)
+    _staged_readings(spark, data_dir, folder, batches, VALUED)
+    rows = _feed(spark, folder, VALUED).where(USABLE)
+    return keyed.run_keyed(keyed.running_max_stream(rows), folder)
 
 
 @job
 def state_lookup(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
     """The running-maximum job's per-key state, read from its checkpoint after it has seen every reading."""
     folder = run_folder(spark, "running_max_stream", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL").select("key", "seq", "value")
-    run_append(keyed.running_max_stream(rows), folder)
+    _staged_readings(spark, data_dir, folder, batches, VALUED)
+    rows = _feed(spark, folder, VALUED).where(USABLE)
+    keyed.run_keyed(keyed.running_max_stream(rows), folder)
     state = keyed.read_value_state(spark, f"{folder}/_checkpoint", keyed.MAX_STATE)
     return state.select(F.col("key.key").alias("key"), F.col("value.max_value").alias("max_value"))
 
@@ -172,10 +175,9 @@ def running_count_per_key_stream(spark: SparkSession, data_dir: str, run_id: str
                                  batches: int = 4) -> DataFrame:
     """Streaming position of each reading within its key, with the count kept in keyed state."""
     folder = run_folder(spark, "running_count_per_key", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    rows = _feed(spark, folder).where("key IS NOT NULL").select("key", "seq")
-    path = run_append(keyed.key_count_stream(rows), folder)
-    return spark.read.schema(keyed.KEY_COUNT_SCHEMA).parquet(path)
+    _staged_readings(spark, data_dir, folder, batches, COUNTED)
+    rows = _feed(spark, folder, COUNTED).where("key IS NOT NULL")
+    return keyed.run_keyed(keyed.key_count_stream(rows), folder)
 
 
 @job
@@ -183,10 +185,9 @@ def count_window_sums_stream(spark: SparkSession, data_dir: str, run_id: str | N
                              batches: int = 4) -> DataFrame:
     """Streaming sums of complete runs of three readings per key; open runs stay in state."""
     folder = run_folder(spark, "count_window_sums", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    rows = _feed(spark, folder).where("key IS NOT NULL AND value IS NOT NULL").select("key", "seq", "value")
-    path = run_append(keyed.count_window_stream(rows, 3), folder)
-    return spark.read.schema(keyed.COUNT_WINDOW_SCHEMA).parquet(path)
+    _staged_readings(spark, data_dir, folder, batches, VALUED)
+    rows = _feed(spark, folder, VALUED).where(USABLE)
+    return keyed.run_keyed(keyed.count_window_stream(rows, 3), folder)
 
 
 @job
@@ -198,8 +199,8 @@ def checkpointed_counts(spark: SparkSession, data_dir: str, run_id: str | None =
     between two batches when it has read the feed.
     """
     folder = run_folder(spark, "checkpointed_counts", run_id)
-    staged = _staged_readings(spark, data_dir, folder, batches)
-    counted_batches(_feed(spark, folder).select("seq", "key"), folder, every_seconds=every_seconds, batches=staged)
+    staged = _staged_readings(spark, data_dir, folder, batches, COUNTED)
+    counted_batches(_feed(spark, folder, COUNTED), folder, every_seconds=every_seconds, batches=staged)
     return counted_output(spark, folder)
 
 
@@ -214,10 +215,10 @@ def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = N
     """
     folder = run_folder(spark, "resume_after_stop", run_id)
     split = f"TIMESTAMP '{RESUME_SPLIT}'"
-    _staged_readings(spark, data_dir, folder, batches, where=f"arrived < {split}")
-    counted_batches(_feed(spark, folder).select("seq", "key"), folder)
-    _staged_readings(spark, data_dir, folder, batches, where=f"arrived >= {split}", first_chunk=1_000)
-    counted_batches(_feed(spark, folder).select("seq", "key"), folder)
+    _staged_readings(spark, data_dir, folder, batches, COUNTED, where=f"arrived < {split}")
+    counted_batches(_feed(spark, folder, COUNTED), folder)
+    _staged_readings(spark, data_dir, folder, batches, COUNTED, where=f"arrived >= {split}", first_chunk=1_000)
+    counted_batches(_feed(spark, folder, COUNTED), folder)
     return counted_output(spark, folder)
 
 
@@ -235,11 +236,10 @@ def running_sum_step(state, row):
 def udf_keyed_state(spark: SparkSession, data_dir: str, run_id: str | None = None, batches: int = 4) -> DataFrame:
     """Per reading, the running total of its key's values, from a user function with its own keyed state."""
     folder = run_folder(spark, "udf_keyed_state", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    rows = _feed(spark, folder).where("key IS NOT NULL").select("key", "seq", "value")
+    _staged_readings(spark, data_dir, folder, batches, VALUED)
+    rows = _feed(spark, folder, VALUED).where("key IS NOT NULL")
     schema = "key string, seq bigint, running_total bigint"
-    path = run_append(keyed.user_keyed_stream(rows, "key", running_sum_step, RUNNING_SUM_STATE, schema), folder)
-    return spark.read.schema(schema).parquet(path)
+    return keyed.run_keyed(keyed.user_keyed_stream(rows, "key", running_sum_step, RUNNING_SUM_STATE, schema), folder)
 
 
 UDF_KEYED_STATE_SQL = """
@@ -256,6 +256,6 @@ def running_count_global_stream(spark: SparkSession, data_dir: str, run_id: str
                                 batches: int = 4) -> DataFrame:
     """Streaming position of each reading in the whole stream, carried across batches and restarts."""
     folder = run_folder(spark, "running_count_global", run_id)
-    _staged_readings(spark, data_dir, folder, batches)
-    counted_batches(_feed(spark, folder).select("seq", F.lit("").alias("key")), folder)
+    _staged_readings(spark, data_dir, folder, batches, ["seq"])
+    counted_batches(_feed(spark, folder, ["seq"]).withColumn("key", F.lit("")), folder)
     return counted_output(spark, folder).select("seq", "total_count")

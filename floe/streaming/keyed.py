@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import types as T
 
+from floe.streaming.runner import run_append
+
 MAX_STATE = "max_value"
 COUNT_STATE = "key_count"
 RUN_STATE = "open_run"
 # Fixed, as a checkpoint belongs to one way of dealing keys.
 KEY_GROUPS = 1024
 GROUP_COL = "key_group"
+LEAST_STATE_TASKS = 32
 # A task packs so much of its input at a time, which bounds its memory and the size of a cell.
 PACKED_BYTES = 32 << 20
 
@@ -294,6 +297,17 @@ def _in_groups(rows: DataFrame, key: str = "key") -> DataFrame:
     return _with_group(rows, key).mapInArrow(pack_groups, f"{GROUP_COL} int, packed binary")
 
 
+def run_keyed(stream: DataFrame, folder: str) -> DataFrame:
+    """Drain a keyed stream into ``folder`` and return its rows.
+
+    A task with state takes about a second before its first row, so a job gets two for each
+    core, however many partitions shuffles of the session have, but enough for a larger cluster later.
+    """
+    spark = stream.sparkSession
+    tasks = max(LEAST_STATE_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    return spark.read.schema(stream.schema).parquet(run_append(stream, folder, state_tasks=tasks))
+
+
 def running_max_stream(rows: DataFrame, initial: int = 0) -> DataFrame:
     """Streaming running maximum per key; ``rows`` has key, seq, value (no nulls)."""
     return _in_groups(rows).groupBy(GROUP_COL).transformWithStateInPandas(

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from floe.session import apply_job_conf
 from floe.streaming import feeds, keyed
 from floe.streaming.runner import run_append
 
@@ -30,3 +31,21 @@ def test_rows_of_a_group_travel_in_one_cell(spark):
     assert rows["seq"].tolist() == list(range(20_000))
     assert rows["key"].tolist() == [str(i % 3000) if i % 9 else None for i in range(20_000)]
     assert rows["at"].iloc[-1] == start + datetime.timedelta(seconds=19_999)
+
+
+def test_state_has_few_tasks_and_saves_changes(spark, tmp_path):
+    shuffles = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(shuffles), spark.sparkContext.defaultParallelism
+    table = spark.range(50).selectExpr("id AS seq", "CAST(id % 5 AS STRING) AS key")
+    feeds.stage_ordered_feed(table, f"{tmp_path}/feed", "seq", 2)
+    apply_job_conf(spark)
+    spark.conf.set(shuffles, 3 * cores + 40)
+    try:
+        out = keyed.run_keyed(keyed.key_count_stream(feeds.read_feed(spark, f"{tmp_path}/feed", table.schema)), str(tmp_path))
+        assert spark.conf.get(shuffles) == str(3 * cores + 40)
+    finally:
+        spark.conf.set(shuffles, before)
+    assert {(r.seq, r.key_count) for r in out.collect()} == {(i, 1 + i // 5) for i in range(50)}
+    state = spark.read.format("state-metadata").load(f"{tmp_path}/_checkpoint").first()
+    assert state.numPartitions == max(keyed.LEAST_STATE_TASKS, 2 * cores)
+    assert list(tmp_path.glob("_checkpoint/state/0/*/*.changelog"))
