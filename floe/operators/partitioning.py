@@ -6,8 +6,11 @@ holds the row (``spark_partition_id`` read right after the exchange).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PART_COL = "part_id"
 
@@ -26,6 +29,20 @@ def by_rule(df: DataFrame, n: int, rule: Column) -> DataFrame:
     return _tag(df.withColumn("_floe_target", rule).repartitionById(n, "_floe_target")).drop("_floe_target")
 
 
+def by_rule_in_files(df: DataFrame, n: int, rule: Column, folder: str) -> DataFrame:
+    """Place each row as ``by_rule`` does, by way of compact files below ``folder``.
+
+    Where a rule sends most rows to one partition, a single task must take them all.  Many
+    tasks write them first, in columns that keep the order of the input, so that this task
+    reads a fraction of what an exchange would hand it.
+    """
+    spark, schema = df.sparkSession, T.StructType([*df.schema.fields, T.StructField(PART_COL, T.IntegerType())])
+    df.withColumn(PART_COL, rule.cast("int")).write.mode("overwrite").partitionBy(PART_COL) \
+        .option("compression", "zstd").option("parquet.writer.version", "v2").parquet(folder)
+    parts = [spark.read.schema(schema).parquet(folder).where(F.col(PART_COL) == i).drop(PART_COL).coalesce(1) for i in range(n)]
+    return _tag(functools.reduce(DataFrame.unionAll, parts))
+
+
 def random_spread(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Random placement, the same on every rerun with the same seed.
 

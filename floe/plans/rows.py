@@ -10,7 +10,7 @@ from floe.functions.formatting import format_millis
 from floe.functions.parsing import parse_key_millis
 from floe.functions.paths import path_or_default, path_present
 from floe.functions.text import split_space, split_whitespace
-from floe.operators.partitioning import by_rule, first_char_rule
+from floe.operators.partitioning import by_rule_in_files, first_char_rule
 from floe.operators.transforms import connect, tag_parity, union_all
 from floe.session import job, run_folder
 from floe.sources.tables import read_table, stream_table
@@ -93,12 +93,12 @@ def connect_two_streams(spark: SparkSession, data_dir: str, run_id: str | None =
 
 
 @job
-def custom_partition_union(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+def custom_partition_union(spark: SparkSession, data_dir: str, n: int = 4, run_id: str | None = None) -> DataFrame:
     """Union of both feeds, each row placed in partition (first character code mod n)."""
     feeds = union_all(readings_feed(read_table(spark, data_dir, "readings")),
                       key_lines_feed(read_table(spark, data_dir, "key_lines"))).where("key IS NOT NULL")
-    placed = by_rule(feeds.select("origin", "seq", "key"), n, first_char_rule("key", n))
-    return placed
+    return by_rule_in_files(feeds.select("origin", "seq", "key"), n, first_char_rule("key", n),
+                            run_folder(spark, "custom_partition_union", run_id))
 
 
 @job

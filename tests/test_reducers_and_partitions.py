@@ -9,9 +9,10 @@ import brute
 from helpers import assert_same, frame
 from floe.operators.aggregates import group_argmax, group_concat, group_first_concat, observe_count, sum_having
 from floe.operators.ordered import Buckets
-from floe.operators.partitioning import by_key, by_rule, first_char_rule, random_spread, resize, round_robin
+from floe.operators.partitioning import by_key, by_rule, by_rule_in_files, first_char_rule, random_spread, resize, round_robin
 from floe.operators.transforms import connect, split_select, tag_parity, union_all
 from floe.plans import reducers, udfs
+from floe.session import apply_job_conf
 
 PAIRS = [(1, "a", "1"), (2, "b", "2"), (3, "a", "2"), (4, "b", "1")]
 
@@ -108,3 +109,16 @@ def test_user_function_forms_match_native(spark, data_root):
 def test_group_concat_odd_matches_loop(spark, data_root):
     d = os.path.join(data_root, "odd")
     assert_same(frame(reducers.group_concat_values(spark, d)), brute.group_concat(pd.read_parquet(f"{d}/readings.parquet")))
+
+
+def test_rule_that_sends_most_rows_to_one_partition(spark, tmp_path):
+    df = spark.range(3000, numPartitions=6).selectExpr("id AS seq", "IF(id % 1000 = 0, 'a', 'd') AS key").unionAll(
+        spark.createDataFrame([(-1, "")], "seq bigint, key string"))
+    apply_job_conf(spark)
+    placed = by_rule_in_files(df, 4, first_char_rule("key", 4), str(tmp_path / "placed"))
+    # One task takes the 2,998 rows, but from columns in files and not row by row from an exchange.
+    assert "Exchange" not in placed._jdf.queryExecution().executedPlan().toString()
+    parts = placed.rdd.glom().collect()
+    assert [len(p) for p in parts] == [2998, 3, 0, 0]
+    assert all(r.part_id == i for i, p in enumerate(parts) for r in p)
+    assert sorted((r.seq, r.key) for p in parts for r in p) == sorted(map(tuple, df.collect()))
