@@ -16,6 +16,7 @@ keeps sequence order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,9 @@ from floe.streaming.runner import run_append
 MAX_STATE = "max_value"
 COUNT_STATE = "key_count"
 RUN_STATE = "open_run"
-# Fixed, as a checkpoint belongs to one way of dealing keys.
-KEY_GROUPS = 1024
+# Fixed, as a checkpoint belongs to one way of dealing keys.  A group costs each micro-batch some 20 ms
+# however few rows it has, and a micro-batch is bounded, so more groups would not make it faster.
+KEY_GROUPS = 256
 GROUP_COL = "key_group"
 LEAST_STATE_TASKS = 32
 # A task packs so much of its input at a time, which bounds its memory and the size of a cell.
@@ -68,15 +70,46 @@ def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(held)
 
 
-def unpack_rows(cells: list[bytes]) -> pd.DataFrame:
-    """The rows of packed cells; timestamps are in session time, as in Spark's own pandas functions."""
-    pdf = pa.concat_tables([pa.ipc.open_stream(c).read_all() for c in cells]).to_pandas()
+def _joined(cells: list[bytes]) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(c).read_all() for c in cells]).combine_chunks()
+
+
+def _in_pandas(table: pa.Table) -> pd.DataFrame:
+    """Timestamps are in session time, as in Spark's own pandas functions."""
+    pdf = table.to_pandas()
     for c in pdf.columns:
         if isinstance(pdf[c].dtype, pd.DatetimeTZDtype):
             pdf[c] = pdf[c].dt.tz_localize(None)
     return pdf
 
 
+def unpack_rows(cells: list[bytes]) -> pd.DataFrame:
+    """The rows of packed cells."""
+    return _in_pandas(_joined(cells))
+
+
+def unpack_sorted(cells: list[bytes], key: str, seq: str) -> tuple[pd.DataFrame, np.ndarray, list]:
+    """The rows of packed cells sorted by key and sequence, the number of each row's key, and the keys.
+
+    Text keys are numbered by Arrow, and rows of a key share one Python string.
+    """
+    table = _joined(cells)
+    text = pa.types.is_string(table[key].type) or pa.types.is_large_string(table[key].type)
+    if text:
+        encoded = table[key].combine_chunks().dictionary_encode("encode")
+        key_of, keys = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+    else:
+        key_of, found = pd.factorize(_in_pandas(table.select([key]))[key], use_na_sentinel=False)
+        keys = [None if pd.isna(k) else k for k in found.tolist()]
+    order = np.lexsort((table[seq].to_numpy(), key_of))
+    key_of = key_of[order]
+    if not text:
+        return _in_pandas(table.take(order)), key_of, keys
+    pdf = _in_pandas(table.drop_columns(key).take(order))
+    pdf.insert(table.schema.get_field_index(key), key, np.array(keys, dtype=object)[key_of])
+    return pdf, key_of, keys
+
+
 class KeyGroupProcessor(StatefulProcessor):
     """Applies ``step`` to the rows of a group of keys; ``fields`` are the state of one key.
 
@@ -108,11 +141,7 @@ class KeyGroupProcessor(StatefulProcessor):
             self.state.clear()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = unpack_rows([cell for part in rows for cell in part["packed"]])
-        key_of, keys = pd.factorize(pdf[self.key], use_na_sentinel=False)
-        order = np.lexsort((pdf[self.seq].to_numpy(), key_of))
-        pdf, key_of = pdf.iloc[order].reset_index(drop=True), key_of[order]
-        keys = [None if pd.isna(k) else k for k in keys.tolist()]
+        pdf, key_of, keys = unpack_sorted([cell for part in rows for cell in part["packed"]], self.key, self.seq)
         saved = self.load()
         out, states = self.step(pdf, key_of, [saved.get(k) for k in keys])
         changed = False
@@ -379,13 +408,18 @@ class UserKeyedProcessor(KeyGroupProcessor):
         self.key, self.key_type, self.seq = key.name, key.dataType, seq
 
     def step(self, pdf, key_of, states):
-        after, out = list(states), []
+        fn, after, out = self.fn, list(states), []
         columns = [c for c in pdf.columns if c != GROUP_COL]
-        for k, values in zip(key_of.tolist(), zip(*[pdf[c].tolist() for c in columns], strict=True), strict=True):
-            state, emitted = self.fn(after[k], dict(zip(columns, values, strict=True)))
-            if state is not None or after[k] is None:
-                after[k] = None if state is None else tuple(state)
-            out.append(emitted)
+        rows = zip(*[pdf[c].tolist() for c in columns], strict=True)
+        # Rows are sorted by key, so a key's state stays at hand until its last row.
+        for k, count in enumerate(np.bincount(key_of, minlength=len(after)).tolist()):
+            state = after[k]
+            for values in islice(rows, count):
+                new, emitted = fn(state, dict(zip(columns, values)))
+                if new is not None:
+                    state = tuple(new)
+                out.append(emitted)
+            after[k] = state
         return pd.DataFrame(out, columns=self.output_columns), after
 
 

@@ -65,3 +65,11 @@ def test_runs_equal_a_plain_loop():
                 n, total, first = 0, 0, None
         left.append((runs, n, total, first))
     assert out.values.tolist() == expected and after == left
+
+
+def test_user_function_keeps_a_state_it_does_not_change():
+    def first_value(state, row):
+        return (None if state else [row["value"]]), (row["key"], state[0] if state else row["value"])
+    step = keyed.UserKeyedProcessor(first_value, T.StructType([T.StructField("v", T.LongType())]), ["key", "first"], T.StructField("key", T.StringType()))
+    out, after = step.step(ROWS, KEY_OF, [None, (7,), None])
+    assert out["first"].tolist() == [5, 5, 5, 7, 1, 1] and after == [(5,), (7,), (1,)]

@@ -49,3 +49,17 @@ def test_state_has_few_tasks_and_saves_changes(spark, tmp_path):
     state = spark.read.format("state-metadata").load(f"{tmp_path}/_checkpoint").first()
     assert state.numPartitions == max(keyed.LEAST_STATE_TASKS, 2 * cores)
     assert list(tmp_path.glob("_checkpoint/state/0/*/*.changelog"))
+
+
+def test_rows_are_sorted_by_key_and_share_its_text(spark):
+    table = spark.range(3000, numPartitions=3).selectExpr(
+        "2999 - id AS seq", "IF(id % 7 > 0, CONCAT('key ', id % 7), NULL) AS key", "CAST(id % 7 AS INT) AS number")
+    cells = [bytes(c.packed) for c in keyed._in_groups(table).collect()]
+    rows, key_of, keys = keyed.unpack_sorted(cells, "key", "seq")
+    assert list(rows) == ["seq", "key", "number"] and len(keys) == 7
+    assert [(int(k), s) for k, s in zip(key_of, rows["seq"], strict=True)] == sorted((int(k), s) for k, s in zip(key_of, rows["seq"], strict=True))
+    assert sorted(rows["seq"]) == list(range(3000))
+    assert rows["key"].tolist() == [keys[k] for k in key_of] == [f"key {n}" if n else None for n in rows["number"]]
+    assert len(set(map(id, rows["key"]))) == 7
+    by_number, number_of, numbers = keyed.unpack_sorted(cells, "number", "seq")
+    assert by_number["number"].tolist() == [numbers[k] for k in number_of]
