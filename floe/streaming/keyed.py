@@ -170,7 +170,9 @@ def _column(states: list, field: int, absent: int) -> np.ndarray:
 
 def _running_max(pdf: pd.DataFrame, key_of: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Greatest value of each row's key so far, ``before`` included."""
-    return np.maximum(pdf["value"].groupby(key_of).cummax().to_numpy(dtype=np.int64), before[key_of])
+    # Values have 32 bits, so with the number of its key above them, a row exceeds all rows of earlier keys.
+    floor = key_of.astype(np.int64) << 32
+    return np.maximum(np.maximum.accumulate(pdf["value"].to_numpy(dtype=np.int64) + floor) - floor, before[key_of])
 
 
 def _last_of(key_of: np.ndarray) -> np.ndarray:

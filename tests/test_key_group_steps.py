@@ -73,3 +73,10 @@ def test_user_function_keeps_a_state_it_does_not_change():
     step = keyed.UserKeyedProcessor(first_value, T.StructType([T.StructField("v", T.LongType())]), ["key", "first"], T.StructField("key", T.StringType()))
     out, after = step.step(ROWS, KEY_OF, [None, (7,), None])
     assert out["first"].tolist() == [5, 5, 5, 7, 1, 1] and after == [(5,), (7,), (1,)]
+
+
+def test_greatest_and_least_values_do_not_reach_other_keys():
+    least, greatest = -(1 << 31), (1 << 31) - 1
+    rows = pd.DataFrame({"value": [greatest, least, least, least + 1, greatest, 5]})
+    reached = keyed._running_max(rows, np.array([0, 0, 1, 1, 2, 2]), np.array([least, least, 7]))
+    assert reached.tolist() == [greatest, greatest, least, least + 1, greatest, greatest]
