@@ -180,6 +180,11 @@ def _last_of(key_of: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(key_of, append=-1))
 
 
+def _place(key_of: np.ndarray) -> np.ndarray:
+    """1-based position of each row among the rows of its key."""
+    return np.arange(1, len(key_of) + 1) - np.flatnonzero(np.diff(key_of, prepend=-1))[key_of]
+
+
 class RunningMaxProcessor(KeyGroupProcessor):
     """Emits (key, seq, value, running_max) per row; state holds the key's maximum.
 
@@ -261,7 +266,7 @@ class MarkedMaxProcessor(KeyGroupProcessor):
     def step(self, pdf, key_of, states):
         greatest, before = _column(states, 0, self.initial), _column(states, 1, 0)
         reached = _running_max(pdf, key_of, greatest)
-        count = before[key_of] + pdf.groupby(key_of).cumcount().to_numpy() + 1
+        count = before[key_of] + _place(key_of)
         earlier = np.where(np.diff(key_of, prepend=-1) != 0, greatest[key_of], np.roll(reached, 1))
         last = _last_of(key_of)
         out = pdf[["key", "seq", "value"]].assign(running_max=reached.astype(np.int32), since_change=count,
@@ -275,7 +280,7 @@ class KeyCountProcessor(KeyGroupProcessor):
     state_name, fields = COUNT_STATE, [T.StructField("n", T.LongType())]
 
     def step(self, pdf, key_of, states):
-        count = _column(states, 0, 0)[key_of] + pdf.groupby(key_of).cumcount().to_numpy() + 1
+        count = _column(states, 0, 0)[key_of] + _place(key_of)
         return pdf[["key", "seq"]].assign(key_count=count), [(n,) for n in count[_last_of(key_of)].tolist()]
 
 

@@ -80,3 +80,7 @@ def test_greatest_and_least_values_do_not_reach_other_keys():
     rows = pd.DataFrame({"value": [greatest, least, least, least + 1, greatest, 5]})
     reached = keyed._running_max(rows, np.array([0, 0, 1, 1, 2, 2]), np.array([least, least, 7]))
     assert reached.tolist() == [greatest, greatest, least, least + 1, greatest, greatest]
+
+
+def test_position_of_each_row_in_its_key():
+    assert keyed._place(KEY_OF).tolist() == [1, 2, 3, 1, 1, 2]
